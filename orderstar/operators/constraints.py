@@ -65,3 +65,22 @@ def check_constraints(lines: DataFrame, managers: DataFrame) -> DataFrame:
 
 def first_reason(col: str = "violations") -> Column:
     return F.element_at(F.col(col), 1)
+
+
+def unknown_value_rules(lines: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, list]:
+    """Flag segment, priority and ship mode values that have no dimension row.
+
+    Returns the lines with one ``_known_<column>`` flag per checked column and the
+    matching ``unknown:<column>`` rules, in check order. Dimension value lists
+    are distinct, so the left joins never multiply lines.
+    """
+    rules = []
+    for column, table in UNKNOWN_CHECKS:
+        flag = f"_known_{column}"
+        known = (dims[table].select(F.col(column).alias(f"_v_{column}")).distinct()
+                 .withColumn(flag, F.lit(True)))
+        lines = (lines.join(known, lines[column] == known[f"_v_{column}"], "left")
+                 .drop(f"_v_{column}"))
+        rules.append((f"unknown:{column}",
+                      F.col(column).isNotNull() & F.col(flag).isNull()))
+    return lines, rules

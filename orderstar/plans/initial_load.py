@@ -99,8 +99,9 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
 
     clean = clean_regional(spark, source_dir)
     result.clean = clean
-    wh.replace("staging", clean.staged)
-    staged = wh.read("staging").drop("file_name")
+    wh.replace("staging", clean.staged.withColumns({"outcome": F.lit(None).cast("string"),
+                                                    "reason": F.lit(None).cast("string")}))
+    staged = wh.read("staging").drop("file_name", "outcome", "reason")
     managers = tables.read_managers(spark, source_dir)
 
     if export_dir:

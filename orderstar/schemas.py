@@ -101,7 +101,10 @@ REJECTS = _struct([("row_id", L), ("reason", S)])
 INCREMENT_REJECTS = _struct([("file_name", S), ("row_id", L), ("reason", S)])
 LOAD_AUDIT = _struct([("file_name", S), ("lines", L), ("repeats_removed", L),
                       ("skipped_existing", L), ("rejected", L), ("inserted", L)])
-STAGED_BATCH = _struct([("file_name", S)] + [(n, t) for n, t in STAGING_FIELDS])
+# Staged lines of the batch in hand, with the outcome decided for each line before any
+# warehouse write (insert, reject or skip), so a retried load repeats the same decisions.
+STAGED_BATCH = _struct([("file_name", S)] + [(n, t) for n, t in STAGING_FIELDS]
+                       + [("outcome", S), ("reason", S)])
 
 # The dimension text columns have declared length limits (in characters).
 LENGTH_LIMITS = [

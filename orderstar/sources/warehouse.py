@@ -116,14 +116,27 @@ class Warehouse:
                          count: bool = True) -> int | None:
         """Append rows whose key is not stored yet; returns the number appended.
 
-        ``rows`` must already be unique on ``keys``. The stored table is listed
-        when the plan is built, so the append never reads its own output; the
-        count comes from the stored table before and after, never from
-        re-running the lazy plan (which would be empty afterwards).
+        ``rows`` must already be unique on ``keys`` (keys are never null). The
+        stored keys that the rows hit are found with a semi join in which the
+        stored table is the streamed side, so a small batch is broadcast against a
+        large table instead of shuffling it; the remaining rows are then appended.
+        The stored table is listed when the plan is built, so the append never
+        reads its own output; the count comes from the stored table before and
+        after, never from re-running the lazy plan.
         """
-        stored = self.read_or_empty(name)
-        before = stored.count() if count else 0
-        cond = [rows[k].eqNullSafe(stored[k]) for k in keys]
-        new_rows = rows.join(stored.select(*keys), cond, "left_anti")
-        self.append(name, new_rows)
+        before = self.count(name) if count else 0
+        if self.exists(name):
+            stored = self.read(name).select(*keys)
+            hits = stored.join(rows.select(*keys), keys, "left_semi")
+            rows = rows.join(hits, keys, "left_anti")
+        self.append(name, rows)
         return self.count(name) - before if count else None
+
+    def copy_to(self, root: str, tables=None) -> "Warehouse":
+        """Copy tables into a new warehouse root (a Spark read and write per table)."""
+        other = Warehouse(self.spark, root, self.database)
+        names = tables or (schemas.WAREHOUSE_TABLES + ["load_rejects"])
+        for name in names:
+            if self.exists(name) and not other.exists(name):
+                other.append(name, self.read(name))
+        return other
