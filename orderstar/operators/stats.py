@@ -48,8 +48,8 @@ def correlation_pairs(star: DataFrame, columns=CORRELATION_COLUMNS, places: int
     rows = []
     for i, (a, b) in enumerate(pairs):
         sxx, syy, sxy, n = F.col(f"sxx{i}"), F.col(f"syy{i}"), F.col(f"sxy{i}"), F.col(f"n{i}")
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+        raw = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
+        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), raw)
         rows.append(F.struct(F.lit(a).alias("column_1"), F.lit(b).alias("column_2"),
                              F.round(r, places).alias("correlation")))
     return sums.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
