@@ -18,6 +18,7 @@ are never added by increments; lines with new values are rejected.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,13 +61,16 @@ def next_pending(wh: Warehouse, batches: DataFrame) -> str | None:
     return row["file_name"] if row else None
 
 
-def clean_file_lines(lines: DataFrame, returns: DataFrame) -> tuple[DataFrame, C.FillPlan]:
+def clean_file_lines(lines: DataFrame, returns: DataFrame,
+                     work: Warehouse | None = None) -> tuple[DataFrame, C.FillPlan]:
     """Clean one file's lines: repeats keep the lowest line number, ISO dates only,
     the line's own return flag wins, medians from this file only."""
     conformed = C.conform_batch_columns(lines)
     cleaned = C.clean_lines(conformed, returns, order=("line_number",), date_formats=(ISO_DATE,),
                             keep_flag=True)
-    before = C.to_staging_layout(cleaned, extra=["file_name"]).checkpoint(eager=True)
+    before = C.to_staging_layout(cleaned, extra=["file_name"])
+    before = (work.materialize("increment_before_fill", before) if work is not None
+              else before.checkpoint(eager=True))
     fill = C.plan_median_fill(before.drop("file_name"))
     return C.fill_medians(before, fill), fill
 
@@ -96,7 +100,7 @@ def stage_file(wh: Warehouse, file_name: str, lines: DataFrame, returns: DataFra
         return wh.read("staging").where(F.col("file_name") == file_name)
     if wh.exists("staging") and stored().limit(1).count() > 0:
         return stored()
-    staged, _ = clean_file_lines(lines, returns)
+    staged, _ = clean_file_lines(lines, returns, work=wh)
     wh.append("staging", decide_outcomes(wh, staged, managers))
     return stored()
 
@@ -151,19 +155,29 @@ def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFra
     insert_dimensions(wh, dimension_additions(wh, well_formed_lines(staged)))
 
     to_insert = staged.where(F.col("outcome") == "insert").drop("file_name", "outcome", "reason")
-    wh.insert_if_absent("fact_orders", resolve_fact(to_insert, read_dimensions(wh), managers),
-                        ["row_id"], count=False)
     rejects = staged.where(F.col("outcome") == "reject").select("file_name", "row_id", "reason")
-    wh.insert_if_absent("increment_rejects", rejects, ["file_name", "row_id"], count=False)
-
-    counts = staged.groupBy().agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(F.col("outcome") == "skip").alias("skip"),
-        F.count_if(F.col("outcome") == "reject").alias("reject"),
-        F.count_if(F.col("outcome") == "insert").alias("insert")).first()
-    n_lines = lines.count()
-    result = FileLoad(file_name, n_lines, n_lines - counts["kept"], counts["skip"],
-                      counts["reject"], counts["insert"])
+
+    def append_fact():
+        wh.insert_if_absent("fact_orders", resolve_fact(to_insert, read_dimensions(wh), managers),
+                            ["row_id"], count=False)
+
+    def append_rejects():
+        wh.insert_if_absent("increment_rejects", rejects, ["file_name", "row_id"], count=False)
+
+    def audit_counts():
+        counts = staged.groupBy().agg(
+            F.count(F.lit(1)).alias("kept"),
+            F.count_if(F.col("outcome") == "skip").alias("skip"),
+            F.count_if(F.col("outcome") == "reject").alias("reject"),
+            F.count_if(F.col("outcome") == "insert").alias("insert")).first()
+        n_lines = lines.count()
+        return FileLoad(file_name, n_lines, n_lines - counts["kept"], counts["skip"],
+                        counts["reject"], counts["insert"])
+
+    # the fact, the rejects and the counts are independent: run them as concurrent jobs
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        jobs = [pool.submit(append_fact), pool.submit(append_rejects), pool.submit(audit_counts)]
+        result = [j.result() for j in jobs][2]
     audit = spark.createDataFrame([(result.file_name, result.lines, result.repeats_removed,
                                     result.skipped_existing, result.rejected, result.inserted)],
                                   schemas.LOAD_AUDIT)

@@ -64,7 +64,7 @@ def insert_dimension(wh: Warehouse, table: str, rows: DataFrame, count: bool = F
     return wh.count(table) - stored_rows if count else None
 
 
-def insert_dimensions(wh: Warehouse, rows_by_table: dict[str, DataFrame], parallel: int = 4,
+def insert_dimensions(wh: Warehouse, rows_by_table: dict[str, DataFrame], parallel: int = 8,
                       count: bool = False) -> dict:
     """Insert into several dimensions; independent tables run as concurrent Spark jobs."""
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -97,7 +97,7 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     wh.create()
     result = LoadResult(wh)
 
-    clean = clean_regional(spark, source_dir)
+    clean = clean_regional(spark, source_dir, work=wh)
     result.clean = clean
     wh.replace("staging", clean.staged.withColumns({"outcome": F.lit(None).cast("string"),
                                                     "reason": F.lit(None).cast("string")}))

@@ -10,6 +10,8 @@ so they can be queried with SQL.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,14 +76,16 @@ class Warehouse:
         self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
         return True
 
-    def create(self, tables=None) -> list[str]:
-        """Create every absent warehouse table (dimensions first); returns the created names."""
-        created = []
-        for name in tables or schemas.WAREHOUSE_TABLES:
-            if self.create_table(name, schemas.WAREHOUSE[name]):
-                created.append(name)
+    def create(self, tables=None, parallel: int = 8) -> list[str]:
+        """Create every absent warehouse table; returns the created names.
+
+        Tables are independent, so their (small) creation jobs run concurrently.
+        """
+        names = list(tables or schemas.WAREHOUSE_TABLES)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            made = list(pool.map(lambda n: self.create_table(n, schemas.WAREHOUSE[n]), names))
         self.register()
-        return created
+        return [n for n, m in zip(names, made) if m]
 
     def register(self, tables=None):
         """Expose the tables as external tables of ``self.database`` (when one is named)."""
@@ -132,11 +136,20 @@ class Warehouse:
         self.append(name, rows)
         return self.count(name) - before if count else None
 
-    def copy_to(self, root: str, tables=None) -> "Warehouse":
+    def copy_to(self, root: str, tables=None, parallel: int = 8) -> "Warehouse":
         """Copy tables into a new warehouse root (a Spark read and write per table)."""
         other = Warehouse(self.spark, root, self.database)
-        names = tables or (schemas.WAREHOUSE_TABLES + ["load_rejects"])
-        for name in names:
-            if self.exists(name) and not other.exists(name):
-                other.append(name, self.read(name))
+        names = [n for n in (tables or (schemas.WAREHOUSE_TABLES + ["load_rejects"]))
+                 if self.exists(n) and not other.exists(n)]
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(lambda n: other.append(n, self.read(n)), names))
         return other
+
+    def materialize(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a working result below ``_work`` and read it back, cutting its lineage.
+
+        Parquet keeps it columnar, so later passes read only the columns they use.
+        """
+        path = f"{self.root}/_work/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
