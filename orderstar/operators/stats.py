@@ -34,25 +34,69 @@ def correlation_pairs(star: DataFrame, columns=CORRELATION_COLUMNS, places: int
     """Pearson r of every unordered pair over rows where both values exist.
 
     Null when either column is constant over those rows or fewer than two remain.
+    Two aggregate passes: the first finds each column's mean and null count; the
+    second sums products of mean-shifted values (shifting keeps the sums
+    numerically stable). Pairs of columns without nulls share the per-column
+    sums; only pairs touching a column with nulls need masked sums of their own.
     """
     x = star.select(*[F.col(c).cast("int").cast("double").alias(c) if c == "is_returned"
-                      else F.col(c).cast("double").alias(c) for c in columns])
+                      else F.col(c).cast("double").alias(c) for c in columns]).persist()
+    first = x.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
+                  *[F.count_if(F.col(c).isNull()).alias(f"z_{i}") for i, c in enumerate(columns)],
+                  F.count(F.lit(1)).alias("rows")).first()
+    mean = {c: (first[f"m_{i}"] or 0.0) for i, c in enumerate(columns)}
+    has_nulls = {c: first[f"z_{i}"] > 0 for i, c in enumerate(columns)}
+    d = {c: F.col(c) - F.lit(mean[c]) for c in columns}
     pairs = [tuple(sorted(p)) for p in itertools.combinations(columns, 2)]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_sxy(F.col(b), F.col(a)).alias(f"sxy{i}"),
-                 F.regr_sxx(F.col(b), F.col(a)).alias(f"sxx{i}"),
-                 F.regr_syy(F.col(b), F.col(a)).alias(f"syy{i}"),
-                 F.regr_count(F.col(b), F.col(a)).alias(f"n{i}")]
-    sums = x.agg(*aggs)
+    aggs = {}
+    for c in columns:
+        aggs[f"s1|{c}"] = F.sum(d[c])
+        aggs[f"s2|{c}"] = F.sum(d[c] * d[c])
+        aggs[f"n|{c}"] = F.count(c)
+    for a, b in pairs:
+        aggs[f"sab|{a}|{b}"] = F.sum(d[a] * d[b])
+        if has_nulls[a] or has_nulls[b]:
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            aggs[f"n|{a}|{b}"] = F.count_if(both)
+            aggs[f"sa|{a}|{b}"] = F.sum(F.when(both, d[a]))
+            aggs[f"sb|{a}|{b}"] = F.sum(F.when(both, d[b]))
+            aggs[f"saa|{a}|{b}"] = F.sum(F.when(both, d[a] * d[a]))
+            aggs[f"sbb|{a}|{b}"] = F.sum(F.when(both, d[b] * d[b]))
+    keys = list(aggs)
+    got = x.agg(*[aggs[k].alias(f"a{i}") for i, k in enumerate(keys)]).first()
+    x.unpersist()
+    v = {k: got[f"a{i}"] for i, k in enumerate(keys)}
     rows = []
-    for i, (a, b) in enumerate(pairs):
-        sxx, syy, sxy, n = F.col(f"sxx{i}"), F.col(f"syy{i}"), F.col(f"sxy{i}"), F.col(f"n{i}")
-        raw = F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), raw)
-        rows.append(F.struct(F.lit(a).alias("column_1"), F.lit(b).alias("column_2"),
-                             F.round(r, places).alias("correlation")))
-    return sums.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    for a, b in pairs:
+        if has_nulls[a] or has_nulls[b]:
+            n, sa, sb = v[f"n|{a}|{b}"], v[f"sa|{a}|{b}"], v[f"sb|{a}|{b}"]
+            saa, sbb = v[f"saa|{a}|{b}"], v[f"sbb|{a}|{b}"]
+        else:
+            n, sa, sb = v[f"n|{a}"], v[f"s1|{a}"], v[f"s1|{b}"]
+            saa, sbb = v[f"s2|{a}"], v[f"s2|{b}"]
+        rows.append((a, b, _pearson(n, sa, sb, saa, sbb, v[f"sab|{a}|{b}"], places)))
+    return star.sparkSession.createDataFrame(
+        rows, "column_1 string, column_2 string, correlation double")
+
+
+def _pearson(n, sa, sb, saa, sbb, sab, places):
+    if not n or n < 2 or sa is None or sb is None:
+        return None
+    cxx = saa - sa * sa / n
+    cyy = sbb - sb * sb / n
+    cxy = sab - sa * sb / n
+    # a constant column leaves only rounding noise in its centred sum of squares
+    if cxx <= 1e-12 * max(saa, 1e-300) or cyy <= 1e-12 * max(sbb, 1e-300):
+        return None
+    if cxx <= 0 or cyy <= 0:
+        return None
+    r = max(-1.0, min(1.0, cxy / (cxx * cyy) ** 0.5))
+    return _round_half_up(r, places)
+
+
+def _round_half_up(x: float, places: int) -> float:
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
 
 
 def correlation_extremes(pairs: DataFrame, k: int = 3) -> DataFrame:
@@ -119,8 +163,9 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, buckets: int = 64) ->
     """Tie-corrected Kruskal-Wallis H over all rows, with df and chi-square p-value."""
     data = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull())
-    counts = data.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c"))
-    ties = counts.groupBy("v").agg(F.sum("c").alias("t"))
+    # one row per (value, group): the counts every later step reads, kept in memory
+    counts = data.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c")).persist()
+    ties = counts.groupBy("v").agg(F.sum("c").alias("t")).persist()
     ties = _value_buckets(ties, "v", buckets)
     totals = ties.groupBy("_bucket").agg(F.sum("t").alias("_bt"))
     offsets = totals.select("_bucket", F.coalesce(F.sum("_bt").over(
@@ -137,6 +182,7 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, buckets: int = 64) ->
     stats = per_group.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
                           F.sum(F.col("r") * F.col("r") / F.col("n")).alias("s")).first()
     tie_sum = ties.agg(F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t"))).first()[0] or 0.0
+    counts.unpersist()
     k, n_all, s = int(stats["k"] or 0), int(stats["N"] or 0), stats["s"]
     h = p = None
     if n_all > 1 and s is not None:
