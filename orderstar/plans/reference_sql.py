@@ -97,3 +97,173 @@ BY_QUERY = {
     "conform_batch_columns": CONFORM_BATCH_COLUMNS_SQL,
     "pending_files": PENDING_FILES_SQL,
 }
+
+
+# -- cleaned lines, the warehouse rules and the wide star table --------------------------------
+_MEDIAN_COLUMNS = ["discount", "unit_price", "shipping_cost", "product_base_margin", "profit",
+                   "quantity", "sales", "shipping_days"]
+_STAGING_COLUMNS = [
+    "row_id", "order_priority", "discount", "unit_price", "shipping_cost", "customer_id",
+    "customer_name", "ship_mode", "segment_name", "product_category", "product_sub_category",
+    "product_container", "product_name", "product_base_margin", "country", "region",
+    "state_or_province", "city", "postal_code", "order_date", "ship_date", "profit", "quantity",
+    "sales", "order_id", "shipping_days", "is_returned"]
+
+
+def _r2(col: str) -> str:
+    return f"round_even({col} * 100.0, 0) / 100.0"
+
+
+_BEFORE_FILL = (
+    "SELECT row_id, "
+    f"{_trim('order_priority')} AS order_priority, {_r2('discount')} AS discount, "
+    f"{_r2('unit_price')} AS unit_price, {_r2('shipping_cost')} AS shipping_cost, customer_id, "
+    f"{_trim('customer_name')} AS customer_name, {_trim('ship_mode')} AS ship_mode, "
+    f"{_trim('customer_segment')} AS segment_name, {_trim('product_category')} AS product_category, "
+    f"{_trim('product_sub_category')} AS product_sub_category, "
+    f"{_trim('product_container')} AS product_container, {_trim('product_name')} AS product_name, "
+    f"{_r2('product_base_margin')} AS product_base_margin, {_trim('country')} AS country, "
+    f"{_trim('region')} AS region, {_trim('state_or_province')} AS state_or_province, "
+    f"{_trim('city')} AS city, lpad({_trim('postal_code')}, "
+    f"CAST(greatest(length({_trim('postal_code')}), 5) AS INTEGER), '0') AS postal_code, "
+    f"{_date('order_date')} AS order_date, {_date('ship_date')} AS ship_date, "
+    f"{_r2('profit')} AS profit, CAST(quantity_ordered_new AS DOUBLE) AS quantity, "
+    f"{_r2('sales')} AS sales, order_id, "
+    f"CAST(date_diff('day', {_date('order_date')}, {_date('ship_date')}) AS DOUBLE) AS shipping_days, "
+    "coalesce(order_id IN (SELECT order_id FROM order_returns), false) AS is_returned "
+    f"FROM ({DEDUP_KEEP_FIRST_SQL.replace('SELECT row_id, file_rank, line_number FROM (', 'SELECT * FROM (', 1).replace('SELECT row_id, file_rank, line_number, row_number()', 'SELECT *, row_number()', 1)}) d")
+
+CLEAN_ORDERS_SQL = (
+    f"WITH b AS ({_BEFORE_FILL}) SELECT "
+    + ", ".join(f"coalesce({c}, (SELECT median({c}) FROM b)) AS {c}" if c in _MEDIAN_COLUMNS
+                else c for c in _STAGING_COLUMNS)
+    + " FROM b")
+
+_LIMITS = [("customer_name", 100), ("product_name", 200), ("product_category", 100),
+           ("product_sub_category", 100), ("product_container", 50), ("country", 100),
+           ("region", 50), ("state_or_province", 100), ("city", 100), ("postal_code", 5),
+           ("segment_name", 50), ("ship_mode", 50), ("order_priority", 50)]
+_REQUIRED = ["row_id", "customer_id", "customer_name", "product_name", "product_category",
+             "product_sub_category", "product_container", "country", "region",
+             "state_or_province", "city", "postal_code", "segment_name", "ship_mode",
+             "order_priority", "order_date", "ship_date"]
+_WELL_FORMED = " AND ".join([f"{c} IS NOT NULL" for c in _REQUIRED]
+                            + [f"length({c}) <= {n}" for c, n in _LIMITS])
+_HAS_MANAGER = "region IN (SELECT region FROM region_managers WHERE region IS NOT NULL)"
+
+_STAR_CTES = (
+    f"WITH s AS ({CLEAN_ORDERS_SQL}), "
+    f"w AS (SELECT * FROM s WHERE {_WELL_FORMED}), "
+    "cust AS (SELECT customer_id, arg_min(customer_name, row_id) AS customer_name FROM w "
+    "GROUP BY customer_id), "
+    "pg AS (SELECT product_name, product_category, product_sub_category, product_container, "
+    "sum(CAST(round(product_base_margin * 1000) AS BIGINT)) AS milli, "
+    "count(product_base_margin) AS n, min(row_id) AS first_row FROM w GROUP BY ALL), "
+    "prod AS (SELECT product_name, arg_min(product_category, first_row) AS product_category, "
+    "arg_min(product_sub_category, first_row) AS product_sub_category, "
+    "arg_min(product_container, first_row) AS product_container, "
+    "arg_min(CASE WHEN n > 0 THEN CAST(((2 * milli + 10 * n) // (20 * n)) AS DECIMAL(18,0)) "
+    "/ 100 END, first_row) AS margin FROM pg GROUP BY product_name), "
+    f"mgr AS (SELECT region AS m_region, {_trim('manager')} AS manager_name FROM region_managers), "
+    f"f AS (SELECT * FROM w WHERE {_HAS_MANAGER}) ")
+
+STAR_WIDE_SQL = (
+    _STAR_CTES
+    + "SELECT f.row_id, f.order_id, f.customer_id, cust.customer_name, f.segment_name, "
+    "f.product_name, prod.product_category, prod.product_sub_category, prod.product_container, "
+    "CAST(prod.margin AS DECIMAL(5,2)) AS product_base_margin, f.country, f.region, "
+    "f.state_or_province, f.city, f.postal_code, mgr.manager_name, f.ship_mode, f.order_priority, "
+    "f.order_date, f.ship_date, CAST(year(f.order_date) AS INTEGER) AS year, "
+    "CAST(quarter(f.order_date) AS INTEGER) AS quarter, "
+    "CAST(month(f.order_date) AS INTEGER) AS month_number, strftime(f.order_date, '%B') AS month_name, "
+    "CAST(strftime(f.order_date, '%U') AS INTEGER) AS week_number, "
+    "CAST(f.sales AS DECIMAL(10,2)) AS sales, CAST(f.profit AS DECIMAL(10,2)) AS profit, "
+    "CAST(round(CAST(f.quantity AS DECIMAL(18,3)), 0) AS INTEGER) AS quantity, "
+    "CAST(f.discount AS DECIMAL(5,2)) AS discount, CAST(f.unit_price AS DECIMAL(10,2)) AS unit_price, "
+    "CAST(f.shipping_cost AS DECIMAL(10,2)) AS shipping_cost, f.is_returned "
+    "FROM f JOIN cust USING (customer_id) JOIN prod USING (product_name) "
+    "JOIN mgr ON f.region = mgr.m_region")
+
+LOAD_REJECTS_SQL = (
+    f"WITH s AS ({CLEAN_ORDERS_SQL}), r AS (SELECT row_id, "
+    + "coalesce(" + ", ".join(
+        [f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in _REQUIRED]
+        + [f"CASE WHEN length({c}) > {n} THEN 'length:{c}' END" for c, n in _LIMITS]
+        + [f"CASE WHEN region IS NOT NULL AND NOT ({_HAS_MANAGER}) THEN 'manager:region' END"])
+    + ") AS reason FROM s) SELECT row_id, reason FROM r WHERE reason IS NOT NULL")
+
+_STAR = f"({STAR_WIDE_SQL})"
+
+TOP_CUSTOMERS_IN_REGION_SQL = (
+    "SELECT customer_name, CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales, "
+    "CAST(sum(profit) AS DECIMAL(20,2)) AS total_profit, "
+    "CAST(count(DISTINCT order_id) AS BIGINT) AS number_of_orders "
+    f"FROM {_STAR} x WHERE region = 'East' GROUP BY customer_name "
+    "ORDER BY total_sales DESC, customer_name LIMIT 3")
+
+TOP_SUBCATEGORIES_BY_ORDERS_SQL = (
+    "SELECT product_sub_category, CAST(count(DISTINCT order_id) AS BIGINT) AS number_of_orders, "
+    "CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales, CAST(sum(profit) AS DECIMAL(20,2)) AS total_profit "
+    f"FROM {_STAR} x GROUP BY product_sub_category "
+    "ORDER BY number_of_orders DESC, product_sub_category LIMIT 3")
+
+RANK_MANAGERS_SQL = (
+    "SELECT manager_name, total_profit, CAST(rank() OVER (ORDER BY total_profit DESC) AS INTEGER) "
+    "AS profit_rank FROM (SELECT manager_name, CAST(sum(profit) AS DECIMAL(20,2)) AS total_profit "
+    f"FROM {_STAR} x GROUP BY manager_name) t")
+
+RANK_SUBCATEGORIES_SQL = (
+    "SELECT product_sub_category, total_sales, sales_rank FROM (SELECT product_sub_category, "
+    "total_sales, CAST(rank() OVER (ORDER BY total_sales DESC) AS INTEGER) AS sales_rank FROM ("
+    "SELECT product_sub_category, CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales "
+    f"FROM {_STAR} x GROUP BY product_sub_category) t) r "
+    "ORDER BY sales_rank, product_sub_category LIMIT 5")
+
+MOST_RETURNED_SUBCATEGORY_SQL = (
+    "SELECT product_sub_category, CAST(count(*) AS BIGINT) AS number_of_returns "
+    f"FROM {_STAR} x WHERE is_returned GROUP BY product_sub_category "
+    "ORDER BY number_of_returns DESC, product_sub_category LIMIT 1")
+
+TOP_CUSTOMERS_SQL = (
+    "SELECT customer_name, CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales "
+    f"FROM {_STAR} x GROUP BY customer_name ORDER BY total_sales DESC, customer_name LIMIT 10")
+
+REGION_LINE_COUNTS_SQL = (
+    f"SELECT region, CAST(count(*) AS BIGINT) AS lines FROM {_STAR} x GROUP BY region")
+
+DAILY_STATE_SALES_SQL = (
+    "SELECT order_date, state_or_province, CAST(sum(sales) AS DECIMAL(20,2)) AS sales "
+    f"FROM {_STAR} x GROUP BY order_date, state_or_province")
+
+WEEKLY_PRIORITY_PROFIT_SQL = (
+    "SELECT year, week_number, printf('%d-W%02d', year, week_number) AS year_week, "
+    "order_priority, CAST(sum(profit) AS DECIMAL(20,2)) AS profit "
+    f"FROM {_STAR} x GROUP BY year, week_number, order_priority")
+
+ABOVE_AVERAGE_SALES_SQL = (
+    f"WITH x AS (SELECT * FROM {_STAR} y) SELECT row_id, quantity, sales FROM x "
+    "WHERE quantity > 10 AND sales * (SELECT count(sales) FROM x) > (SELECT sum(sales) FROM x)")
+
+CUSTOMER_SUMMARY_SQL = (
+    "SELECT customer_id, customer_name, "
+    "CAST(sum(CAST(profit AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_profit, "
+    "CAST(sum(CAST(sales AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_sales, "
+    "CAST(sum(CAST(discount AS DECIMAL(10,2))) AS DECIMAL(20,2)) AS total_discount "
+    f"FROM ({CLEAN_ORDERS_SQL}) s GROUP BY customer_id, customer_name")
+
+BY_QUERY.update({
+    "clean_orders": CLEAN_ORDERS_SQL,
+    "load_rejects": LOAD_REJECTS_SQL,
+    "star_wide": STAR_WIDE_SQL,
+    "top_customers_in_region": TOP_CUSTOMERS_IN_REGION_SQL,
+    "top_subcategories_by_orders": TOP_SUBCATEGORIES_BY_ORDERS_SQL,
+    "rank_managers": RANK_MANAGERS_SQL,
+    "rank_subcategories": RANK_SUBCATEGORIES_SQL,
+    "most_returned_subcategory": MOST_RETURNED_SUBCATEGORY_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "region_line_counts": REGION_LINE_COUNTS_SQL,
+    "daily_state_sales": DAILY_STATE_SALES_SQL,
+    "weekly_priority_profit": WEEKLY_PRIORITY_PROFIT_SQL,
+    "above_average_sales": ABOVE_AVERAGE_SALES_SQL,
+    "customer_summary": CUSTOMER_SUMMARY_SQL,
+})
