@@ -267,3 +267,108 @@ BY_QUERY.update({
     "above_average_sales": ABOVE_AVERAGE_SALES_SQL,
     "customer_summary": CUSTOMER_SUMMARY_SQL,
 })
+
+
+def _half_up_mean(col: str) -> str:
+    """Exact mean of a 2-place column rounded half up, by integer arithmetic on cents."""
+    cents = f"CAST(round(CAST({col} AS DECIMAL(18,2)) * 100) AS HUGEINT)"
+    return (f"CAST(CAST(sign(sum({cents})) * ((2 * abs(sum({cents})) + count({col})) "
+            f"// (2 * count({col}))) AS DECIMAL(38,0)) / 100 AS DECIMAL(16,2))")
+
+
+DIM_CALENDAR_SQL = (
+    _STAR_CTES
+    + ", d AS (SELECT DISTINCT order_date AS full_date FROM w UNION "
+    "SELECT DISTINCT ship_date FROM w) "
+    "SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_id, full_date, "
+    "CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter, "
+    "CAST(month(full_date) AS INTEGER) AS month_number, strftime(full_date, '%B') AS month_name, "
+    "CAST(strftime(full_date, '%U') AS INTEGER) AS week_number FROM d")
+
+TABLE_ROW_COUNTS_SQL = (
+    _STAR_CTES
+    + "SELECT 'dim_calendar' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM "
+    "(SELECT order_date FROM w UNION SELECT ship_date FROM w) "
+    "UNION ALL SELECT 'dim_customers', count(*) FROM cust "
+    "UNION ALL SELECT 'dim_product', count(*) FROM prod "
+    "UNION ALL SELECT 'dim_geography', count(*) FROM (SELECT DISTINCT country, region, "
+    "state_or_province, city, postal_code FROM w) "
+    f"UNION ALL SELECT 'dim_manager', count(DISTINCT {_trim('manager')}) FROM region_managers "
+    "UNION ALL SELECT 'dim_segment', count(DISTINCT segment_name) FROM w "
+    "UNION ALL SELECT 'dim_shipmode', count(DISTINCT ship_mode) FROM w "
+    "UNION ALL SELECT 'dim_orderpriority', count(DISTINCT order_priority) FROM w "
+    "UNION ALL SELECT 'fact_orders', count(*) FROM f")
+
+HIGH_WATER_MARKS_SQL = (
+    _STAR_CTES + "SELECT CAST(coalesce(max(row_id), 0) AS BIGINT) AS max_row_id, "
+    "CAST(coalesce(max(order_id), 0) AS BIGINT) AS max_order_id FROM f")
+
+REGION_MEAN_SALES_SQL = (
+    f"SELECT region, {_half_up_mean('sales')} AS mean_sales FROM {_STAR} x GROUP BY region")
+
+REGION_SALES_DESCRIBE_SQL = (
+    f"SELECT region, CAST(count(sales) AS BIGINT) AS lines, {_half_up_mean('sales')} AS mean_sales, "
+    "CAST(round(CAST(median(CAST(round(sales * 100) AS BIGINT)) AS DECIMAL(20,1)) / 100, 2) "
+    "AS DECIMAL(16,2)) AS median_sales, "
+    "round(stddev_samp(CAST(sales AS DOUBLE)), 2) AS std_sales "
+    f"FROM {_STAR} x GROUP BY region")
+
+SUMMARY_BY_DIMENSION_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, "
+    f"{_half_up_mean('discount')} AS avg_discount, {_half_up_mean('shipping_cost')} AS avg_shipping_cost, "
+    "CAST(sum(profit) AS DECIMAL(20,2)) AS total_profit, CAST(sum(sales) AS DECIMAL(20,2)) AS total_sales "
+    f"FROM {_STAR} x WHERE {d} IS NOT NULL GROUP BY {d}"
+    for d in ["order_priority", "segment_name", "product_category", "product_sub_category",
+              "state_or_province"])
+
+_DAILY = f"({DAILY_STATE_SALES_SQL})"
+CUMULATIVE_STATE_SALES_SQL = (
+    f"WITH d AS (SELECT * FROM {_DAILY} q), "
+    "g AS (SELECT dt.order_date, st.state_or_province FROM (SELECT DISTINCT order_date FROM d) dt, "
+    "(SELECT DISTINCT state_or_province FROM d) st) "
+    "SELECT g.order_date, g.state_or_province, CAST(sum(coalesce(d.sales, 0)) OVER "
+    "(PARTITION BY g.state_or_province ORDER BY g.order_date) AS DECIMAL(20,2)) AS cumulative_sales "
+    "FROM g LEFT JOIN d ON g.order_date = d.order_date AND g.state_or_province = d.state_or_province")
+
+STATE_LEADERBOARD_SQL = (
+    "SELECT order_date, position, state_or_province, cumulative_sales FROM ("
+    "SELECT order_date, CAST(row_number() OVER (PARTITION BY order_date ORDER BY cumulative_sales "
+    "DESC, state_or_province) AS INTEGER) AS position, state_or_province, cumulative_sales "
+    f"FROM ({CUMULATIVE_STATE_SALES_SQL}) c) r WHERE position <= 10")
+
+_WEEKLY = f"({WEEKLY_PRIORITY_PROFIT_SQL})"
+CUMULATIVE_PRIORITY_PROFIT_SQL = (
+    f"WITH d AS (SELECT year_week, order_priority, sum(profit) AS profit FROM {_WEEKLY} q "
+    "GROUP BY year_week, order_priority), "
+    "g AS (SELECT w.year_week, p.order_priority FROM (SELECT DISTINCT year_week FROM d) w, "
+    "(SELECT DISTINCT order_priority FROM d) p) "
+    "SELECT g.year_week, g.order_priority, CAST(sum(coalesce(d.profit, 0)) OVER "
+    "(PARTITION BY g.order_priority ORDER BY g.year_week) AS DECIMAL(20,2)) AS cumulative_profit "
+    "FROM g LEFT JOIN d ON g.year_week = d.year_week AND g.order_priority = d.order_priority")
+
+PRIORITY_STANDINGS_SQL = (
+    "SELECT year_week, CAST(row_number() OVER (PARTITION BY year_week ORDER BY cumulative_profit, "
+    "order_priority) AS INTEGER) AS position, order_priority, cumulative_profit "
+    f"FROM ({CUMULATIVE_PRIORITY_PROFIT_SQL}) c")
+
+WEEKLY_PRIORITY_PROFIT_PIVOT_SQL = (
+    "SELECT year_week, "
+    + ", ".join(f"CAST(coalesce(sum(profit) FILTER (WHERE order_priority = '{v}'), 0) "
+                f"AS DECIMAL(20,2)) AS {c}"
+                for v, c in [("Critical", "critical"), ("High", "high"), ("Low", "low"),
+                             ("Medium", "medium"), ("Not Specified", "not_specified")])
+    + f" FROM {_WEEKLY} q GROUP BY year_week")
+
+BY_QUERY.update({
+    "dim_calendar": DIM_CALENDAR_SQL,
+    "table_row_counts": TABLE_ROW_COUNTS_SQL,
+    "high_water_marks": HIGH_WATER_MARKS_SQL,
+    "region_mean_sales": REGION_MEAN_SALES_SQL,
+    "region_sales_describe": REGION_SALES_DESCRIBE_SQL,
+    "summary_by_dimension": SUMMARY_BY_DIMENSION_SQL,
+    "cumulative_state_sales": CUMULATIVE_STATE_SALES_SQL,
+    "state_leaderboard": STATE_LEADERBOARD_SQL,
+    "cumulative_priority_profit": CUMULATIVE_PRIORITY_PROFIT_SQL,
+    "priority_standings": PRIORITY_STANDINGS_SQL,
+    "weekly_priority_profit_pivot": WEEKLY_PRIORITY_PROFIT_PIVOT_SQL,
+})
