@@ -30,7 +30,7 @@ from orderstar.operators import cleaning as C
 from orderstar.operators import constraints as K
 from orderstar.operators import dimensions as Dm
 from orderstar.operators.star import resolve_fact
-from orderstar.plans.initial_load import insert_dimensions, read_dimensions
+from orderstar.plans.initial_load import append_star_wide, insert_dimensions, read_dimensions
 from orderstar.sources.warehouse import Warehouse
 
 
@@ -94,15 +94,15 @@ def decide_outcomes(wh: Warehouse, staged: DataFrame, managers: DataFrame) -> Da
 
 
 def stage_file(wh: Warehouse, file_name: str, lines: DataFrame, returns: DataFrame,
-               managers: DataFrame) -> DataFrame:
-    """Staged lines of the file with their outcomes; reused when an earlier try staged them."""
+               managers: DataFrame) -> tuple[DataFrame, bool]:
+    """Staged lines of the file with their outcomes, and whether an earlier try staged them."""
     def stored():
         return wh.read("staging").where(F.col("file_name") == file_name)
     if wh.exists("staging") and stored().limit(1).count() > 0:
-        return stored()
+        return stored(), True
     staged, _ = clean_file_lines(lines, returns, work=wh)
     wh.append("staging", decide_outcomes(wh, staged, managers))
-    return stored()
+    return stored(), False
 
 
 def dimension_additions(wh: Warehouse, well_formed: DataFrame) -> dict[str, DataFrame]:
@@ -150,7 +150,8 @@ def well_formed_lines(staged: DataFrame) -> DataFrame:
 def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFrame,
               returns: DataFrame, managers: DataFrame) -> FileLoad:
     """Load one file's lines (all lines of ``lines`` must belong to ``file_name``)."""
-    staged = stage_file(wh, file_name, lines, returns, managers).cache()
+    staged, resumed = stage_file(wh, file_name, lines, returns, managers)
+    staged = staged.cache()
 
     insert_dimensions(wh, dimension_additions(wh, well_formed_lines(staged)))
 
@@ -158,8 +159,12 @@ def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFra
     rejects = staged.where(F.col("outcome") == "reject").select("file_name", "row_id", "reason")
 
     def append_fact():
-        wh.insert_if_absent("fact_orders", resolve_fact(to_insert, read_dimensions(wh), managers),
-                            ["row_id"], count=False)
+        # A first try decided "insert" against the fact as stored, so none of these
+        # row ids can be there yet; only a resumed try must look the keys up again.
+        dims = read_dimensions(wh)
+        rows = resolve_fact(to_insert, dims, managers)
+        wh.insert_if_absent("fact_orders", rows, ["row_id"], count=False, check=resumed)
+        append_star_wide(wh, rows, dims, check=resumed)
 
     def append_rejects():
         wh.insert_if_absent("increment_rejects", rejects, ["file_name", "row_id"], count=False)

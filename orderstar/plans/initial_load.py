@@ -18,7 +18,7 @@ from orderstar import schemas
 from orderstar.operators import constraints as K
 from orderstar.operators import dimensions as Dm
 from orderstar.operators.keys import assign_surrogate_keys
-from orderstar.operators.star import resolve_fact
+from orderstar.operators.star import resolve_fact, star_view
 from orderstar.plans.cleaning_job import CleanResult, clean_regional
 from orderstar.sources import csv_files, tables
 from orderstar.sources.warehouse import Warehouse
@@ -91,6 +91,20 @@ def read_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read(t) for t in schemas.DIMENSION_TABLES}
 
 
+def append_star_wide(wh: Warehouse, fact_rows: DataFrame, dims: dict[str, DataFrame],
+                     check: bool = True) -> None:
+    """Spell fact rows out with their dimension values into the ``star_wide`` table.
+
+    Reports read this table instead of joining the fact to the dimensions each
+    time: it is partitioned by order year and sorted by region inside each file,
+    so a report scans only the columns, years and row groups it needs.
+    """
+    # no shuffle by year (one task per year would not scale): each task writes its own
+    # rows, sorted so the files of a year are ordered by region
+    wide = star_view(fact_rows, dims).sortWithinPartitions("year", "region")
+    wh.insert_if_absent("star_wide", wide, ["row_id"], count=False, check=check)
+
+
 def run_initial_load(spark: SparkSession, source_dir: str, root: str,
                      export_dir: str | None = None, database: str | None = None) -> LoadResult:
     wh = Warehouse(spark, root, database)
@@ -117,6 +131,7 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     good = checked.where(F.size("violations") == 0)
     result.inserted["fact_orders"] = wh.insert_if_absent(
         "fact_orders", resolve_fact(good, dims, managers), ["row_id"])
+    append_star_wide(wh, wh.read("fact_orders"), dims)
     rejects = checked.where(F.size("violations") > 0).select(
         "row_id", K.first_reason().alias("reason"))
     result.inserted["load_rejects"] = wh.insert_if_absent("load_rejects", rejects, ["row_id"])

@@ -23,10 +23,10 @@ from orderstar.operators import ml as M
 from orderstar.operators import reports as R
 from orderstar.operators import stats as S
 from orderstar.operators import timeseries as TS
-from orderstar.operators.star import star_view
+from orderstar.operators.star import STAR_COLUMNS
 from orderstar.plans import incremental as INC
 from orderstar.plans.cleaning_job import clean_regional
-from orderstar.plans.initial_load import DONE_MARKER, read_dimensions, run_initial_load
+from orderstar.plans.initial_load import DONE_MARKER, run_initial_load
 from orderstar.session import work_folder
 from orderstar.sources import tables
 from orderstar.sources.warehouse import Warehouse
@@ -59,8 +59,9 @@ def scenario_warehouse(spark: SparkSession, source_dir: str, name: str, prepare)
 
 
 def star(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    """Wide star rows (all columns or the ones named), read from the stored wide table."""
     wh = initial_warehouse(spark, source_dir)
-    return star_view(wh.read("fact_orders"), read_dimensions(wh), columns)
+    return wh.read("star_wide").select(*(columns or STAR_COLUMNS))
 
 
 def staged_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from orderstar import schemas
 
+# Tables stored partitioned, and their partition columns.
+PARTITIONS = {"star_wide": ["year"]}
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the Hadoop file system that serves it."""
@@ -103,7 +106,10 @@ class Warehouse:
         schema = self.schema_of(name)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        df.write.mode("append").parquet(self.path(name))
+        writer = df.write.mode("append")
+        if name in PARTITIONS:
+            writer = writer.partitionBy(*PARTITIONS[name])
+        writer.parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a side table that the library owns (staging, per-run reports)."""
@@ -117,7 +123,7 @@ class Warehouse:
         self.replace(name, self.spark.createDataFrame([], self.schema_of(name)))
 
     def insert_if_absent(self, name: str, rows: DataFrame, keys: list[str],
-                         count: bool = True) -> int | None:
+                         count: bool = True, check: bool = True) -> int | None:
         """Append rows whose key is not stored yet; returns the number appended.
 
         ``rows`` must already be unique on ``keys`` (keys are never null). The
@@ -126,10 +132,11 @@ class Warehouse:
         large table instead of shuffling it; the remaining rows are then appended.
         The stored table is listed when the plan is built, so the append never
         reads its own output; the count comes from the stored table before and
-        after, never from re-running the lazy plan.
+        after, never from re-running the lazy plan. ``check=False`` skips the key
+        lookup when the caller already knows none of the keys is stored.
         """
         before = self.count(name) if count else 0
-        if self.exists(name):
+        if check and self.exists(name):
             stored = self.read(name).select(*keys)
             hits = stored.join(rows.select(*keys), keys, "left_semi")
             rows = rows.join(hits, keys, "left_anti")
@@ -139,7 +146,7 @@ class Warehouse:
     def copy_to(self, root: str, tables=None, parallel: int = 8) -> "Warehouse":
         """Copy tables into a new warehouse root (a Spark read and write per table)."""
         other = Warehouse(self.spark, root, self.database)
-        names = [n for n in (tables or (schemas.WAREHOUSE_TABLES + ["load_rejects"]))
+        names = [n for n in (tables or (schemas.WAREHOUSE_TABLES + ["load_rejects", "star_wide"]))
                  if self.exists(n) and not other.exists(n)]
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             list(pool.map(lambda n: other.append(n, self.read(n)), names))

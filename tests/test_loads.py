@@ -37,6 +37,9 @@ def test_keys_unique_and_star_keeps_every_line(loaded):
         assert df.select(key).distinct().count() == df.count(), table
     star = star_view(wh.read("fact_orders"), read_dimensions(wh))
     assert star.count() == wh.count("fact_orders")
+    stored = wh.read("star_wide")
+    assert stored.count() == wh.count("fact_orders")
+    assert stored.select("row_id").distinct().count() == stored.count()
 
 
 def test_second_run_changes_nothing(spark, loaded, small_dir):
@@ -82,6 +85,7 @@ def test_catch_up_loads_each_file_once_and_survives_a_retry(spark, loaded, small
     assert INC.catch_up(spark, wh, batches, returns, managers) == []
     assert wh.count("fact_orders") == fact_rows
     assert wh.count("staging") == 0
+    assert wh.count("star_wide") == fact_rows
     audit = {r.file_name: r.inserted for r in wh.read("load_audit").collect()}
     assert sum(audit.values()) == fact_rows - loaded.warehouse.count("fact_orders")
 
