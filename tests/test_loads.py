@@ -95,3 +95,35 @@ def test_pending_files_counts_missing_ledger_as_empty(spark, small_dir, tmp_path
     pend = INC.pending_files(wh, tables.read_increments(spark, small_dir)).orderBy("position")
     names = [r.file_name for r in pend.collect()]
     assert names == sorted(names) and len(names) > 0
+
+
+def test_derived_batches_round_trip_and_load_without_rejects(spark, loaded, small_dir,
+                                                             tmp_path_factory):
+    from orderstar.operators.derive import INCREMENT_HEADER
+    from orderstar.plans.derive_batches import run_derive_batches
+    from orderstar.sources.csv_files import read_delimited
+
+    wh = loaded.warehouse.copy_to(str(tmp_path_factory.mktemp("derived_wh")))
+    out = str(tmp_path_factory.mktemp("derived_files"))
+    managers = tables.read_managers(spark, small_dir)
+    derived = run_derive_batches(spark, wh, managers, out, lines_per_period=40)
+    assert derived.count() == 120
+    marks = loaded.warehouse.read("fact_orders").agg(F.max("row_id"), F.max("order_id")).first()
+    ids = sorted(r.row_id for r in derived.collect())
+    assert ids == list(range(marks[0] + 1, marks[0] + 121))
+
+    # the pipe-delimited files read back to exactly the derived rows
+    back = read_delimited(spark, f"{out}/*", schemas.INCREMENT).drop("file_name", "line_number")
+    types = dict((f.name, f.dataType) for f in schemas.INCREMENT.fields)
+    cols = [c for c, _ in INCREMENT_HEADER]
+    want = derived.select(*[F.col(c).cast(types[c]) for c in cols])
+    got = back.select(*[F.col(c).cast(types[c]) for c in cols])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    # every derived line loads: nothing is rejected
+    batch = derived.withColumn("file_name", F.format_string("derived_%d", "period")) \
+        .withColumn("line_number", F.col("row_id"))
+    returns = tables.read_returns(spark, small_dir)
+    loads = INC.catch_up(spark, wh, batch, returns, managers)
+    assert len(loads) == 3
+    assert sum(f.rejected for f in loads) == 0 and sum(f.inserted for f in loads) == 120
