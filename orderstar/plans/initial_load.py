@@ -118,11 +118,15 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     staged = wh.read("staging").drop("file_name", "outcome", "reason")
     managers = tables.read_managers(spark, source_dir)
 
-    if export_dir:
+    def export():
         csv_files.write_csv(staged, f"{export_dir}/orders_clean")
         csv_files.write_csv(tables.read_returns(spark, source_dir), f"{export_dir}/returns")
         csv_files.write_csv(managers, f"{export_dir}/managers")
 
+    # the exports read only staging and the raw lists: they run beside the dimension inserts
+    exporter = ThreadPoolExecutor(max_workers=1)
+    exported = exporter.submit(export) if export_dir else None
+
     checked = K.with_violations(staged, managers).cache()
     well_formed = checked.where("well_formed")
     result.inserted.update(insert_dimensions(wh, dimension_rows(well_formed, managers)))
@@ -136,6 +140,9 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
         "row_id", K.first_reason().alias("reason"))
     result.inserted["load_rejects"] = wh.insert_if_absent("load_rejects", rejects, ["row_id"])
     checked.unpersist()
+    if exported is not None:
+        exported.result()
+    exporter.shutdown()
 
     wh.create_table("loaded_files", schemas.WAREHOUSE["loaded_files"])
     wh.register()
