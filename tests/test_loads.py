@@ -127,3 +127,15 @@ def test_derived_batches_round_trip_and_load_without_rejects(spark, loaded, smal
     loads = INC.catch_up(spark, wh, batch, returns, managers)
     assert len(loads) == 3
     assert sum(f.rejected for f in loads) == 0 and sum(f.inserted for f in loads) == 120
+
+
+def test_views_answer_sql(spark, loaded, small_dir):
+    from orderstar.plans.views import register_views
+    wh = loaded.warehouse
+    names = register_views(spark, wh, tables.read_returns(spark, small_dir),
+                           tables.read_managers(spark, small_dir))
+    assert names == ["connect_all_regions", "orders_with_returns_and_users",
+                     "view_customer_summary"]
+    assert spark.sql("SELECT count(*) FROM connect_all_regions").first()[0] == wh.count("staging")
+    top = spark.sql("SELECT total_sales FROM view_customer_summary LIMIT 2").collect()
+    assert top[0].total_sales >= top[1].total_sales
