@@ -3,7 +3,7 @@
 Every step is a DataFrame -> DataFrame function over named columns, so the
 whole cleaning is one lazy plan: narrow projections around a single shuffle
 (the de-duplication by row id) and a join to the distinct returned orders.
-Median filling needs one aggregate over the cleaned rows; :func:`fill_medians`
+Median filling needs aggregates over the cleaned rows; :func:`fill_medians`
 takes the fill values as arguments so callers can materialise the rows first.
 """
 
@@ -19,6 +19,7 @@ from orderstar import schemas
 from orderstar.functions.dates import ISO_DATE, US_DATE, parse_date
 from orderstar.functions.numeric import round2_half_even
 from orderstar.functions.text import pad_postal, trim_ws
+from orderstar.operators.quantiles import exact_quantiles
 
 # The money and rate measures rounded to two places during cleaning.
 ROUNDED_MEASURES = ("discount", "unit_price", "shipping_cost", "product_base_margin",
@@ -123,24 +124,33 @@ class FillPlan:
 
 def plan_median_fill(df: DataFrame, exclude=schemas.ID_COLUMNS, exact: bool = True,
                      accuracy: int = 10000) -> FillPlan:
-    """One aggregate pass: null count of every column and the median of each numeric one.
+    """Null count of every column (one aggregate) and the median of each numeric one.
 
-    ``exact`` uses Spark's exact percentile (partial aggregation of value counts);
+    ``exact`` finds each median by distributed ranking (see ``operators.quantiles``);
     otherwise ``percentile_approx`` with the given accuracy bounds the memory.
     """
     numeric = numeric_columns(df, exclude=exclude)
     aggs = [F.count_if(F.col(c).isNull()).alias(f"n__{i}") for i, c in enumerate(df.columns)]
-    for i, c in enumerate(numeric):
-        x = F.col(c).cast("double")
-        med = F.median(x) if exact else F.percentile_approx(x, 0.5, accuracy)
-        aggs.append(med.alias(f"m__{i}"))
+    if not exact:
+        aggs += [F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"m__{i}")
+                 for i, c in enumerate(numeric)]
     row = df.agg(*aggs).first()
     plan = FillPlan(columns=numeric)
     for i, c in enumerate(df.columns):
         plan.profile.append((c, int(row[f"n__{i}"])))
         plan.nulls[c] = int(row[f"n__{i}"])
-    for i, c in enumerate(numeric):
-        plan.values[c] = row[f"m__{i}"]
+    if exact and numeric:
+        # one (column, value) row per numeric cell, so every column's median is found in
+        # one distributed pass; the result has one row per column
+        cells = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+            for c in numeric])).alias("cell")).select("cell.*")
+        medians = exact_quantiles(cells, "value", [0.5], group="column").collect()
+        found = {r["column"]: r["q0"] for r in medians}
+        plan.values = {c: found.get(c) for c in numeric}
+    else:
+        for i, c in enumerate(numeric):
+            plan.values[c] = row[f"m__{i}"]
     return plan
 
 

@@ -1,8 +1,8 @@
 """Regional sales statistics as distributed Spark jobs.
 
 * Correlations: one aggregate pass with ``regr_sxx/syy/sxy`` for every pair.
-* Exact quantiles: Spark's ``percentile`` (value counts merged map-side);
-  ``percentile_approx`` variants bound memory for very large inputs.
+* Exact quantiles: distributed ranking (``operators.quantiles``);
+  ``percentile_approx`` variants trade exactness for a single pass.
 * Kruskal-Wallis: mid-ranks from value counts and prefix sums computed per
   value bucket (buckets from approximate quantiles), so no task sorts all lines.
 * Shapiro-Wilk: per region on the seeded sample, whose size is bounded by n.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.numeric import exact_mean_half_up, log1p_value
 from orderstar.functions import swilk
 from orderstar.functions.swilk import chi2_sf
+from orderstar.operators.quantiles import exact_quantiles
 
 # The per-group test runs in Python workers; ship its small helper module with the
 # function instead of requiring the package to be installed on every executor.
@@ -201,12 +202,16 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, buckets: int = 64) ->
 def describe_by_group(star: DataFrame, group: str = "region", value: str = "sales") -> DataFrame:
     """Count, exact mean and median (half up, 2 places) and sample standard deviation."""
     cents = (F.col(value).cast("decimal(20,2)") * 100).cast("long")
-    median = F.round((F.percentile(cents, 0.5).cast("decimal(30,1)") / 100), 2)
-    return (star.groupBy(group)
-            .agg(F.count(value).alias("lines"),
-                 exact_mean_half_up(value).alias("mean_sales"),
-                 median.cast("decimal(16,2)").alias("median_sales"),
-                 F.round(F.stddev_samp(F.col(value).cast("double")), 2).alias("std_sales")))
+    med = exact_quantiles(star.select(group, cents.alias("_cents")), "_cents", [0.5], group)
+    med = med.select(group, F.round(F.col("q0").cast("decimal(30,1)") / 100, 2)
+                     .cast("decimal(16,2)").alias("median_sales"))
+    agg = (star.groupBy(group)
+           .agg(F.count(value).alias("lines"),
+                exact_mean_half_up(value).alias("mean_sales"),
+                F.round(F.stddev_samp(F.col(value).cast("double")), 2).alias("std_sales")))
+    # both sides hold one row per group
+    return agg.join(med, group, "left").select(group, "lines", "mean_sales", "median_sales",
+                                                "std_sales")
 
 
 def histogram_by_group(star: DataFrame, group: str = "region", value: str = "sales",
@@ -242,8 +247,8 @@ def histogram_by_group(star: DataFrame, group: str = "region", value: str = "sal
 def box_summary_by_group(star: DataFrame, group: str = "region", value: str = "sales") -> DataFrame:
     x = star.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("x")).where(
         F.col("x").isNotNull())
-    q = x.groupBy("_g").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("_q")).select(
-        "_g", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(x, "x", [0.25, 0.5, 0.75], "_g").select(
+        "_g", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # one row per group on the small side of the join

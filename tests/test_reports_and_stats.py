@@ -96,3 +96,17 @@ def test_global_positions_are_dense_and_ordered(spark):
     rows = pos.collect()
     assert sorted(r.p for r in rows) == list(range(1, 5001))
     assert all(r.p == r.k + 1 for r in rows)
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_quantiles_match_percentile_on_both_paths(spark, limit):
+    from orderstar.operators.quantiles import exact_quantiles
+    rows = [(g, float((i * 37) % 301)) for i, g in enumerate("abc" * 3000)]
+    rows += [("single", 5.0), ("pair", 1.0), ("pair", 2.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.75, 0.0, 1.0, 0.37]
+    want = {r.g: (r.n, list(r.q)) for r in df.groupBy("g").agg(
+        F.count("v").alias("n"), F.percentile("v", probs).alias("q")).collect()}
+    got = {r.g: (r.n, [r[f"q{j}"] for j in range(len(probs))])
+           for r in exact_quantiles(df, "v", probs, "g", buckets=5, in_task_limit=limit).collect()}
+    assert got == want
