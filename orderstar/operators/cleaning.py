@@ -51,14 +51,16 @@ def round_measures(df: DataFrame, columns=ROUNDED_MEASURES) -> DataFrame:
     return df.withColumns({c: round2_half_even(c) for c in present})
 
 
-def dedup_keep_first(df: DataFrame, key: str = "row_id",
+def dedup_keep_first(df: DataFrame, key: str | tuple = "row_id",
                      order=("file_rank", "line_number")) -> DataFrame:
     """Keep the first row per key (null is one key) in the given order.
 
-    ``row_number() == 1`` lets Spark cut each map partition to one row per key
-    before the shuffle, so a key holding a large share of the rows stays cheap.
+    ``key`` is a column name or a tuple of them. ``row_number() == 1`` lets Spark
+    cut each map partition to one row per key before the shuffle, so a key
+    holding a large share of the rows stays cheap.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
     return (df.withColumn("_first", F.row_number().over(w))
             .where(F.col("_first") == 1).drop("_first"))
 
@@ -168,6 +170,33 @@ def fill_medians(df: DataFrame, plan: FillPlan, as_double=("quantity", "shipping
     return df.withColumns(updates)
 
 
+def fill_group_medians(df: DataFrame, group: str, exclude=schemas.ID_COLUMNS) -> DataFrame:
+    """Fill each numeric gap (ids excepted) with its column's exact median within its group.
+
+    Every numeric cell becomes a (group and column, value) row, so the medians of
+    all columns of all groups are found in one distributed pass; the fill values
+    (groups x columns) are joined back by group. A column with no value in a
+    group keeps its nulls there.
+    """
+    numeric = numeric_columns(df, exclude=tuple(exclude) + (group,))
+    if not numeric:
+        return df
+    sep = "\u001f"
+    cells = df.select(F.col(group), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value"))
+        for c in numeric])).alias("_cell")).select(
+        F.concat_ws(sep, F.col(group), F.col("_cell._column")).alias("_gc"), "_cell._value")
+    medians = exact_quantiles(cells, "_value", [0.5], group="_gc").select(
+        F.element_at(F.split("_gc", sep, 2), 1).alias(group),
+        F.element_at(F.split("_gc", sep, 2), 2).alias("_column"), F.col("q0").alias("_m"))
+    wide = medians.groupBy(group).pivot("_column", numeric).agg(F.first("_m"))
+    wide = wide.select(group, *[F.col(c).alias(f"_m_{c}") for c in numeric])
+    filled = df.join(wide, group, "left")
+    return filled.select(*[
+        F.coalesce(F.col(c), F.col(f"_m_{c}").cast(df.schema[c].dataType)).alias(c)
+        if c in numeric else F.col(c) for c in df.columns])
+
+
 def col_type(df: DataFrame, name: str, as_double=()) -> str:
     if name in as_double:
         return "double"
@@ -181,14 +210,15 @@ def rename_regional(df: DataFrame) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame, returns: DataFrame, order=("file_rank", "line_number"),
-                date_formats=(ISO_DATE, US_DATE), keep_flag: bool = False) -> DataFrame:
+                date_formats=(ISO_DATE, US_DATE), keep_flag: bool = False,
+                key: tuple = ("row_id",)) -> DataFrame:
     """Regional or conformed lines -> staged lines before median filling.
 
     Steps: de-duplicate by row id keeping the first line in ``order``; trim text;
     pad postal codes; round measures; parse dates; shipping days; return flag.
     The ordering columns are kept so callers can report on them.
     """
-    df = dedup_keep_first(lines, "row_id", order)
+    df = dedup_keep_first(lines, key, order)
     text = [c for c in string_columns(df) if c != "file_name"]
     df = trim_strings(df, text)
     df = pad_postal_code(df)

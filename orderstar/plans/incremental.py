@@ -61,18 +61,22 @@ def next_pending(wh: Warehouse, batches: DataFrame) -> str | None:
     return row["file_name"] if row else None
 
 
-def clean_file_lines(lines: DataFrame, returns: DataFrame,
-                     work: Warehouse | None = None) -> tuple[DataFrame, C.FillPlan]:
-    """Clean one file's lines: repeats keep the lowest line number, ISO dates only,
-    the line's own return flag wins, medians from this file only."""
+def clean_files(lines: DataFrame, returns: DataFrame, work: Warehouse | None = None,
+                name: str = "increment_before_fill") -> DataFrame:
+    """Clean the lines of one or more increment files, each file on its own.
+
+    Within a file, repeats keep the lowest line number; dates are ISO only; the
+    line's own return flag wins over the returns list; numeric gaps take the
+    file's own medians. Cleaning needs nothing from the warehouse, so all
+    pending files are cleaned in one distributed pass before they load in order.
+    """
     conformed = C.conform_batch_columns(lines)
     cleaned = C.clean_lines(conformed, returns, order=("line_number",), date_formats=(ISO_DATE,),
-                            keep_flag=True)
+                            keep_flag=True, key=("file_name", "row_id"))
     before = C.to_staging_layout(cleaned, extra=["file_name"])
-    before = (work.materialize("increment_before_fill", before) if work is not None
+    before = (work.materialize(name, before) if work is not None
               else before.checkpoint(eager=True))
-    fill = C.plan_median_fill(before.drop("file_name"))
-    return C.fill_medians(before, fill), fill
+    return C.fill_group_medians(before, "file_name")
 
 
 def decide_outcomes(wh: Warehouse, staged: DataFrame, managers: DataFrame) -> DataFrame:
@@ -94,13 +98,17 @@ def decide_outcomes(wh: Warehouse, staged: DataFrame, managers: DataFrame) -> Da
 
 
 def stage_file(wh: Warehouse, file_name: str, lines: DataFrame, returns: DataFrame,
-               managers: DataFrame) -> tuple[DataFrame, bool]:
-    """Staged lines of the file with their outcomes, and whether an earlier try staged them."""
+               managers: DataFrame, cleaned: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """Staged lines of the file with their outcomes, and whether an earlier try staged them.
+
+    ``cleaned`` may hold this file's lines already cleaned (with other files' lines).
+    """
     def stored():
         return wh.read("staging").where(F.col("file_name") == file_name)
     if wh.exists("staging") and stored().limit(1).count() > 0:
         return stored(), True
-    staged, _ = clean_file_lines(lines, returns, work=wh)
+    staged = (clean_files(lines, returns, work=wh) if cleaned is None
+              else cleaned.where(F.col("file_name") == file_name))
     wh.append("staging", decide_outcomes(wh, staged, managers))
     return stored(), False
 
@@ -148,9 +156,10 @@ def well_formed_lines(staged: DataFrame) -> DataFrame:
 
 
 def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFrame,
-              returns: DataFrame, managers: DataFrame) -> FileLoad:
+              returns: DataFrame, managers: DataFrame,
+              cleaned: DataFrame | None = None) -> FileLoad:
     """Load one file's lines (all lines of ``lines`` must belong to ``file_name``)."""
-    staged, resumed = stage_file(wh, file_name, lines, returns, managers)
+    staged, resumed = stage_file(wh, file_name, lines, returns, managers, cleaned)
     staged = staged.cache()
 
     insert_dimensions(wh, dimension_additions(wh, well_formed_lines(staged)))
@@ -219,12 +228,18 @@ def incremental_load(spark: SparkSession, wh: Warehouse, batches: DataFrame, ret
 
 def catch_up(spark: SparkSession, wh: Warehouse, batches: DataFrame, returns: DataFrame,
              managers: DataFrame, max_files: int | None = None) -> list[FileLoad]:
-    """Run :func:`incremental_load` until no file is pending (or ``max_files`` ran)."""
-    loads = []
-    while max_files is None or len(loads) < max_files:
-        done = incremental_load(spark, wh, batches, returns, managers)
-        if done is None:
-            break
-        loads.append(done)
-    return loads
+    """Load every pending file (or the first ``max_files``) in file-name order.
+
+    All pending files are cleaned together first; each then loads as
+    :func:`incremental_load` would, seeing the warehouse its predecessor left.
+    """
+    # one row per pending file: the list is bounded by the number of files in the feed
+    names = [r["file_name"] for r in pending_files(wh, batches).orderBy("position").collect()]
+    names = names if max_files is None else names[:max_files]
+    if not names:
+        return []
+    cleaned = clean_files(batches.where(F.col("file_name").isin(names)), returns, work=wh,
+                          name="catch_up_before_fill")
+    return [load_file(spark, wh, name, batches.where(F.col("file_name") == name), returns,
+                      managers, cleaned) for name in names]
 

@@ -465,7 +465,7 @@ def refresh_dimensions(spark, source_dir):
     name = INC.next_pending(wh, batches)
     if name is None:
         return spark.createDataFrame([], "dimension string, natural_key string, value string")
-    staged, _ = INC.clean_file_lines(batches.where(F.col("file_name") == name), returns)
+    staged = INC.clean_files(batches.where(F.col("file_name") == name), returns)
     return INC.additions_report(INC.dimension_additions(wh, INC.well_formed_lines(staged)))
 
 

@@ -52,3 +52,13 @@ def test_conform_requires_columns(spark):
     df = spark.createDataFrame([(1,)], "row_id long")
     with pytest.raises(ValueError, match="order_id"):
         C.conform_batch_columns(df)
+
+
+def test_group_medians_fill_each_group_from_its_own_values(spark):
+    df = spark.createDataFrame(
+        [("f1", 1, 1.0, None), ("f1", 2, 3.0, None), ("f1", 3, None, None),
+         ("f2", 4, 10.0, 7.0), ("f2", 5, 20.0, None), ("f2", 6, None, None), ("f2", 7, 40.0, 9.0)],
+        "file_name string, row_id long, x double, y double")
+    got = {r.row_id: (r.x, r.y) for r in C.fill_group_medians(df, "file_name").collect()}
+    assert got[3] == (2.0, None) and got[1] == (1.0, None)
+    assert got[6] == (20.0, 8.0) and got[5] == (20.0, 8.0)
