@@ -193,7 +193,7 @@ def high_water_marks(spark, source_dir):
     return R.high_water_marks(initial_warehouse(spark, source_dir).read("fact_orders"))
 
 
-def _contract_type(dt: T.DataType) -> str:
+def _type_label(dt: T.DataType) -> str:
     names = {T.LongType: "long", T.IntegerType: "int", T.StringType: "string",
              T.DateType: "date", T.TimestampType: "timestamp", T.BooleanType: "boolean",
              T.DoubleType: "double"}
@@ -210,7 +210,7 @@ def create_warehouse(spark, source_dir, database: str = DATABASE):
     rows = []
     for table in schemas.WAREHOUSE_TABLES:
         for pos, f in enumerate(schemas.WAREHOUSE[table].fields, start=1):
-            rows.append((table, pos, f.name, _contract_type(f.dataType), f.nullable))
+            rows.append((table, pos, f.name, _type_label(f.dataType), f.nullable))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, "
               "nullable boolean")

@@ -39,8 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The session's SparkContext checkpoint folder wins when set; otherwise the
-    configuration key is read. Raises when neither is set, because a cluster
-    job must not fall back to a local temporary folder.
+    configuration key is read. When neither is set, a folder below the session's
+    ``spark.sql.warehouse.dir`` (where Spark keeps managed tables, shared storage
+    on a cluster) is used. No machine-local temporary folder is ever chosen here.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,12 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage "
-        "(for example with SparkContext.setCheckpointDir)")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example with SparkContext.setCheckpointDir)")
+        configured = warehouse.rstrip("/") + "/_orderstar_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

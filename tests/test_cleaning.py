@@ -62,3 +62,29 @@ def test_group_medians_fill_each_group_from_its_own_values(spark):
     got = {r.row_id: (r.x, r.y) for r in C.fill_group_medians(df, "file_name").collect()}
     assert got[3] == (2.0, None) and got[1] == (1.0, None)
     assert got[6] == (20.0, 8.0) and got[5] == (20.0, 8.0)
+
+
+def test_rules_are_listed_in_check_order_and_first_is_the_reason(spark):
+    from orderstar.operators import constraints as K
+    cols = schemas.STAGING_COLUMNS
+    good = {c: None for c in cols}
+    good.update(row_id=1, customer_id=5, customer_name="Ann", product_name="Pen",
+                product_category="Office", product_sub_category="Pens", product_container="Box",
+                country="US", region="East", state_or_province="Ohio", city="Akron",
+                postal_code="44301", segment_name="Consumer", ship_mode="Regular Air",
+                order_priority="Low")
+    bad = dict(good, row_id=2, city=None, product_name="x" * 201)
+    nomgr = dict(good, row_id=3, region="North")
+    rows = [tuple(r[c] for c in cols) for r in (good, bad, nomgr)]
+    df = spark.createDataFrame(rows, schemas.STAGING).withColumn(
+        "order_date", F.current_date()).withColumn("ship_date", F.current_date())
+    managers = spark.createDataFrame([("East", "Pat")], "region string, manager string")
+    got = {}
+    for r in K.check_constraints(df, managers).collect():
+        got.setdefault(r.row_id, []).append(r.rule)
+    assert 1 not in got
+    assert sorted(got[2]) == ["length:product_name", "not_null:city"]
+    assert got[3] == ["manager:region"]
+    first = {r.row_id: r.reason for r in K.with_violations(df, managers)
+             .select("row_id", K.first_reason().alias("reason")).collect()}
+    assert first[2] == "not_null:city" and first[1] is None
