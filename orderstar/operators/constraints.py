@@ -64,7 +64,7 @@ def check_constraints(lines: DataFrame, managers: DataFrame) -> DataFrame:
 
 
 def first_reason(col: str = "violations") -> Column:
-    return F.element_at(F.col(col), 1)
+    return F.try_element_at(F.col(col), F.lit(1))
 
 
 def unknown_value_rules(lines: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, list]:
