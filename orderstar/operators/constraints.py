@@ -84,3 +84,16 @@ def unknown_value_rules(lines: DataFrame, dims: dict[str, DataFrame]) -> tuple[D
         rules.append((f"unknown:{column}",
                       F.col(column).isNotNull() & F.col(flag).isNull()))
     return lines, rules
+
+
+def reason_counts(rejects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rejected lines per loaded file and reason, in load order: the audit a load operator watches.
+
+    The partial counts are combined map-side before the shuffle, so the shuffled
+    rows are bounded by files x reasons however many lines were rejected; the
+    ledger (one row per loaded file) then supplies each file's load position.
+    """
+    counts = rejects.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    order = ledger.select("file_name", F.col("id").alias("load_position"))
+    return (counts.join(order, "file_name", "left")
+            .select("load_position", "file_name", "reason", "lines"))

@@ -500,6 +500,13 @@ def increment_rejects(spark, source_dir):
     return _caught_up(spark, source_dir).read_or_empty("increment_rejects")
 
 
+def increment_rejects_by_reason(spark, source_dir):
+    """Rejected incremental lines counted per file and reason after the catch-up."""
+    from orderstar.operators.constraints import reason_counts
+    wh = _caught_up(spark, source_dir)
+    return reason_counts(wh.read_or_empty("increment_rejects"), wh.read("loaded_files"))
+
+
 def load_audit(spark, source_dir):
     return _caught_up(spark, source_dir).read_or_empty("load_audit")
 

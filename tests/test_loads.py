@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstar import schemas
 from orderstar.operators import dimensions as Dm
+from orderstar.operators.constraints import reason_counts
 from orderstar.operators.star import star_view
 from orderstar.plans import incremental as INC
 from orderstar.plans.initial_load import read_dimensions, run_initial_load
@@ -88,6 +89,12 @@ def test_catch_up_loads_each_file_once_and_survives_a_retry(spark, loaded, small
     assert wh.count("star_wide") == fact_rows
     audit = {r.file_name: r.inserted for r in wh.read("load_audit").collect()}
     assert sum(audit.values()) == fact_rows - loaded.warehouse.count("fact_orders")
+    by_reason = reason_counts(wh.read_or_empty("increment_rejects"), wh.read("loaded_files"))
+    per_file = {r.file_name: r.lines for r in
+                by_reason.groupBy("file_name").agg(F.sum("lines").alias("lines")).collect()}
+    rejected = {r.file_name: r.rejected for r in wh.read("load_audit").collect() if r.rejected}
+    assert per_file == rejected
+    assert by_reason.where(F.col("load_position").isNull()).count() == 0
 
 
 def test_pending_files_counts_missing_ledger_as_empty(spark, small_dir, tmp_path):
