@@ -44,3 +44,21 @@ def test_region_filter_is_pushed_to_the_scan(spark, small_dir):
     rows = Q.star(spark, small_dir, ["region", "customer_name", "sales", "profit", "order_id"])
     plan = physical_plan(R.top_customers_in_region(rows, "East", 3))
     assert "PushedFilters: [IsNotNull(region), EqualTo(region,East)]" in plan
+
+
+def limited_before_shuffle(plan: str, limit: int) -> bool:
+    """Whether a partial window group limit of ``limit`` runs below the first hash exchange."""
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    return any("WindowGroupLimit" in line and f", {limit}, Partial" in line
+               for line in lines[exchange + 1:])
+
+
+def test_dedup_cuts_repeats_before_the_shuffle(spark, small_dir):
+    # a row id repeated across many lines collapses to one line per task before it moves
+    assert limited_before_shuffle(physical_plan(Q.dedup_keep_first(spark, small_dir)), 1)
+
+
+def test_region_sample_keeps_at_most_n_per_task_before_the_shuffle(spark, small_dir):
+    # four regions: without the partial limit each region's lines would meet in one task
+    assert limited_before_shuffle(physical_plan(Q.sample_per_region(spark, small_dir)), 500)
