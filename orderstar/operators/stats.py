@@ -166,8 +166,8 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, buckets: int = 64) ->
         F.col("g").isNotNull() & F.col("v").isNotNull())
     # one row per (value, group): the counts every later step reads, kept in memory
     counts = data.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c")).persist()
-    ties = counts.groupBy("v").agg(F.sum("c").alias("t")).persist()
-    ties = _value_buckets(ties, "v", buckets)
+    tie_counts = counts.groupBy("v").agg(F.sum("c").alias("t")).persist()
+    ties = _value_buckets(tie_counts, "v", buckets)
     totals = ties.groupBy("_bucket").agg(F.sum("t").alias("_bt"))
     offsets = totals.select("_bucket", F.coalesce(F.sum("_bt").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -184,6 +184,7 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, buckets: int = 64) ->
                           F.sum(F.col("r") * F.col("r") / F.col("n")).alias("s")).first()
     tie_sum = ties.agg(F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t"))).first()[0] or 0.0
     counts.unpersist()
+    tie_counts.unpersist()
     k, n_all, s = int(stats["k"] or 0), int(stats["N"] or 0), stats["s"]
     h = p = None
     if n_all > 1 and s is not None:

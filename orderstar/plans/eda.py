@@ -17,8 +17,12 @@ from orderstar.sources.csv_files import write_csv
 
 
 def run_eda_report(spark: SparkSession, star: DataFrame, output_dir: str) -> DataFrame:
-    """Write the reports and return (report, row_count) for each file written."""
-    star = star.persist()
+    """Write the reports and return (report, row_count) for each file written.
+
+    The star is not cached: it is a stored columnar table, so each report scans
+    only the columns it needs, which costs less than holding every column of
+    every line in executor memory or on local disk.
+    """
     pairs = S.correlation_pairs(star).cache()
     summary = R.summary_by_dimension(star).cache()
     reports = {
@@ -37,5 +41,4 @@ def run_eda_report(spark: SparkSession, star: DataFrame, output_dir: str) -> Dat
         df.unpersist()
     pairs.unpersist()
     summary.unpersist()
-    star.unpersist()
     return spark.createDataFrame(counts, "report string, row_count long")
