@@ -127,7 +127,9 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     exporter = ThreadPoolExecutor(max_workers=1)
     exported = exporter.submit(export) if export_dir else None
 
-    checked = K.with_violations(staged, managers).cache()
+    # not cached: staging is stored columnar and the rule check is a projection plus a join
+    # with the short manager list, so each reader below rescans only the columns it needs
+    checked = K.with_violations(staged, managers)
     well_formed = checked.where("well_formed")
     result.inserted.update(insert_dimensions(wh, dimension_rows(well_formed, managers)))
 
@@ -139,7 +141,6 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     rejects = checked.where(F.size("violations") > 0).select(
         "row_id", K.first_reason().alias("reason"))
     result.inserted["load_rejects"] = wh.insert_if_absent("load_rejects", rejects, ["row_id"])
-    checked.unpersist()
     if exported is not None:
         exported.result()
     exporter.shutdown()
