@@ -159,8 +159,9 @@ def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFra
               returns: DataFrame, managers: DataFrame,
               cleaned: DataFrame | None = None) -> FileLoad:
     """Load one file's lines (all lines of ``lines`` must belong to ``file_name``)."""
+    # ``staged`` is a scan of the stored staging table: each reader below rescans only
+    # the columns it needs instead of holding the file's lines in executor storage
     staged, resumed = stage_file(wh, file_name, lines, returns, managers, cleaned)
-    staged = staged.cache()
 
     insert_dimensions(wh, dimension_additions(wh, well_formed_lines(staged)))
 
@@ -198,7 +199,6 @@ def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFra
     wh.insert_if_absent("load_audit", audit, ["file_name"], count=False)
 
     record_loaded(spark, wh, file_name)
-    staged.unpersist()
     wh.truncate("staging")
     return result
 
