@@ -40,8 +40,10 @@ def correlation_pairs(star: DataFrame, columns=CORRELATION_COLUMNS, places: int
     numerically stable). Pairs of columns without nulls share the per-column
     sums; only pairs touching a column with nulls need masked sums of their own.
     """
+    # not cached: both passes rescan the eleven columns from columnar storage, which is
+    # cheaper than holding a copy of every line in executor storage
     x = star.select(*[F.col(c).cast("int").cast("double").alias(c) if c == "is_returned"
-                      else F.col(c).cast("double").alias(c) for c in columns]).persist()
+                      else F.col(c).cast("double").alias(c) for c in columns])
     first = x.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(columns)],
                   *[F.count_if(F.col(c).isNull()).alias(f"z_{i}") for i, c in enumerate(columns)],
                   F.count(F.lit(1)).alias("rows")).first()
@@ -65,7 +67,6 @@ def correlation_pairs(star: DataFrame, columns=CORRELATION_COLUMNS, places: int
             aggs[f"sbb|{a}|{b}"] = F.sum(F.when(both, d[b] * d[b]))
     keys = list(aggs)
     got = x.agg(*[aggs[k].alias(f"a{i}") for i, k in enumerate(keys)]).first()
-    x.unpersist()
     v = {k: got[f"a{i}"] for i, k in enumerate(keys)}
     rows = []
     for a, b in pairs:
