@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm.byte_pairs import encode_and_decode
-from orderstar.llm.texts import read_table
+from orderstar.llm.languages import identify_languages, learn_languages
+from orderstar.llm.texts import hash_remainder, read_table
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +21,12 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    documents = (read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+                 .withColumn("held_out", hash_remainder("doc_id", 4) == 2))
+    models = learn_languages(documents.where(~F.col("held_out")))
+    return identify_languages(documents.drop("lang"), models).select(
+        "doc_id", "held_out", "lang_pred", "score")
