@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.byte_pairs import encode_and_decode
 from orderstar.llm.languages import identify_languages, learn_languages
+from orderstar.llm.quality import learn_quality, score_quality
 from orderstar.llm.texts import hash_remainder, read_table
 
+GOOD_QUALITY = 0.7  # lowest score of a document that is predicted good
+
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's tokens and of the text they decode to."""
@@ -30,3 +33,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = learn_languages(documents.where(~F.col("held_out")))
     return identify_languages(documents.drop("lang"), models).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from three quarters
+    of the labels; documents that reach ``GOOD_QUALITY`` are predicted good."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(hash_remainder("doc_id", 4) != 2)
+    return score_quality(documents, learn_quality(documents, labels)).select(
+        "doc_id", (hash_remainder("doc_id", 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
