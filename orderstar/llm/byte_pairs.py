@@ -26,7 +26,7 @@ from orderstar.llm.texts import text_blocks
 # The split pattern of byte-level vocabularies, as published with them.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-KNOWN_PIECES = 250_000  # encoded pieces that a task keeps for reuse
+KNOWN_PIECES = 120_000  # encoded pieces that a task keeps for reuse
 NO_MERGE = np.iinfo(np.int32).max
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.byte_pairs import encode_and_decode
 from orderstar.llm.languages import identify_languages, learn_languages
+from orderstar.llm.packing import pack, token_count
+from orderstar.llm.passages import repeated_passages
 from orderstar.llm.quality import learn_quality, score_quality
 from orderstar.llm.texts import hash_remainder, read_table
 
@@ -43,3 +45,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, learn_quality(documents, labels)).select(
         "doc_id", (hash_remainder("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch of every document when all are packed by their number of tokens."""
+    documents = read_table(spark, folder, "documents")
+    return pack(documents.select("doc_id", token_count("text").alias("n_tokens")),
+                "doc_id", "n_tokens")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents repeat passages that an earlier document already has."""
+    return repeated_passages(read_table(spark, folder, "documents")).drop("twin")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20  # of text that one numpy step handles at once
+BLOCK_BYTES = 2 << 20  # of text that one numpy step handles at once
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
