@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderstar.llm.texts import text_blocks
+from orderstar.llm.texts import small_side, text_blocks
 from orderstar.llm.words import hashed_words, sequence_hashes
 
 PASSAGE_WORDS = 20  # fewest words of repeated lines in a row that are removed
@@ -87,7 +87,7 @@ def without_passages(texts: DataFrame, passages: DataFrame, key: str = "doc_id",
     Every row of ``texts`` stays, even when nothing of its text is left.
     """
     cuts = passages.groupBy(F.col(key).alias("_key"), F.col("twin").alias("_twin")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts")).checkpoint()
     # Between two cuts, from the end of one to the start of the next, the text is kept.
     whole = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))
     rest = F.struct(F.length(text).alias("start"), F.length(text).alias("end"))
@@ -95,7 +95,7 @@ def without_passages(texts: DataFrame, passages: DataFrame, key: str = "doc_id",
                           F.concat("_cuts", F.array(rest)).alias("b"))
     kept = F.transform(bounds, lambda x: F.substring(
         F.col(text), x["a"]["end"] + 1, x["b"]["start"] - x["a"]["end"]))
-    joined = texts.join(cuts, (F.col(key) == F.col("_key"))
+    joined = texts.join(small_side(cuts, F.size("_cuts")), (F.col(key) == F.col("_key"))
                         & (F.xxhash64(text) == F.col("_twin")), "left")
     return joined.withColumn(text, F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(
         F.array_join(kept, ""))).select(*texts.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.byte_pairs import encode_and_decode
 from orderstar.llm.languages import identify_languages, learn_languages
+from orderstar.llm.near_copies import near_copies
 from orderstar.llm.packing import pack, token_count
 from orderstar.llm.passages import repeated_passages
 from orderstar.llm.quality import learn_quality, score_quality
@@ -57,3 +58,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents repeat passages that an earlier document already has."""
     return repeated_passages(read_table(spark, folder, "documents")).drop("twin")
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of copies, number of links and group of near copies of every document."""
+    return near_copies(read_table(spark, folder, "documents"))

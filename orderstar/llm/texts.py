@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20  # of text that one numpy step handles at once
 
+BROADCAST_ROWS = 2_000_000  # of a few numbers each; larger tables are joined by a shuffle
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -32,6 +34,16 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[str]
         yield block
 
 
-def hash_remainder(column: str, divisor: int):
+def hash_remainder(column: str, divisor: int) -> Column:
     """crc32 of the value written as text, modulo ``divisor``: a fixed, seedless fold."""
     return F.crc32(F.col(column).cast("string")) % divisor
+
+
+def small_side(frame: DataFrame, size: Column | None = None) -> DataFrame:
+    """The frame, to be broadcast in a join if a count shows that it is small.
+
+    ``size`` counts for more than a row where rows hold arrays. The frame is computed for the
+    count and again for the join, so it should be checkpointed or cheap.
+    """
+    rows = frame.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
