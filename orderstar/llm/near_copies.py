@@ -5,8 +5,11 @@ follows a few of its members, drawn by a hash that all sets have in common. Sets
 the same path meet in a bucket. Small buckets are compared in full; in large ones the sets
 choose again, which parts those that share a member or two from those that share most. Two
 similar sets may part by bad luck, so the search is repeated from several starting points
-until it finds a pair with the probability asked for. All pairs found are then checked
-against the full sets.
+until it finds a pair with the probability asked for.
+
+Buckets are compared by small sketches, and no pair is written down: each text only learns
+which texts it hangs together with. Inside such a cluster all sets are then compared in full,
+part by part, which counts every link and settles the groups.
 """
 
 from __future__ import annotations
@@ -27,11 +30,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999  # probability that a pair at the least similarity is found
 CHOICES = 2.0  # members that two sets at the least similarity choose in common, on average
-FULL_BUCKET = 1000  # larger buckets are split once more
+SPLIT_ROWS = 20_000  # in larger buckets, the sets choose again
 DEPTH = 4  # choices after which buckets are compared whatever their size
+PART_ROWS = 1000  # of a bucket or cluster that one task compares with as many others
 
 SKETCH_BYTES = 16  # one per sixteenth of the hash range
-SKETCH_MATCHES = 7  # a pair at the least similarity has fewer in 1 of 5,000 cases
+SKETCH_SHARE = 0.43  # equal bytes; a pair at the least similarity has fewer once in 5,000 times
 
 _SETS = pa.schema([("key", pa.int64()), ("words", pa.binary()), ("shingles", pa.binary())])
 _PATHS = "key long, path long, size int, low long, high long"  # low and high: the sketch
@@ -116,56 +120,131 @@ def _choose(similarity: float):
     return choose
 
 
-def _compare(similarity: float):
-    """From rows sorted by ``bucket`` to the pairs of each bucket that may be similar."""
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each bucket with two keys or more, from rows sorted by ``bucket``.
+
+    Of rows with the same key, one stays.
+    """
+    waiting: dict[str, np.ndarray] = {}
 
-    def pairs(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def split(rows: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
         edges = np.flatnonzero(np.r_[True, np.diff(rows["bucket"]) != 0, True])
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            if b - a < 2:
-                continue
-            key, size, sketch, part = (rows[x][a:b] for x in ("key", "size", "sketch", "part"))
-            parts = part.min() != part.max()
-            for row in range(0, b - a, 256):  # bounds the memory of a comparison
-                block = slice(row, row + 256)
-                near = (sketch[block, None] == sketch[None]).sum(2, np.uint8) >= SKETCH_MATCHES
-                near &= size[block, None] * similarity <= size[None]
-                near &= size[block, None] >= size[None] * similarity
-                near &= key[block, None] < key[None]
-                if parts:  # each part is compared with itself elsewhere
-                    near &= part[block, None] != part[None]
-                left, right = np.nonzero(near)
-                if len(left):
-                    yield key[block][left], key[right]
+        for at in np.flatnonzero(np.diff(edges) > 1).tolist():
+            bucket = {name: values[edges[at]:edges[at + 1]] for name, values in rows.items()}
+            keys, first = np.unique(bucket["key"], return_index=True)
+            if len(keys) > 1:
+                yield {name: values[first] for name, values in bucket.items()}
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None
-        for batch in batches:
-            rows = {name: batch.column(name).to_numpy() for name in ("bucket", "key", "size", "part")}
-            rows["sketch"] = np.column_stack([batch.column("low").to_numpy(),
-                                              batch.column("high").to_numpy()]).view(np.uint8)
-            if waiting:
-                rows = {name: np.concatenate([waiting[name], rows[name]]) for name in rows}
-            if not len(rows["key"]):
-                continue
-            # The last bucket may go on in the next batch.
-            whole = int(np.searchsorted(rows["bucket"], rows["bucket"][-1]))
-            waiting = {name: values[whole:] for name, values in rows.items()}
-            for a, b in pairs({name: values[:whole] for name, values in rows.items()}):
-                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = {name: batch.column(name).to_numpy(zero_copy_only=False)
+                for name in batch.schema.names}
         if waiting:
-            for a, b in pairs(waiting):
-                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+            rows = {name: np.concatenate([waiting[name], rows[name]]) for name in rows}
+        # The last bucket may go on in the next batch.
+        whole = int(np.searchsorted(rows["bucket"], rows["bucket"][-1]))
+        waiting = {name: values[whole:] for name, values in rows.items()}
+        if whole:
+            yield from split({name: values[:whole] for name, values in rows.items()})
+    if waiting:
+        yield from split(waiting)
+
+
+def _roots(rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first row that each row hangs together with, for links between rows."""
+    roots = np.arange(rows)
+    while True:
+        low = np.minimum(roots[left], roots[right])
+        new = roots.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == roots).all():
+            return roots
+        roots = new
+
+
+def _other_part(rows: dict[str, np.ndarray]) -> np.ndarray | bool:
+    """Where two parts meet, only rows of different parts are compared; else all are."""
+    part = rows["part"]
+    return part[:, None] != part[None] if part.min() != part.max() else True
+
+
+def _compare_sketches(similarity: float):
+    """From buckets to ``a``, ``b``: each key with the first one that it seems to hang on."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_buckets(batches):
+            key, size = rows["key"], rows["size"]
+            sketch = np.column_stack([rows["low"], rows["high"]]).view(np.uint8)
+            equal, filled = (np.zeros((len(key), len(key)), np.uint8) for _ in range(2))
+            for byte in sketch.T:
+                equal += (byte[:, None] == byte[None]) & (byte > 0)
+                filled += (byte[:, None] | byte[None]) > 0
+            near = (equal >= SKETCH_SHARE * filled) & _other_part(rows)
+            near &= np.minimum(size[:, None], size) >= similarity * np.maximum(size[:, None], size)
+            left, right = np.nonzero(np.triu(near, 1))
+            if len(left):
+                roots = _roots(len(key), left, right)
+                linked = np.flatnonzero(roots != np.arange(len(key)))
+                yield pa.RecordBatch.from_pydict({"a": key[roots[linked]], "b": key[linked]})
 
     return compare
 
 
-def similar_pairs(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL
-                  ) -> DataFrame:
-    """Pairs ``a`` < ``b`` of keys whose shingle sets have at least this Jaccard similarity.
+def _compare_sets(similarity: float):
+    """From clusters to ``key``, ``links`` and ``root``, the first key that it hangs on."""
 
-    ``sets`` has ``key`` and ``shingles`` as ``shingle_sets`` packs them. A key with several
-    sets is similar to whatever one of them is similar to.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_buckets(batches):
+            key, sizes = rows["key"], np.array([len(s) // 4 for s in rows["shingles"]])
+            owner = np.repeat(np.arange(len(key)), sizes)
+            _, member, held = np.unique(np.frombuffer(b"".join(rows["shingles"]), "<u4"),
+                                        return_inverse=True, return_counts=True)
+            common = held[member] > 1  # members of one set alone are in no intersection
+            owner, member = owner[common], (np.cumsum(held > 1) - 1)[member[common]]
+            order = np.argsort(member, kind="stable")
+            owner, member = owner[order], member[order]
+            shared = np.zeros((len(key), len(key)), np.float32)
+            width = max(1, 8_000_000 // len(key))  # bounds the memory of a step
+            for low in range(0, int(member[-1]) + 1 if len(member) else 0, width):
+                a, b = np.searchsorted(member, [low, low + width])
+                holds = np.zeros((len(key), min(width, int(member[-1]) + 1 - low)), np.float32)
+                holds[owner[a:b], member[a:b] - low] = 1
+                shared += holds @ holds.T
+            near = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-3
+            near &= _other_part(rows)
+            np.fill_diagonal(near, False)
+            roots = _roots(len(key), *np.nonzero(np.triu(near)))
+            yield pa.RecordBatch.from_pydict({"key": key, "links": near.sum(1), "root": key[roots]})
+
+    return compare
+
+
+def _in_parts(rows: DataFrame, group: str, counts: DataFrame) -> DataFrame:
+    """Rows sorted by ``bucket``, such that every two rows of a group share one bucket.
+
+    ``counts`` has the groups with more than ``PART_ROWS`` rows. These are dealt into parts
+    by the hash of the key, and each part meets every other part in a bucket of its own.
+    """
+    parts = F.ceil(F.coalesce("count", F.lit(1)) / PART_ROWS).cast("int")
+    dealt = (rows.join(small_side(counts), group, "left").withColumn("parts", parts)
+             .withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    bucket = F.when(F.col("parts") == 1, F.xxhash64(group)).otherwise(
+        F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other")))
+    return (dealt.withColumn("bucket", bucket).drop(group, "count", "parts", "other")
+            .repartition("bucket").sortWithinPartitions("bucket"))
+
+
+def similar_sets(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL
+                 ) -> DataFrame:
+    """``key``, ``links`` and ``group_id`` of the sets with at least this Jaccard similarity to
+    another one: how many others, and the smallest key that a chain of links leads to.
+
+    ``sets`` has ``key`` and ``shingles`` as ``shingle_sets`` packs them. Of several sets with
+    the same key one is compared.
     """
     # A pair keeps meeting with this probability, however often a bucket is split.
     meets = 1.0
@@ -177,46 +256,27 @@ def similar_pairs(sets: DataFrame, similarity: float = SIMILARITY, recall: float
     for depth in range(1, DEPTH + 1):
         rows = (going.select("key", "paths", "shingles").mapInArrow(_choose(similarity), _PATHS)
                 .checkpoint())
-        full = rows.groupBy("path").count().where(F.col("count") > FULL_BUCKET).checkpoint()
-        any_full = not full.isEmpty()
-        parts = F.lit(1)
-        if any_full:
-            rows = rows.join(small_side(full), "path", "left")
-            parts = F.ceil(F.coalesce("count", F.lit(1)) / FULL_BUCKET)
-        compared = rows if depth == DEPTH or not any_full else rows.where("count is null")
-        # A bucket beyond the size is compared part by part: each row meets every other part.
-        other = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
-        dealt = (compared.withColumn("parts", parts).withColumn(
-            "part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
-            .withColumn("other", other).withColumn("bucket", F.when(
-                F.col("parts") == 1, F.col("path")).otherwise(F.xxhash64(
-                    "path", F.least("part", "other"), F.greatest("part", "other")))))
-        pairs = (dealt.select("bucket", "key", "size", "part", "low", "high").repartition("bucket")
-                 .sortWithinPartitions("bucket").mapInArrow(_compare(similarity), "a long, b long"))
-        found = pairs if found is None else found.union(pairs)
-        if not any_full or depth == DEPTH:
+        counts = rows.groupBy("path").count().where(F.col("count") > PART_ROWS).checkpoint()
+        large = counts.where(F.col("count") > SPLIT_ROWS)
+        last = depth == DEPTH or large.isEmpty()
+        compared = rows if last else rows.join(small_side(large), "path", "left_anti")
+        near = _in_parts(compared, "path", counts).mapInArrow(
+            _compare_sketches(similarity), "a long, b long")
+        found = near if found is None else found.union(near)
+        if last:
             break
-        deeper = rows.where("count is not null").groupBy("key").agg(
+        deeper = rows.join(small_side(large), "path").groupBy("key").agg(
             F.collect_list("path").alias("paths")).checkpoint()
-        going = sets.select("key", "shingles").join(small_side(deeper), "key")
-    found = found.distinct().checkpoint()
-    ends = found.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
-    needed = sets.join(small_side(ends), "key", "left_semi")
-
-    @F.arrow_udf("boolean")
-    def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            result = []
-            for a, b in zip(left, right):
-                a, b = (np.frombuffer(x.as_py(), "<u4") for x in (a, b))
-                both = np.sort(np.concatenate([a, b]))
-                shared = int((both[1:] == both[:-1]).sum())
-                result.append(shared >= similarity * (len(both) - shared) - 1e-9)
-            yield pa.array(result)
-
-    return (found.join(needed.select(F.col("key").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(needed.select(F.col("key").alias("b"), F.col("shingles").alias("right")), "b")
-            .where(similar("left", "right")).select("a", "b").distinct())
+        going = sets.select("key", "shingles").join(small_side(deeper, F.size("paths")), "key")
+    clusters = connected_components(found).withColumnRenamed("node", "key").checkpoint()
+    sizes = clusters.groupBy("component").count().where(F.col("count") > PART_ROWS)
+    together = sets.select("key", "shingles").join(small_side(clusters), "key")
+    compared = _in_parts(together, "component", sizes).mapInArrow(
+        _compare_sets(similarity), "key long, links long, root long").checkpoint()
+    groups = connected_components(compared.select(F.col("root").alias("a"), F.col("key").alias("b")))
+    links = compared.groupBy("key").agg(F.sum("links").alias("links")).where("links > 0")
+    return links.join(groups.select(F.col("node").alias("key"), F.col("component").alias("group_id")),
+                      "key")
 
 
 def near_copies(texts: DataFrame, key: str = "doc_id", text: str = "text",
@@ -236,11 +296,7 @@ def near_copies(texts: DataFrame, key: str = "doc_id", text: str = "text",
         "key", F.coalesce("class_id", "key").alias("class_id")).checkpoint()
     speakers = members.where("key = class_id").select("key").distinct().checkpoint()
     chosen = sets.where("length(words) > 0").join(small_side(speakers), "key", "left_semi")
-    links = similar_pairs(chosen, similarity, recall).checkpoint()
-    degree = (links.select("a").union(links.select("b")).groupBy(F.col("a").alias("class_id"))
-              .agg(F.count("*").alias("links")))
-    groups = connected_components(links).select(F.col("node").alias("class_id"),
-                                                F.col("component").alias("group_id"))
-    return (members.join(degree, "class_id", "left").join(groups, "class_id", "left").select(
+    links = similar_sets(chosen, similarity, recall).withColumnRenamed("key", "class_id")
+    return members.join(links, "class_id", "left").select(
         F.col("key").alias(key), "class_id", F.coalesce("links", F.lit(0)).alias("links"),
-        F.coalesce("group_id", "class_id").alias("group_id")))
+        F.coalesce("group_id", "class_id").alias("group_id"))

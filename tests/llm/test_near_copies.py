@@ -61,8 +61,9 @@ def test_links_match_brute_force(spark):
     check(spark, made_up_texts(1, 150))
 
 
-def test_splitting_full_buckets_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(module, "FULL_BUCKET", 8)
+def test_splitting_large_buckets_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(module, "SPLIT_ROWS", 12)
+    monkeypatch.setattr(module, "PART_ROWS", 4)
     check(spark, made_up_texts(2, 60))
 
 
