@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm.byte_pairs import encode_and_decode
+from orderstar.llm.fingerprints import fingerprint, likeness, with_next_text
 from orderstar.llm.languages import identify_languages, learn_languages
 from orderstar.llm.near_copies import near_copies
 from orderstar.llm.packing import pack, token_count
 from orderstar.llm.passages import repeated_passages
 from orderstar.llm.quality import learn_quality, score_quality
 from orderstar.llm.texts import hash_remainder, read_table
+from orderstar.llm.top_scores import top_scores
 
 GOOD_QUALITY = 0.7  # lowest score of a document that is predicted good
 
@@ -63,3 +65,36 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of copies, number of links and group of near copies of every document."""
     return near_copies(read_table(spark, folder, "documents"))
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the last quarter replaced by the
+    start of the next document, and how alike these and the next document look."""
+    texts = with_next_text(read_table(spark, folder, "documents"), "doc_id", "text")
+    size = F.length("text")
+    cut = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - cut),
+                      F.substring("next_start", F.lit(1), cut))
+    marked = texts.select(
+        F.col("key").alias("doc_id"), "next_key", size.cast("long").alias("n_chars"), "text",
+        edited.alias("edited")).select(
+        "doc_id", "next_key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint")).checkpoint()
+    following = marked.select(F.col("doc_id").alias("next_key"),
+                              F.col("fingerprint").alias("next_fingerprint"))
+    return marked.join(following, "next_key").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("key"), F.when(
+            F.forall("embedding", lambda x: F.abs(x) < float("inf")),
+            F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")))
+        .alias("vector"))
+    found = top_scores(vectors, vectors.where("key % 50 = 0"), 5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
