@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.texts import text_blocks
+from orderstar.llm.words import KeyPositions
 
 ORDER = 3  # longest context, in bytes
 LEARNED_CHARACTERS = 12_000_000  # of training text, shared equally by the languages
@@ -37,44 +38,12 @@ def byte_strings(texts: list[bytes]) -> np.ndarray:
     return keys
 
 
-class ByteStrings:
-    """Positions of known byte strings, found by hashing with linear probing."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.append(keys, -1)
-        self.bits = max(4, int(np.ceil(np.log2(len(keys) + 1))) + 2)
-        self.slots = np.full(1 << self.bits, len(keys), np.int32)  # free slots point at -1
-        waiting, slot = np.arange(len(keys), dtype=np.int32), self._first_slot(keys)
-        while len(waiting):
-            free = self.slots[slot] == len(keys)
-            self.slots[slot[free]] = waiting[free]
-            lost = self.slots[slot] != waiting
-            waiting, slot = waiting[lost], (slot[lost] + 1) & (len(self.slots) - 1)
-
-    def _first_slot(self, keys: np.ndarray) -> np.ndarray:
-        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # golden ratio
-        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The position of each key, or the number of known keys where it is unknown."""
-        slot = self._first_slot(keys)
-        at = self.slots[slot]
-        known = self.keys[at]
-        other = np.flatnonzero((known != keys) & (known >= 0))
-        while len(other):
-            slot[other] = (slot[other] + 1) & (len(self.slots) - 1)
-            at[other] = self.slots[slot[other]]
-            known = self.keys[at[other]]
-            other = other[(known != keys[other]) & (known >= 0)]
-        return at
-
-
 @dataclass
 class LanguageModels:
     """Code lengths in bits, by context length: one row per byte string, one column per language."""
 
     languages: list[str]
-    strings: list[ByteStrings]  # context and next byte
+    strings: list[KeyPositions]  # context and next byte
     costs: list[np.ndarray]
     escapes: list[np.ndarray]  # by context length - 1: leaving the string when it is a context
 
@@ -105,7 +74,7 @@ class LanguageModels:
             known = -np.log2(np.maximum(counts, 1) / np.maximum(total + distinct, 1)[context])
             cost = np.where(counts > 0, known, leave[context] + shorter)
             last = escapes_0 if not order else np.zeros((1, len(languages)))
-            strings.append(ByteStrings(keys))
+            strings.append(KeyPositions(keys))
             costs.append(np.vstack([cost, last]).astype(np.float32))
         return cls(languages, strings, costs, escapes)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderstar.llm.byte_pairs import encode_and_decode
 from orderstar.llm.fingerprints import fingerprint, likeness, with_next_text
 from orderstar.llm.languages import identify_languages, learn_languages
+from orderstar.llm.language_model import learn_language_model, score_texts
 from orderstar.llm.near_copies import near_copies
 from orderstar.llm.packing import pack, token_count
 from orderstar.llm.passages import repeated_passages
@@ -98,3 +99,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         .alias("vector"))
     found = top_scores(vectors, vectors.where("key % 50 = 0"), 5)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a language model of six sevenths of
+    them, and under the model's single words alone."""
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", "text", (hash_remainder("doc_id", 7) == 2).alias("held_out"))
+    model = learn_language_model(documents.where(~F.col("held_out")))
+    return score_texts(documents, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -61,3 +61,35 @@ def hashed_words(texts: list[str]) -> Words:
     text = np.searchsorted(text_starts, start, "right") - 1
     line = np.searchsorted(np.flatnonzero(points == 10), start)
     return Words(hashes, text, line, start - text_starts[text], end - text_starts[text])
+
+
+class KeyPositions:
+    """Positions of known keys, distinct and not negative, by hashing with linear probing."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, -1)
+        self.bits = max(4, int(np.ceil(np.log2(len(keys) + 1))) + 2)
+        self.slots = np.full(1 << self.bits, len(keys), np.int32)  # free slots point at -1
+        waiting, slot = np.arange(len(keys), dtype=np.int32), self._first_slot(keys)
+        while len(waiting):
+            free = self.slots[slot] == len(keys)
+            self.slots[slot[free]] = waiting[free]
+            lost = self.slots[slot] != waiting
+            waiting, slot = waiting[lost], (slot[lost] + 1) & (len(self.slots) - 1)
+
+    def _first_slot(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # golden ratio
+        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or the number of known keys where it is unknown."""
+        slot = self._first_slot(keys)
+        at = self.slots[slot]
+        known = self.keys[at]
+        other = np.flatnonzero((known != keys) & (known >= 0))
+        while len(other):
+            slot[other] = (slot[other] + 1) & (len(self.slots) - 1)
+            at[other] = self.slots[slot[other]]
+            known = self.keys[at[other]]
+            other = other[(known != keys[other]) & (known >= 0)]
+        return at
