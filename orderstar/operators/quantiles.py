@@ -22,33 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Most distinct values one task may hold when a group's quantiles are taken in one aggregate.
-IN_TASK_DISTINCT_LIMIT = 1_000_000
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], group: str | None = None,
-                    buckets: int | None = None,
-                    in_task_limit: int = IN_TASK_DISTINCT_LIMIT) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """One row per group: ``group`` (if given), ``n`` and ``q0``, ``q1``, ... for ``probs``.
 
-    Null values are ignored; groups without values are absent. The distinct
-    values per group are counted first: while every group has at most
-    ``in_task_limit`` of them, one weighted ``percentile`` aggregate over the
-    value counts answers directly (its memory is bounded by that check);
-    beyond it the ranks are found by the distributed steps above.
+    Null values are ignored; groups without values are absent.
     """
     g = F.col(group) if group else F.lit(0)
     data = df.select(g.alias("_g"), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull())
-    # checkpointed: the size check and the quantile steps read the same counts
-    counts = data.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
-    widest = counts.groupBy("_g").count().agg(F.max("count")).first()[0] or 0
-    if widest <= in_task_limit:
-        agg = counts.groupBy("_g").agg(
-            F.sum("_c").alias("n"),
-            F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q"))
-        return agg.select(*([F.col("_g").alias(group)] if group else []), "n",
-                          *[F.col("_q")[j].alias(f"q{j}") for j in range(len(probs))])
+    counts = data.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
     n_buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # checkpointed: the bucket of each value must stay fixed for all later steps
     tagged = (counts.repartitionByRange(n_buckets, "_g", "_v")

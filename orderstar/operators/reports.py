@@ -40,7 +40,7 @@ def top_subcategories_by_orders(star: DataFrame, k: int = 3) -> DataFrame:
             .limit(k))
 
 
-def above_average_sales(star: DataFrame, min_quantity: int = 10) -> DataFrame:
+def large_lines(star: DataFrame, min_quantity: int = 10) -> DataFrame:
     """Lines of more than ``min_quantity`` units with sales above the mean of all lines.
 
     The mean is a one-row aggregate joined to every line (a broadcast of one row).
@@ -50,8 +50,11 @@ def above_average_sales(star: DataFrame, min_quantity: int = 10) -> DataFrame:
                       F.count("sales").alias("_n"))
     above = F.col("sales").cast("decimal(20,2)") * F.col("_n").cast("decimal(20,0)") > F.col("_total")
     return (star.where(F.col("quantity") > min_quantity)
-            .join(F.broadcast(totals), above, "left_semi")
-            .select("row_id", "quantity", "sales"))
+            .join(F.broadcast(totals), above, "left_semi"))
+
+
+def above_average_sales(star: DataFrame, min_quantity: int = 10) -> DataFrame:
+    return large_lines(star, min_quantity).select("row_id", "quantity", "sales")
 
 
 def monthly_large_line_averages(lines: DataFrame) -> DataFrame:

@@ -208,7 +208,7 @@ def describe_by_group(star: DataFrame, group: str = "region", value: str = "sale
     med = med.select(group, F.round(F.col("q0").cast("decimal(30,1)") / 100, 2)
                      .cast("decimal(16,2)").alias("median_sales"))
     agg = (star.groupBy(group)
-           .agg(F.count(value).alias("lines"),
+           .agg(F.count(F.lit(1)).alias("lines"),
                 exact_mean_half_up(value).alias("mean_sales"),
                 F.round(F.stddev_samp(F.col(value).cast("double")), 2).alias("std_sales")))
     # both sides hold one row per group

@@ -47,14 +47,13 @@ def pivot_zero_filled(series: DataFrame, index: str, category: str, value: str,
     non-null categories are read first, in ascending order.
     """
     if categories is None:
+        series = series.checkpoint()  # small sums, read for the columns and again for the cells
         categories = [r[0] for r in series.select(category).where(F.col(category).isNotNull())
                       .distinct().orderBy(category).collect()]
     labels = labels or {c: c for c in categories}
     dtype = series.schema[value].dataType.simpleString()
-    wide = (series.where(F.col(category).isin(categories)).groupBy(index)
-            .pivot(category, categories).agg(F.sum(value)))
     # an index value whose every category is unlisted still gets its row of zeros
-    wide = series.select(index).distinct().join(wide, index, "left")
+    wide = series.groupBy(index).pivot(category, categories).agg(F.sum(value))
     return wide.select(index, *[F.coalesce(F.col(f"`{c}`"), F.lit(0).cast(dtype))
                                 .cast(dtype).alias(labels[c]) for c in categories])
 
@@ -75,6 +74,7 @@ def unpivot(wide: DataFrame, index: str, columns: list[str], names: dict, key: s
 def cumulative_grid(series: DataFrame, period: str, category: str, value: str,
                     out_value: str) -> DataFrame:
     """Running total per category on every period, categories idle in a period carrying forward."""
+    series = series.checkpoint()  # small sums, read for the categories and again for the grid
     cats = [r[0] for r in series.select(category).where(F.col(category).isNotNull())
             .distinct().orderBy(category).collect()]
     slots = {c: f"c{i}" for i, c in enumerate(cats)}

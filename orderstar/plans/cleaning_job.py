@@ -34,19 +34,24 @@ class CleanResult:
         return [(c, n) for c, n in self.fill.profile if n > 0 and c != "file_name"]
 
 
+def rows_before_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned regional lines in the staging layout, with their gaps."""
+    lines = C.rename_regional(tables.union_regions(spark, source_dir))
+    returns = tables.read_returns(spark, source_dir)
+    cleaned = C.clean_lines(lines, returns, order=("file_rank", "line_number"))
+    return C.to_staging_layout(cleaned.withColumn("file_name", region_file_name()),
+                               extra=["file_name"])
+
+
 def clean_regional(spark: SparkSession, source_dir: str, exact_median: bool = True,
                    work: Warehouse | None = None) -> CleanResult:
     """Clean the regional tables; with ``work`` the rows before filling are written
     there as Parquet, otherwise they are checkpointed."""
-    lines = C.rename_regional(tables.union_regions(spark, source_dir))
-    returns = tables.read_returns(spark, source_dir)
-    cleaned = C.clean_lines(lines, returns, order=("file_rank", "line_number"))
-    cleaned = cleaned.withColumn("file_name", region_file_name())
-    before = C.to_staging_layout(cleaned, extra=["file_name"])
+    before = rows_before_fill(spark, source_dir)
     before = (work.materialize("clean_before_fill", before) if work is not None
               else before.checkpoint(eager=True))
     fill = C.plan_median_fill(before.drop("file_name"), exact=exact_median)
     staged = C.fill_medians(before, fill)
-    read = lines.count()
+    read = tables.union_regions(spark, source_dir).count()
     kept = before.count()
     return CleanResult(staged, before, fill, read, read - kept)

@@ -109,7 +109,8 @@ def stage_file(wh: Warehouse, file_name: str, lines: DataFrame, returns: DataFra
         return stored(), True
     staged = (clean_files(lines, returns, work=wh) if cleaned is None
               else cleaned.where(F.col("file_name") == file_name))
-    wh.append("staging", decide_outcomes(wh, staged, managers))
+    # Staging holds one file; an unfinished write of it doesn't count as a table.
+    wh.replace("staging", decide_outcomes(wh, staged, managers))
     return stored(), False
 
 

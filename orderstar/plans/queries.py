@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from orderstar.operators import stats as S
 from orderstar.operators import timeseries as TS
 from orderstar.operators.star import STAR_COLUMNS
 from orderstar.plans import incremental as INC
-from orderstar.plans.cleaning_job import clean_regional
+from orderstar.plans.cleaning_job import clean_regional, rows_before_fill
 from orderstar.plans.initial_load import DONE_MARKER, run_initial_load
 from orderstar.session import work_folder
 from orderstar.sources import tables
@@ -97,8 +97,10 @@ def round_measures(spark, source_dir):
 
 def dedup_keep_first(spark, source_dir):
     lines = tables.union_regions(spark, source_dir)
-    kept = C.dedup_keep_first(lines).select("row_id", "file_rank", "line_number")
-    log.info("dedup_keep_first removed %d repeated lines", lines.count() - kept.count())
+    seen = Observation()
+    kept = C.dedup_keep_first(lines.observe(seen, F.count(F.lit(1)).alias("lines"))).select(
+        "row_id", "file_rank", "line_number").checkpoint()
+    log.info("dedup_keep_first removed %d repeated lines", seen.get["lines"] - kept.count())
     return kept
 
 
@@ -120,8 +122,7 @@ def flag_returned(spark, source_dir):
 
 
 def null_profile(spark, source_dir):
-    rows = clean_regional(spark, source_dir).null_profile_rows()
-    return spark.createDataFrame(rows, "column_name string, null_count long")
+    return C.null_profile(rows_before_fill(spark, source_dir).drop("file_name"))
 
 
 def _fill_report(spark, source_dir, exact: bool):
@@ -252,10 +253,9 @@ def above_average_sales(spark, source_dir):
 
 
 def monthly_large_line_averages(spark, source_dir):
-    rows = star(spark, source_dir, ["row_id", "quantity", "sales", "profit", "product_base_margin",
+    rows = star(spark, source_dir, ["quantity", "sales", "profit", "product_base_margin",
                                     "month_number", "month_name"])
-    large = R.above_average_sales(rows).select("row_id")
-    return R.monthly_large_line_averages(rows.join(large, "row_id", "left_semi"))
+    return R.monthly_large_line_averages(R.large_lines(rows))
 
 
 def most_returned_subcategory(spark, source_dir):

@@ -19,11 +19,20 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str, schema=None,
+               required=None) -> DataFrame:
+    """The table with the declared ``schema``.
+
+    A column that is ``required`` (by default, every declared one) but not in the stored table
+    stops the job with its name; read with a schema alone, it would be null throughout.
+    """
+    stored = spark.read.parquet(table_path(source_dir, name))
+    if schema is None:
+        return stored
+    missing = [c for c in required or schema.fieldNames() if c not in stored.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks required column(s): {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
 def read_regional(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -39,7 +48,8 @@ def read_managers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_increments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "order_batches", schemas.INCREMENT)
+    return read_table(spark, source_dir, "order_batches", schemas.INCREMENT,
+                      schemas.INCREMENT_REQUIRED)
 
 
 def union_regions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ so they can be queried with SQL.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,8 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        """Whether a write of the table was ever completed; a failed first write doesn't count."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def schema_of(self, name: str):
         known = {**schemas.WAREHOUSE, "staging": schemas.STAGED_BATCH,
@@ -102,11 +105,11 @@ class Warehouse:
                     f"USING parquet LOCATION '{self.path(name)}'")
 
     # -- writes -----------------------------------------------------------------------
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, mode: str = "append") -> None:
         schema = self.schema_of(name)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = df.write.mode("append")
+        writer = df.write.mode(mode)
         if name in PARTITIONS:
             writer = writer.partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
@@ -126,7 +129,7 @@ class Warehouse:
                          count: bool = True, check: bool = True) -> int | None:
         """Append rows whose key is not stored yet; returns the number appended.
 
-        ``rows`` must already be unique on ``keys`` (keys are never null). The
+        ``rows`` must already be unique on ``keys``; null is a key like any other. The
         stored keys that the rows hit are found with a semi join in which the
         stored table is the streamed side, so a small batch is broadcast against a
         large table instead of shuffling it; the remaining rows are then appended.
@@ -137,9 +140,10 @@ class Warehouse:
         """
         before = self.count(name) if count else 0
         if check and self.exists(name):
-            stored = self.read(name).select(*keys)
-            hits = stored.join(rows.select(*keys), keys, "left_semi")
-            rows = rows.join(hits, keys, "left_anti")
+            stored = self.read(name).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+            same = reduce(and_, [F.col(f"_stored_{k}").eqNullSafe(F.col(k)) for k in keys])
+            hits = stored.join(rows.select(*keys), same, "left_semi")
+            rows = rows.join(hits, same, "left_anti")
         self.append(name, rows)
         return self.count(name) - before if count else None
 
@@ -149,7 +153,7 @@ class Warehouse:
         names = [n for n in (tables or (schemas.WAREHOUSE_TABLES + ["load_rejects", "star_wide"]))
                  if self.exists(n) and not other.exists(n)]
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            list(pool.map(lambda n: other.append(n, self.read(n)), names))
+            list(pool.map(lambda n: other.append(n, self.read(n), mode="overwrite"), names))
         return other
 
     def materialize(self, name: str, df: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from orderstar.operators import cleaning as C
 from orderstar.operators import reports as R
 from orderstar.plans import queries as Q
+from orderstar.sources import tables
 
 
 def physical_plan(df) -> str:
@@ -56,7 +58,9 @@ def limited_before_shuffle(plan: str, limit: int) -> bool:
 
 def test_dedup_cuts_repeats_before_the_shuffle(spark, small_dir):
     # a row id repeated across many lines collapses to one line per task before it moves
-    assert limited_before_shuffle(physical_plan(Q.dedup_keep_first(spark, small_dir)), 1)
+    # (the query itself returns stored rows, so the plan is that of the step it runs)
+    lines = tables.union_regions(spark, small_dir)
+    assert limited_before_shuffle(physical_plan(C.dedup_keep_first(lines)), 1)
 
 
 def test_region_sample_keeps_at_most_n_per_task_before_the_shuffle(spark, small_dir):

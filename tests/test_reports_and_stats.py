@@ -98,8 +98,7 @@ def test_global_positions_are_dense_and_ordered(spark):
     assert all(r.p == r.k + 1 for r in rows)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_exact_quantiles_match_percentile_on_both_paths(spark, limit):
+def test_exact_quantiles_match_percentile(spark):
     from orderstar.operators.quantiles import exact_quantiles
     rows = [(g, float((i * 37) % 301)) for i, g in enumerate("abc" * 3000)]
     rows += [("single", 5.0), ("pair", 1.0), ("pair", 2.0), ("a", None)]
@@ -108,5 +107,25 @@ def test_exact_quantiles_match_percentile_on_both_paths(spark, limit):
     want = {r.g: (r.n, list(r.q)) for r in df.groupBy("g").agg(
         F.count("v").alias("n"), F.percentile("v", probs).alias("q")).collect()}
     got = {r.g: (r.n, [r[f"q{j}"] for j in range(len(probs))])
-           for r in exact_quantiles(df, "v", probs, "g", buckets=5, in_task_limit=limit).collect()}
+           for r in exact_quantiles(df, "v", probs, "g", buckets=5).collect()}
     assert got == want
+
+
+def test_labels_are_coded_in_value_order(spark):
+    from orderstar.operators.ml import CODED_FEATURES, label_codes
+    rows = [("b", "x", "q", "m", "z"), ("a", None, "q", "k", "z"), ("c", "w", "q", "m", "z")]
+    coded = label_codes(spark.createDataFrame(rows, CODED_FEATURES)).collect()
+    got = {c: [r.value for r in sorted(coded, key=lambda r: r.code) if r.column_name == c]
+           for c in CODED_FEATURES}
+    assert list(got.values()) == [["a", "b", "c"], ["w", "x"], ["q"], ["k", "m"], ["z"]]
+
+
+def test_monthly_averages_take_large_lines_above_the_mean(spark):
+    from orderstar.operators.reports import large_lines, monthly_large_line_averages
+    rows = [(11, 100.0, 10.0, 0.5, 1, "January"), (12, 80.0, 20.0, 0.7, 1, "January"),
+            (10, 90.0, 99.0, 0.9, 1, "January"), (20, 5.0, 99.0, 0.9, 2, "February")]
+    frame = spark.createDataFrame(rows, "quantity int, sales double, profit double, "
+                                  "product_base_margin double, month_number int, month_name string")
+    got = monthly_large_line_averages(large_lines(frame)).collect()
+    assert [(r.month_number, round(r.avg_product_base_margin, 6), r.avg_profit, r.avg_sales)
+            for r in got] == [(1, 0.6, 15.0, 90.0)]
