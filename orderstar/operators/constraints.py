@@ -18,6 +18,9 @@ from orderstar import schemas
 UNKNOWN_CHECKS = [("segment_name", "dim_segment"), ("order_priority", "dim_orderpriority"),
                   ("ship_mode", "dim_shipmode")]
 
+# The one rule that well-formed lines may break: their region has a manager.
+MANAGER_RULE = "manager:region"
+
 
 def shape_rules() -> list[tuple[str, Column]]:
     """(rule name, broken?) for every not-null and length rule, in check order."""
@@ -50,7 +53,7 @@ def with_violations(lines: DataFrame, managers: DataFrame, extra_rules=()) -> Da
     """
     flagged = with_manager_flag(lines, managers)
     shape = shape_rules()
-    mgr = ("manager:region", F.col("region").isNotNull() & ~F.col("_has_manager"))
+    mgr = (MANAGER_RULE, F.col("region").isNotNull() & ~F.col("_has_manager"))
     rules = shape + [mgr] + list(extra_rules)
     return (flagged.withColumn("violations", broken_list(rules))
             .withColumn("well_formed", F.size(broken_list(shape)) == 0)

@@ -111,15 +111,19 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     wh.create()
     result = LoadResult(wh)
 
+    managers = tables.read_managers(spark, source_dir)
     clean = clean_regional(spark, source_dir, work=wh)
     result.clean = clean
-    wh.replace("staging", clean.staged.withColumns({"outcome": F.lit(None).cast("string"),
-                                                    "reason": F.lit(None).cast("string")}))
-    staged = wh.read("staging").drop("file_name", "outcome", "reason")
-    managers = tables.read_managers(spark, source_dir)
+    # every rule is checked once, here; later steps filter on the stored outcome and reason
+    checked = K.with_violations(clean.staged, managers)
+    wh.replace("staging", checked.withColumns({
+        "reason": K.first_reason(),
+        "outcome": F.when(F.size("violations") == 0, "insert").otherwise("reject")}))
+    staged = wh.read("staging")
 
     def export():
-        csv_files.write_csv(staged, f"{export_dir}/orders_clean")
+        csv_files.write_csv(staged.drop("file_name", "outcome", "reason"),
+                            f"{export_dir}/orders_clean")
         csv_files.write_csv(tables.read_returns(spark, source_dir), f"{export_dir}/returns")
         csv_files.write_csv(managers, f"{export_dir}/managers")
 
@@ -127,19 +131,15 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     exporter = ThreadPoolExecutor(max_workers=1)
     exported = exporter.submit(export) if export_dir else None
 
-    # not cached: staging is stored columnar and the rule check is a projection plus a join
-    # with the short manager list, so each reader below rescans only the columns it needs
-    checked = K.with_violations(staged, managers)
-    well_formed = checked.where("well_formed")
+    well_formed = staged.where(F.col("reason").isNull() | (F.col("reason") == K.MANAGER_RULE))
     result.inserted.update(insert_dimensions(wh, dimension_rows(well_formed, managers)))
 
     dims = read_dimensions(wh)
-    good = checked.where(F.size("violations") == 0)
+    good = staged.where("outcome = 'insert'")
     result.inserted["fact_orders"] = wh.insert_if_absent(
         "fact_orders", resolve_fact(good, dims, managers), ["row_id"])
     append_star_wide(wh, wh.read("fact_orders"), dims)
-    rejects = checked.where(F.size("violations") > 0).select(
-        "row_id", K.first_reason().alias("reason"))
+    rejects = staged.where("outcome = 'reject'").select("row_id", "reason")
     result.inserted["load_rejects"] = wh.insert_if_absent("load_rejects", rejects, ["row_id"])
     if exported is not None:
         exported.result()

@@ -23,12 +23,15 @@ from orderstar.operators import ml as M
 from orderstar.operators import reports as R
 from orderstar.operators import stats as S
 from orderstar.operators import timeseries as TS
+from orderstar.operators.corrections import ignored_corrections as differing_lines
+from orderstar.operators.key_audit import PRIMARY_KEYS, audit_keys
 from orderstar.operators.star import STAR_COLUMNS
 from orderstar.plans import incremental as INC
+from orderstar.plans import report_tables
 from orderstar.plans.cleaning_job import clean_regional, rows_before_fill
 from orderstar.plans.initial_load import DONE_MARKER, run_initial_load
 from orderstar.session import work_folder
-from orderstar.sources import tables
+from orderstar.sources import buckets, tables
 from orderstar.sources.warehouse import Warehouse
 
 log = logging.getLogger("orderstar")
@@ -156,6 +159,13 @@ def initial_load(spark, source_dir):
     return initial_warehouse(spark, source_dir).read("fact_orders")
 
 
+def bucketed_fact(spark, source_dir, n_buckets: int = 64):
+    """The fact stored in buckets by row id, so a check of row ids opens only their buckets."""
+    path = work_folder(spark, source_dir, f"fact_in_{n_buckets}_buckets")
+    table = f"fact_by_row_id_{path.split('/')[-2]}_{n_buckets}"
+    return buckets.store_in_buckets(initial_load(spark, source_dir), table, path, "row_id", n_buckets)
+
+
 def load_rejects(spark, source_dir):
     return initial_warehouse(spark, source_dir).read("load_rejects")
 
@@ -222,6 +232,12 @@ def star_wide(spark, source_dir):
     return star(spark, source_dir)
 
 
+def star_wide_by_year(spark, source_dir, years: list[int] | None = None):
+    """The stored wide table, which is partitioned by order year; ``years`` opens only theirs."""
+    rows = star(spark, source_dir)
+    return rows if years is None else rows.where(F.col("year").isin(years))
+
+
 def star_preview(spark, source_dir):
     return R.star_preview(star(spark, source_dir, [
         "row_id", "customer_name", "product_name", "product_category", "city",
@@ -511,6 +527,37 @@ def load_audit(spark, source_dir):
     return _caught_up(spark, source_dir).read_or_empty("load_audit")
 
 
+def audit_warehouse(spark, source_dir):
+    """How many stored rows break each declared key after the catch-up."""
+    wh = _caught_up(spark, source_dir)
+    return audit_keys({table: wh.read(table) for table in PRIMARY_KEYS})
+
+
+def ignored_corrections(spark, source_dir):
+    """Regional and incremental lines with other amounts than the version that the fact kept."""
+    regions = F.array(*[F.lit(t.removesuffix("_orders").title()) for t in tables.REGIONAL_TABLES])
+    columns = ["source", "line_number", "row_id", "sales", "profit"]
+    regional = tables.union_regions(spark, source_dir).withColumn(
+        "source", F.element_at(regions, F.col("file_rank")))
+    increments = tables.read_increments(spark, source_dir).withColumnRenamed("file_name", "source")
+    return differing_lines(regional.select(*columns).unionByName(increments.select(*columns)),
+                           incremental_catchup(spark, source_dir))
+
+
+def refresh_reports(spark, source_dir):
+    """The standing sales reports, stored anew over all lines that the catch-up has loaded."""
+    return report_tables.refresh_reports(_caught_up(spark, source_dir))
+
+
+def score_new_orders(spark, source_dir):
+    """Profit that the saved forest predicts for the lines that the catch-up appended."""
+    indexers, model, models = _fitted(spark, source_dir)
+    known = initial_load(spark, source_dir).select("row_id")
+    new = _caught_up(spark, source_dir).read("star_wide").join(known, "row_id", "left_anti")
+    models.replace("new_predictions", M.predict_lines(M.profit_features(new), indexers, model))
+    return models.read("new_predictions")
+
+
 # -- reports job and derived batches --------------------------------------------------------
 def eda_report(spark, source_dir, output_dir: str | None = None):
     from orderstar.plans.eda import run_eda_report

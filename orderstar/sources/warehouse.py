@@ -139,7 +139,7 @@ class Warehouse:
         lookup when the caller already knows none of the keys is stored.
         """
         before = self.count(name) if count else 0
-        if check and self.exists(name):
+        if check and self.exists(name) and not self.read(name).isEmpty():
             stored = self.read(name).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
             same = reduce(and_, [F.col(f"_stored_{k}").eqNullSafe(F.col(k)) for k in keys])
             hits = stored.join(rows.select(*keys), same, "left_semi")
