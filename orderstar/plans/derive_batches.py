@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import derive as G
 from orderstar.operators.reports import high_water_marks
-from orderstar.sources.csv_files import write_csv
+from orderstar.sources.csv_files import write_one_file
 from orderstar.sources.warehouse import Warehouse
 
 
 def run_derive_batches(spark: SparkSession, wh: Warehouse, managers: DataFrame, output_dir: str,
                        periods=G.DEFAULT_PERIODS, lines_per_period: int = 300,
                        seed: int = 42) -> DataFrame:
+    """Derive the lines and write each period's as ``<output_dir>/increment_<period>.csv``.
+
+    The files must not exist yet; the incremental stream can load them as they are.
+    """
     marks = high_water_marks(wh.read("fact_orders")).first()
     regions = managers.select(F.col("region").alias("_r")).distinct()
     places = wh.read("dim_geography")
@@ -30,6 +34,5 @@ def run_derive_batches(spark: SparkSession, wh: Warehouse, managers: DataFrame,
     for i, (start, end) in enumerate(periods, start=1):
         name = f"increment_{start:%Y_%m}_{end:%m}"
         batch = derived.where(F.col("period") == i).orderBy("row_id")
-        write_csv(G.with_header_names(batch), f"{output_dir.rstrip('/')}/{name}", sep="|",
-                  single_file=True)
+        write_one_file(G.with_header_names(batch), f"{output_dir.rstrip('/')}/{name}.csv")
     return derived

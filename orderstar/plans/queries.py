@@ -11,6 +11,7 @@ on their own copy of it, so every query sees the state it is defined on.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -568,7 +569,7 @@ def eda_report(spark, source_dir, output_dir: str | None = None):
 def derive_order_batches(spark, source_dir, output_dir: str | None = None):
     from orderstar.plans.derive_batches import run_derive_batches
     wh = initial_warehouse(spark, source_dir)
-    out = output_dir or work_folder(spark, source_dir, "derived_batches")
+    out = output_dir or work_folder(spark, source_dir, f"derived_batches_{uuid.uuid4().hex}")
     return run_derive_batches(spark, wh, tables.read_managers(spark, source_dir), out)
 
 

@@ -3,11 +3,16 @@
 Order files are UTF-8 with a header. Columns bind by header name: every field is
 read as text and cast to its declared type by name, because a schema given to
 the CSV reader would bind by position and the two order-file layouts differ in
-column order. Doubled quotes inside quoted fields are unescaped.
+column order. Text survives exactly: quotes inside a field are doubled, line
+breaks and outer white space are kept, and empty text is quoted while null is not.
+A file is read by one task, because a quoted field may hold a line break; large
+tables are therefore written, and best delivered, as folders of part files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,28 +29,36 @@ HEADER_NAMES = {
     "Ship Date": "ship_date", "Profit": "profit",
     "Quantity ordered new": "quantity_ordered_new", "Sales": "sales", "Order ID": "order_id",
     "Segment": "segment", "Quantity": "quantity", "is_returned": "is_returned",
-    "Status": "status", "Manager": "manager",
+    "Status": "status", "Manager": "manager", "Line Number": "line_number",
 }
 
+# How a quoted empty field reaches the reader below, which turns it into empty text.
+# Control characters keep it apart from any text of an order file.
+EMPTY_TEXT = "\u0001empty\u0001"
+
 
-def read_delimited(spark: SparkSession, path: str, schema, sep: str = "|") -> DataFrame:
+def read_delimited(spark: SparkSession, path: str | list[str], schema, sep: str = "|",
+                   required: list[str] | None = None) -> DataFrame:
     """Read header-bound delimited text and cast each declared column by name.
 
-    Only empty fields are null. Declared columns absent from the file are null;
-    extra file columns are dropped.
+    Unquoted empty fields are null, quoted ones are empty text. A ``required`` column that the
+    header lacks stops the job with its name; other absent columns are null,
+    and extra file columns are dropped.
     """
     raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
            .option("quote", '"').option("multiLine", True).option("nullValue", "")
-           .option("enforceSchema", False).csv(path))
-    renamed = raw.select(*[F.col(f"`{c}`").alias(HEADER_NAMES.get(c.strip(), c.strip()))
-                           for c in raw.columns])
-    cols = []
-    for f in schema.fields:
-        if f.name in renamed.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return renamed.select(*cols)
+           .option("emptyValue", EMPTY_TEXT).option("enforceSchema", False).csv(path))
+    held = {HEADER_NAMES.get(c.strip(), c.strip()): c for c in raw.columns}
+    missing = [c for c in required or [] if c not in held]
+    if missing:
+        raise ValueError(f"{path} lacks required column(s): {', '.join(missing)}")
+
+    def column(field):
+        if field.name not in held:
+            return F.lit(None)
+        text = F.col(f"`{held[field.name]}`")
+        return F.when(text == EMPTY_TEXT, "").otherwise(text)
+    return raw.select(*[column(f).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
@@ -55,7 +68,26 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fals
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("sep", sep)
-     .option("escape", '"').option("quoteAll", False).option("encoding", "UTF-8").csv(path))
+     .option("escape", '"').option("quoteAll", False).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def write_one_file(df: DataFrame, path: str, sep: str = "|") -> None:
+    """Write rows of bounded size as the single new file ``path``; an existing one is an error.
+
+    Spark writes a folder, so its one part file is moved out of it.
+    """
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target, folder = hadoop.Path(path), hadoop.Path(f"{path}.parts-{uuid.uuid4().hex}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        raise FileExistsError(path)
+    write_csv(df, folder.toString(), sep, single_file=True)
+    part = fs.globStatus(hadoop.Path(folder, "part-*"))[0].getPath()
+    if not fs.rename(part, target):
+        raise OSError(f"could not move {part.toString()} to {path}")
+    fs.delete(folder, True)
 
 
 def write_many(tables: dict[str, DataFrame], folder: str, sep: str = ",") -> list[str]:
