@@ -31,6 +31,7 @@ from orderstar.plans import incremental as INC
 from orderstar.plans import report_tables
 from orderstar.plans.cleaning_job import clean_regional, rows_before_fill
 from orderstar.plans.initial_load import DONE_MARKER, run_initial_load
+from orderstar.plans.spelling import load_keyed_file
 from orderstar.session import work_folder
 from orderstar.sources import buckets, tables
 from orderstar.sources.warehouse import Warehouse
@@ -528,6 +529,17 @@ def load_audit(spark, source_dir):
     return _caught_up(spark, source_dir).read_or_empty("load_audit")
 
 
+def load_counter_orders(spark, source_dir):
+    """Star rows of the hand-keyed counter orders, matched without regard to case and accents."""
+    lines = tables.read_table(spark, source_dir, "counter_orders").withColumn(
+        "file_name", F.lit("counter_orders"))
+    returns, managers = _inputs(spark, source_dir)[1:]
+    wh = scenario_warehouse(spark, source_dir, "counter_orders", lambda wh: load_keyed_file(
+        spark, wh, "counter_orders", lines, returns, managers))
+    known = initial_load(spark, source_dir).select("row_id")
+    return wh.read("star_wide").select(*STAR_COLUMNS).join(known, "row_id", "left_anti")
+
+
 def audit_warehouse(spark, source_dir):
     """How many stored rows break each declared key after the catch-up."""
     wh = _caught_up(spark, source_dir)
