@@ -46,7 +46,7 @@ def test_keys_unique_and_star_keeps_every_line(loaded):
 def test_second_run_changes_nothing(spark, loaded, small_dir):
     wh = loaded.warehouse
     before = {t: wh.read(t).orderBy(*wh.read(t).columns).collect()
-              for t in schemas.DIMENSION_TABLES + ["fact_orders"]}
+              for t in schemas.DIMENSION_TABLES + ["fact_orders", "load_rejects", "star_wide"]}
     run_initial_load(spark, small_dir, wh.root)
     after = {t: wh.read(t).orderBy(*wh.read(t).columns).collect() for t in before}
     assert before == after
@@ -120,7 +120,7 @@ def test_derived_batches_round_trip_and_load_without_rejects(spark, loaded, smal
     assert ids == list(range(marks[0] + 1, marks[0] + 121))
 
     # the pipe-delimited files read back to exactly the derived rows
-    back = read_delimited(spark, f"{out}/*", schemas.INCREMENT).drop("file_name", "line_number")
+    back = read_delimited(spark, f"{out}/*.csv", schemas.INCREMENT).drop("file_name", "line_number")
     types = dict((f.name, f.dataType) for f in schemas.INCREMENT.fields)
     cols = [c for c, _ in INCREMENT_HEADER]
     want = derived.select(*[F.col(c).cast(types[c]) for c in cols])
