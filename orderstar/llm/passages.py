@@ -1,7 +1,9 @@
 """Removal of passages that repeat across texts, by hashing their lines.
 
-Long lines are cut into short ones after certain words, chosen by their hash. So a passage
-has the same short lines wherever it stands. Their digests, which ignore case and marks, are
+Long lines are cut into short ones: of every ``LINE_WORDS`` words in a row, a line ends at the
+one with the smallest hash. So a passage has the same short lines wherever it stands, but for
+fewer than ``LINE_WORDS`` words at either end, and no passage of ``PASSAGE_WORDS`` plus twice
+``LINE_WORDS`` words is missed. The lines' digests, which ignore case and marks, are
 grouped over all texts. The first text in rank order keeps a line. In the others,
 neighbouring repeated lines form a passage, and passages of enough words are removed.
 Positions always refer to the original text.
@@ -21,13 +23,29 @@ from orderstar.llm.texts import small_side, text_blocks
 from orderstar.llm.words import hashed_words, sequence_hashes
 
 PASSAGE_WORDS = 20  # fewest words of repeated lines in a row that are removed
-LINE_WORDS = 8  # one word in so many ends a short line
+LINE_WORDS = 15  # most words of a short line, about twice as many as it has on average
 
 _LINES = pa.schema([("key", pa.int64()), ("twin", pa.int64()), ("number", pa.int32()),
                     ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()),
                     ("digest", pa.int64()), ("inner", pa.bool_())])
 
 
+def _line_ends(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether a word has the smallest hash of some ``LINE_WORDS`` words in a row of its text.
+
+    Of equal hashes the last one counts.
+    """
+    smallest, width = np.arange(len(hashes)), 1  # of the ``width`` words from each one on
+    while width < LINE_WORDS:
+        ahead = min(width, LINE_WORDS - width)
+        here, there = smallest[:-ahead], smallest[ahead:]
+        smallest = np.where(hashes[there] <= hashes[here], there, here)
+        width += ahead
+    ends = np.zeros(len(hashes), bool)
+    ends[smallest[text[:len(smallest)] == text[LINE_WORDS - 1:]]] = True
+    return ends
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per short line; ``inner`` marks those that the text has further up."""
     for batch in batches:
@@ -35,7 +53,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, twins = (batch.column(name).to_numpy() for name in ("key", "twin"))
         for texts in text_blocks(batch.column("text")):
             words = hashed_words(texts)
-            ends_line = words.hashes % np.uint64(LINE_WORDS) == 0
+            ends_line = _line_ends(words.hashes, words.text)
             new = np.r_[True, ends_line[:-1] | (np.diff(words.line) > 0)][:len(words.hashes)]
             first = np.flatnonzero(new)
             digest = sequence_hashes(words.hashes, first).view(np.int64)

@@ -36,6 +36,13 @@ def test_planted_passages_go_and_the_first_copy_stays(spark, prose):
         assert len(left[n].text) == len(text[n]) - len(cut) and left[n].start == "x"
 
 
+def test_no_passage_of_fifty_words_is_missed(spark, prose):
+    passages = [prose(50) for _ in range(400)]
+    rows = [(n, f"{prose(25)} {passages[n % 400]} {prose(25)}") for n in range(800)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(400, 800))
+
+
 def test_odd_rows(spark, prose):
     long = prose(30_000)
     block = prose(40)
