@@ -8,7 +8,7 @@ customer or product holding a large share of the lines does not load one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import date_key, month_name, sunday_week
@@ -37,11 +37,11 @@ def line_dates(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(F.array("order_date", "ship_date")).alias("full_date"))
 
 
-def customer_rows(lines: DataFrame) -> DataFrame:
-    """One row per customer id with the name on its lowest-row-id line."""
+def customer_rows(lines: DataFrame, order: str | Column = "row_id") -> DataFrame:
+    """One row per customer id with the name on its first line in ``order``."""
     return (lines.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
-            .agg(F.min_by("customer_name", "row_id").alias("customer_name")))
+            .agg(F.min_by("customer_name", order).alias("customer_name")))
 
 
 def _margin_milli(col: str = "product_base_margin"):
@@ -65,11 +65,11 @@ def product_rows(lines: DataFrame) -> DataFrame:
             .select("product_name", "p.*"))
 
 
-def first_line_products(lines: DataFrame) -> DataFrame:
-    """One row per product name taken whole from its lowest-row-id line (margin as is)."""
+def first_line_products(lines: DataFrame, order: str | Column = "row_id") -> DataFrame:
+    """One row per product name taken whole from its first line in ``order`` (margin as is)."""
     best = F.min_by(F.struct("product_category", "product_sub_category", "product_container",
                              F.col("product_base_margin").cast("decimal(5,2)")
-                             .alias("product_base_margin")), "row_id")
+                             .alias("product_base_margin")), order)
     return lines.groupBy("product_name").agg(best.alias("p")).select("product_name", "p.*")
 
 

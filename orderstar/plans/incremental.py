@@ -1,14 +1,16 @@
-"""Incremental loads: one pending order file per run, into the warehouse of the initial load.
+"""Incremental loads: pending order files, into the warehouse of the initial load.
 
-A run (:func:`load_file`):
+A run (:func:`load_files`) takes one file or many in a single pass:
 
-1. stages the file's cleaned lines, each with its outcome decided against the
+1. stages the files' cleaned lines, each with its outcome decided against the
    warehouse as it stands before the run: ``skip`` (row id already in the
-   fact), ``insert``, or ``reject`` with the first broken rule;
-2. adds the customers, places, products and dates the file brings;
+   fact, or inserted from an earlier file), ``insert``, or ``reject`` with the first
+   broken rule. No rule depends on what other files bring, so many files in one run
+   give the same tables as one run each, in file-name order;
+2. adds the customers, places, products and dates the files bring;
 3. appends the ``insert`` lines to the fact and the ``reject`` lines to the
    rejects, both insert-if-absent;
-4. records per-file counts, then the file in the ledger, then empties staging.
+4. records per-file counts, then the files in the ledger, then empties staging.
 
 A failure at any step is repaired by running again: the staged decisions are
 reused, every write skips what is already stored, and a file counts as loaded
@@ -19,7 +21,7 @@ are never added by increments; lines with new values are rejected.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,8 +69,7 @@ def clean_files(lines: DataFrame, returns: DataFrame, work: Warehouse | None = N
 
     Within a file, repeats keep the lowest line number; dates are ISO only; the
     line's own return flag wins over the returns list; numeric gaps take the
-    file's own medians. Cleaning needs nothing from the warehouse, so all
-    pending files are cleaned in one distributed pass before they load in order.
+    file's own medians. Cleaning needs nothing from the warehouse.
     """
     conformed = C.conform_batch_columns(lines)
     cleaned = C.clean_lines(conformed, returns, order=("line_number",), date_formats=(ISO_DATE,),
@@ -90,26 +91,32 @@ def decide_outcomes(wh: Warehouse, staged: DataFrame, managers: DataFrame) -> Da
     x = staged.join(loaded, staged["row_id"] == loaded["_loaded_id"], "left").drop("_loaded_id")
     x, unknown = K.unknown_value_rules(x, read_dimensions(wh))
     x = K.with_violations(x, managers, extra_rules=unknown)
-    outcome = (F.when(F.col("_loaded").isNotNull(), F.lit("skip"))
-               .when(F.size("violations") == 0, F.lit("insert")).otherwise(F.lit("reject")))
+    # of the files with a valid line of a row id, the first one inserts it
+    valid = F.size("violations") == 0
+    first = x.where(valid).groupBy(F.col("row_id").alias("_valid_id")).agg(
+        F.min("file_name").alias("_first_file"))
+    x = x.join(first, x["row_id"] == first["_valid_id"], "left")
+    outcome = (F.when(F.col("_loaded").isNotNull() | (F.col("_first_file") < F.col("file_name")),
+                      F.lit("skip"))
+               .when(valid, F.lit("insert")).otherwise(F.lit("reject")))
     x = x.withColumn("outcome", outcome).withColumn(
         "reason", F.when(F.col("outcome") == "reject", K.first_reason()))
     return x.select(*[f.name for f in schemas.STAGED_BATCH.fields])
 
 
-def stage_file(wh: Warehouse, file_name: str, lines: DataFrame, returns: DataFrame,
-               managers: DataFrame, cleaned: DataFrame | None = None) -> tuple[DataFrame, bool]:
-    """Staged lines of the file with their outcomes, and whether an earlier try staged them.
+def stage_files(wh: Warehouse, names: list[str], lines: DataFrame, returns: DataFrame,
+                managers: DataFrame, cleaned: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """Staged lines of the files with their outcomes, and whether an earlier try staged them.
 
-    ``cleaned`` may hold this file's lines already cleaned (with other files' lines).
+    If an earlier try staged only some of the files, the result has these alone. ``cleaned``
+    may hold the lines already cleaned.
     """
     def stored():
-        return wh.read("staging").where(F.col("file_name") == file_name)
-    if wh.exists("staging") and stored().limit(1).count() > 0:
+        return wh.read("staging").where(F.col("file_name").isin(names))
+    if wh.exists("staging") and not stored().isEmpty():
         return stored(), True
-    staged = (clean_files(lines, returns, work=wh) if cleaned is None
-              else cleaned.where(F.col("file_name") == file_name))
-    # Staging holds one file; an unfinished write of it doesn't count as a table.
+    staged = clean_files(lines, returns, work=wh) if cleaned is None else cleaned
+    # An unfinished write of staging doesn't count as a table.
     wh.replace("staging", decide_outcomes(wh, staged, managers))
     return stored(), False
 
@@ -117,13 +124,14 @@ def stage_file(wh: Warehouse, file_name: str, lines: DataFrame, returns: DataFra
 def dimension_additions(wh: Warehouse, well_formed: DataFrame) -> dict[str, DataFrame]:
     """Customer, place, product and date rows of the lines that the warehouse lacks.
 
-    A new customer takes the name of its lowest-row-id line, and a new product
-    that line's attributes and margin (no averaging).
+    A new customer takes the name of its lowest-row-id line in the first file that has it,
+    and a new product that line's attributes and margin (no averaging).
     """
+    first = F.struct("file_name", "row_id")
     candidates = {
-        "dim_customers": (Dm.customer_rows(well_formed), ["customer_id"]),
+        "dim_customers": (Dm.customer_rows(well_formed, first), ["customer_id"]),
         "dim_geography": (Dm.place_rows(well_formed), Dm.PLACE_COLUMNS),
-        "dim_product": (Dm.first_line_products(well_formed), ["product_name"]),
+        "dim_product": (Dm.first_line_products(well_formed, first), ["product_name"]),
         "dim_calendar": (Dm.calendar_rows(Dm.line_dates(well_formed)), ["date_id"]),
     }
     out = {}
@@ -156,13 +164,16 @@ def well_formed_lines(staged: DataFrame) -> DataFrame:
     return staged.where(F.size(K.broken_list(shape)) == 0)
 
 
-def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFrame,
-              returns: DataFrame, managers: DataFrame,
-              cleaned: DataFrame | None = None) -> FileLoad:
-    """Load one file's lines (all lines of ``lines`` must belong to ``file_name``)."""
+def load_files(spark: SparkSession, wh: Warehouse, names: list[str], lines: DataFrame,
+               returns: DataFrame, managers: DataFrame,
+               cleaned: DataFrame | None = None) -> list[FileLoad]:
+    """Load the named files, whose lines ``lines`` holds, in one pass.
+
+    After a failed run only the files that it staged are finished; the others stay pending.
+    """
     # ``staged`` is a scan of the stored staging table: each reader below rescans only
-    # the columns it needs instead of holding the file's lines in executor storage
-    staged, resumed = stage_file(wh, file_name, lines, returns, managers, cleaned)
+    # the columns it needs instead of holding the files' lines in executor storage
+    staged, resumed = stage_files(wh, names, lines, returns, managers, cleaned)
 
     insert_dimensions(wh, dimension_additions(wh, well_formed_lines(staged)))
 
@@ -181,66 +192,59 @@ def load_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: DataFra
         wh.insert_if_absent("increment_rejects", rejects, ["file_name", "row_id"], count=False)
 
     def audit_counts():
-        counts = staged.groupBy().agg(
+        kept = staged.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("kept"),
-            F.count_if(F.col("outcome") == "skip").alias("skip"),
-            F.count_if(F.col("outcome") == "reject").alias("reject"),
-            F.count_if(F.col("outcome") == "insert").alias("insert")).first()
-        n_lines = lines.count()
-        return FileLoad(file_name, n_lines, n_lines - counts["kept"], counts["skip"],
-                        counts["reject"], counts["insert"])
+            *[F.count_if(F.col("outcome") == o).alias(o) for o in ("skip", "reject", "insert")])
+        counts = (lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+                  .join(kept, "file_name").orderBy("file_name"))
+        # one row per file
+        return [FileLoad(r["file_name"], r["lines"], r["lines"] - r["kept"], r["skip"], r["reject"],
+                         r["insert"]) for r in counts.collect()]
 
     # the fact, the rejects and the counts are independent: run them as concurrent jobs
     with ThreadPoolExecutor(max_workers=3) as pool:
         jobs = [pool.submit(append_fact), pool.submit(append_rejects), pool.submit(audit_counts)]
-        result = [j.result() for j in jobs][2]
-    audit = spark.createDataFrame([(result.file_name, result.lines, result.repeats_removed,
-                                    result.skipped_existing, result.rejected, result.inserted)],
-                                  schemas.LOAD_AUDIT)
+        loads = [j.result() for j in jobs][2]
+    audit = spark.createDataFrame([astuple(load) for load in loads], schemas.LOAD_AUDIT)
     wh.insert_if_absent("load_audit", audit, ["file_name"], count=False)
 
-    record_loaded(spark, wh, file_name)
+    record_loaded(spark, wh, [load.file_name for load in loads])
     wh.truncate("staging")
-    return result
+    return loads
 
 
-def record_loaded(spark: SparkSession, wh: Warehouse, file_name: str) -> None:
-    """Append the file to the ledger with the next id and the current time (once per file)."""
+def record_loaded(spark: SparkSession, wh: Warehouse, names: list[str]) -> None:
+    """Append the files to the ledger with the next ids and the current time (once per file)."""
     wh.create_table("loaded_files", schemas.WAREHOUSE["loaded_files"])
     ledger = wh.read("loaded_files")
-    if ledger.where(F.col("file_name") == file_name).limit(1).count() > 0:
-        return
-    next_id = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
-    row = spark.range(1).select(F.lit(next_id).cast("long").alias("id"),
-                                F.lit(file_name).alias("file_name"),
-                                F.current_timestamp().alias("loaded_at"))
-    wh.append("loaded_files", row)
+    known = {r["file_name"] for r in ledger.where(F.col("file_name").isin(names)).collect()}
+    last = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    new = [(last + n, name) for n, name in enumerate([n for n in names if n not in known], 1)]
+    if new:
+        wh.append("loaded_files", spark.createDataFrame(new, "id long, file_name string")
+                  .withColumn("loaded_at", F.current_timestamp()))
 
 
 def incremental_load(spark: SparkSession, wh: Warehouse, batches: DataFrame, returns: DataFrame,
                      managers: DataFrame) -> FileLoad | None:
     """Load the smallest pending file name; None when nothing is pending."""
-    file_name = next_pending(wh, batches)
-    if file_name is None:
-        return None
-    lines = batches.where(F.col("file_name") == file_name)
-    return load_file(spark, wh, file_name, lines, returns, managers)
+    loads = catch_up(spark, wh, batches, returns, managers, max_files=1)
+    return loads[0] if loads else None
 
 
 def catch_up(spark: SparkSession, wh: Warehouse, batches: DataFrame, returns: DataFrame,
              managers: DataFrame, max_files: int | None = None) -> list[FileLoad]:
-    """Load every pending file (or the first ``max_files``) in file-name order.
+    """Load every pending file (or the first ``max_files``); the loads come in file-name order.
 
-    All pending files are cleaned together first; each then loads as
-    :func:`incremental_load` would, seeing the warehouse its predecessor left.
+    All go in one pass, after those that a failed run left staged.
     """
     # one row per pending file: the list is bounded by the number of files in the feed
     names = [r["file_name"] for r in pending_files(wh, batches).orderBy("position").collect()]
     names = names if max_files is None else names[:max_files]
-    if not names:
-        return []
-    cleaned = clean_files(batches.where(F.col("file_name").isin(names)), returns, work=wh,
-                          name="catch_up_before_fill")
-    return [load_file(spark, wh, name, batches.where(F.col("file_name") == name), returns,
-                      managers, cleaned) for name in names]
-
+    loads: list[FileLoad] = []
+    while names:
+        lines = batches.where(F.col("file_name").isin(names))
+        loads += load_files(spark, wh, names, lines, returns, managers)
+        done = {load.file_name for load in loads}
+        names = [name for name in names if name not in done]
+    return sorted(loads, key=lambda load: load.file_name)

@@ -5,7 +5,7 @@ and the incremental order feed) as Parquet. Queries over the warehouse read
 the stored star schema: the initial load runs once per input folder into a
 warehouse below the session's ``spark.checkpoint.dir`` and later queries read
 its tables. Loads that change the warehouse (incremental runs, the stream) run
-on their own copy of it, so every query sees the state it is defined on.
+on an extension of it, so every query sees the state it is defined on.
 """
 
 from __future__ import annotations
@@ -52,12 +52,10 @@ def initial_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def scenario_warehouse(spark: SparkSession, source_dir: str, name: str, prepare) -> Warehouse:
-    """A copy of the initial warehouse on which ``prepare(wh)`` has run once."""
+    """An extension of the initial warehouse on which ``prepare(wh)`` has run once."""
     root = work_folder(spark, source_dir, f"scenario_{name}")
-    wh = Warehouse(spark, root)
+    wh = initial_warehouse(spark, source_dir).extended_at(root)
     if not wh.exists("_scenario_done"):
-        base = initial_warehouse(spark, source_dir)
-        wh = base.copy_to(root)
         prepare(wh)
         wh.replace("_scenario_done", spark.createDataFrame([(1,)], "done int"))
     return wh
@@ -495,9 +493,7 @@ def _one_file(spark, source_dir):
 
 def incremental_load(spark, source_dir):
     """Fact rows appended by one incremental run on the initial warehouse."""
-    base = initial_warehouse(spark, source_dir).read("fact_orders").select("row_id")
-    after = _one_file(spark, source_dir).read("fact_orders")
-    return after.join(base, "row_id", "left_anti")
+    return _one_file(spark, source_dir).added("fact_orders")
 
 
 def _caught_up(spark, source_dir):
@@ -536,8 +532,7 @@ def load_counter_orders(spark, source_dir):
     returns, managers = _inputs(spark, source_dir)[1:]
     wh = scenario_warehouse(spark, source_dir, "counter_orders", lambda wh: load_keyed_file(
         spark, wh, "counter_orders", lines, returns, managers))
-    known = initial_load(spark, source_dir).select("row_id")
-    return wh.read("star_wide").select(*STAR_COLUMNS).join(known, "row_id", "left_anti")
+    return wh.added("star_wide").select(*STAR_COLUMNS)
 
 
 def audit_warehouse(spark, source_dir):
@@ -565,8 +560,7 @@ def refresh_reports(spark, source_dir):
 def score_new_orders(spark, source_dir):
     """Profit that the saved forest predicts for the lines that the catch-up appended."""
     indexers, model, models = _fitted(spark, source_dir)
-    known = initial_load(spark, source_dir).select("row_id")
-    new = _caught_up(spark, source_dir).read("star_wide").join(known, "row_id", "left_anti")
+    new = _caught_up(spark, source_dir).added("star_wide")
     models.replace("new_predictions", M.predict_lines(M.profit_features(new), indexers, model))
     return models.read("new_predictions")
 

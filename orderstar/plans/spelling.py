@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators import constraints as K
 from orderstar.operators.dimensions import PLACE_COLUMNS
-from orderstar.plans.incremental import FileLoad, clean_files, load_file
+from orderstar.plans.incremental import FileLoad, clean_files, load_files
 from orderstar.sources.warehouse import Warehouse
 
 COLLATION = "UNICODE_CI_AI"
@@ -83,5 +83,5 @@ def load_keyed_file(spark: SparkSession, wh: Warehouse, file_name: str, lines: D
                     returns: DataFrame, managers: DataFrame) -> FileLoad:
     """Load one file as any incremental file, but match its texts without case and accents."""
     cleaned = take_stored_spelling(clean_files(lines, returns, work=wh), wh).checkpoint()
-    return load_file(spark, wh, file_name, lines, returns, managers_by_spelling(cleaned, managers),
-                     cleaned)
+    return load_files(spark, wh, [file_name], lines, returns, managers_by_spelling(cleaned, managers),
+                      cleaned)[0]

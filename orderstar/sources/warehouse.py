@@ -32,8 +32,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 extends: dict[str, "Warehouse"] | None = None):
+        """``extends`` names tables that begin with the rows of another warehouse."""
         self.spark = spark
+        self.extends = extends or {}
         self.root = root.rstrip("/")
         self.database = database
 
@@ -52,7 +55,15 @@ class Warehouse:
         return known.get(name)
 
     def read(self, name: str) -> DataFrame:
+        if name not in self.extends:
+            return self.added(name)
+        return self.extends[name].read(name).unionByName(self.added(name))
+
+    def added(self, name: str) -> DataFrame:
+        """The rows stored here, without those of a warehouse that this one extends."""
         schema = self.schema_of(name)
+        if schema is None and name in self.extends:
+            schema = self.extends[name].read(name).schema
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
@@ -147,13 +158,14 @@ class Warehouse:
         self.append(name, rows)
         return self.count(name) - before if count else None
 
-    def copy_to(self, root: str, tables=None, parallel: int = 8) -> "Warehouse":
-        """Copy tables into a new warehouse root (a Spark read and write per table)."""
-        other = Warehouse(self.spark, root, self.database)
+    def extended_at(self, root: str, tables=None, parallel: int = 8) -> "Warehouse":
+        """A warehouse that starts with this one's tables and stores below ``root`` only what
+        is added to them. This one must not change afterwards."""
         names = [n for n in (tables or (schemas.WAREHOUSE_TABLES + ["load_rejects", "star_wide"]))
-                 if self.exists(n) and not other.exists(n)]
+                 if self.exists(n)]
+        other = Warehouse(self.spark, root, self.database, {n: self for n in names})
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            list(pool.map(lambda n: other.append(n, self.read(n), mode="overwrite"), names))
+            list(pool.map(lambda n: other.exists(n) or other.append(n, self.read(n).limit(0)), names))
         return other
 
     def materialize(self, name: str, df: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def test_product_margin_is_group_mean_half_up(spark):
 
 def test_catch_up_loads_each_file_once_and_survives_a_retry(spark, loaded, small_dir,
                                                             tmp_path_factory):
-    wh = loaded.warehouse.copy_to(str(tmp_path_factory.mktemp("incremental")))
+    wh = loaded.warehouse.extended_at(str(tmp_path_factory.mktemp("incremental")))
     batches = tables.read_increments(spark, small_dir)
     returns = tables.read_returns(spark, small_dir)
     managers = tables.read_managers(spark, small_dir)
@@ -73,7 +73,7 @@ def test_catch_up_loads_each_file_once_and_survives_a_retry(spark, loaded, small
 
     # a run that fails right after staging its first file, then is repeated
     first = INC.next_pending(wh, batches)
-    INC.stage_file(wh, first, batches.where(F.col("file_name") == first), returns, managers)
+    INC.stage_files(wh, [first], batches.where(F.col("file_name") == first), returns, managers)
     loads = INC.catch_up(spark, wh, batches, returns, managers)
     assert [f.file_name for f in loads] == sorted(f.file_name for f in loads)
     assert len(loads) == n_files
@@ -97,6 +97,20 @@ def test_catch_up_loads_each_file_once_and_survives_a_retry(spark, loaded, small
     assert by_reason.where(F.col("load_position").isNull()).count() == 0
 
 
+def test_one_pass_equals_one_run_per_file(spark, loaded, small_dir, tmp_path):
+    feed = (tables.read_increments(spark, small_dir), tables.read_returns(spark, small_dir),
+            tables.read_managers(spark, small_dir))
+    together, single = (loaded.warehouse.extended_at(str(tmp_path / name)) for name in ("a", "b"))
+    loads = INC.catch_up(spark, together, *feed)
+    assert loads == [INC.incremental_load(spark, single, *feed) for _ in loads]
+    assert INC.incremental_load(spark, single, *feed) is None
+    surrogates = {"customer_key", "product_key", "geography_id"}
+    for table in ["star_wide", "increment_rejects", "dim_customers", "dim_product", "dim_geography",
+                  "dim_calendar"]:
+        got, want = (wh.read(table).drop(*surrogates) for wh in (together, single))
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), table
+
+
 def test_pending_files_counts_missing_ledger_as_empty(spark, small_dir, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "none"))
     pend = INC.pending_files(wh, tables.read_increments(spark, small_dir)).orderBy("position")
@@ -110,7 +124,7 @@ def test_derived_batches_round_trip_and_load_without_rejects(spark, loaded, smal
     from orderstar.plans.derive_batches import run_derive_batches
     from orderstar.sources.csv_files import read_delimited
 
-    wh = loaded.warehouse.copy_to(str(tmp_path_factory.mktemp("derived_wh")))
+    wh = loaded.warehouse.extended_at(str(tmp_path_factory.mktemp("derived_wh")))
     out = str(tmp_path_factory.mktemp("derived_files"))
     managers = tables.read_managers(spark, small_dir)
     derived = run_derive_batches(spark, wh, managers, out, lines_per_period=40)

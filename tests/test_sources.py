@@ -25,11 +25,18 @@ def test_null_keys_are_inserted_once(spark, tmp_path):
 
 
 def test_an_unfinished_first_write_is_no_table(spark, tmp_path):
-    source, target = (Warehouse(spark, str(tmp_path / name)) for name in ("a", "b"))
-    source.append("notes", spark.range(2))
-    os.makedirs(target.path("notes"))  # what a failed write leaves
-    assert not target.exists("notes")
-    assert source.copy_to(target.root, ["notes"]).count("notes") == 2
+    wh = Warehouse(spark, str(tmp_path))
+    os.makedirs(wh.path("notes"))  # what a failed write leaves
+    assert not wh.exists("notes")
+
+
+def test_an_extension_stores_only_what_is_added(spark, tmp_path):
+    base = Warehouse(spark, str(tmp_path / "a"))
+    base.append("notes", spark.range(2))
+    more = base.extended_at(str(tmp_path / "b"), ["notes"])
+    assert more.insert_if_absent("notes", spark.range(5), ["id"]) == 3
+    again = base.extended_at(str(tmp_path / "b"), ["notes"])
+    assert (base.count("notes"), again.count("notes"), again.added("notes").count()) == (2, 5, 3)
 
 
 def test_derived_orders_do_not_depend_on_partitions(spark):
