@@ -1,12 +1,12 @@
 """Removal of passages that repeat across texts, by hashing their lines.
 
 Long lines are cut into short ones: of every ``LINE_WORDS`` words in a row, a line ends at the
-one with the smallest hash. So a passage has the same short lines wherever it stands, but for
-fewer than ``LINE_WORDS`` words at either end, and no passage of ``PASSAGE_WORDS`` plus twice
-``LINE_WORDS`` words is missed. The lines' digests, which ignore case and marks, are
-grouped over all texts. The first text in rank order keeps a line. In the others,
-neighbouring repeated lines form a passage, and passages of enough words are removed.
-Positions always refer to the original text.
+one with the smallest hash, taken with the word before it. So a passage has the same short
+lines wherever it stands, but for ``LINE_WORDS`` words at most at either end, and no passage
+of ``PASSAGE_WORDS`` plus twice ``LINE_WORDS`` words is missed. The lines' digests, which
+ignore case and marks, are grouped over all texts. The first text in rank order keeps a line.
+In the others, neighbouring repeated lines form a passage, and passages of enough words are
+removed. Positions always refer to the original text.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orderstar.llm.texts import small_side, text_blocks
-from orderstar.llm.words import hashed_words, sequence_hashes
+from orderstar.llm.words import hashed_words, mixed, sequence_hashes
 
 PASSAGE_WORDS = 20  # fewest words of repeated lines in a row that are removed
 LINE_WORDS = 15  # most words of a short line, about twice as many as it has on average
@@ -33,8 +33,12 @@ _LINES = pa.schema([("key", pa.int64()), ("twin", pa.int64()), ("number", pa.int
 def _line_ends(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Whether a word has the smallest hash of some ``LINE_WORDS`` words in a row of its text.
 
-    Of equal hashes the last one counts.
+    The word before it is hashed too, lest a frequent word ends a line wherever it stands. Of
+    equal hashes the last one counts.
     """
+    before = np.r_[np.uint64(0), hashes[:-1]][:len(hashes)]
+    before[np.flatnonzero(np.diff(text, prepend=-1))] = 0
+    hashes = mixed(mixed(before) + hashes)
     smallest, width = np.arange(len(hashes)), 1  # of the ``width`` words from each one on
     while width < LINE_WORDS:
         ahead = min(width, LINE_WORDS - width)
