@@ -160,8 +160,8 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
                 yield pa.RecordBatch.from_pydict({"pair": pair[pair >= 0], "count": count[pair >= 0]})
 
     pairs = (texts.mapInArrow(count_pairs, "pair long, count long").groupBy("pair")
-             .agg(F.sum("count").alias("count")).where("count > 1").checkpoint())
-    least = max(2, _least_count(pairs, FILTER_ENTRIES, lambda counts: _levels(counts, 2)))
+             .agg(F.sum("count").alias("count")).checkpoint())
+    least = _least_count(pairs, FILTER_ENTRIES, lambda counts: _levels(counts, 1))
     level = (1 + F.floor(F.log(F.col("count") / least) / F.log(F.lit(LEVEL)) + 1e-9)).cast("int")
     kept = pairs.where(F.col("count") >= least).withColumn("level", level)
     entries = kept.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]

@@ -61,6 +61,11 @@ def test_probabilities_after_a_word_add_up_to_one_at_most(spark):
     assert score_texts(frame, model).count() == 41
 
 
+def test_pairs_seen_once_count(spark):
+    _, got = check(spark, ["red fox", "blue owl", "old elk"], ["red fox", "red owl"])
+    assert got[0].base_score == got[1].base_score and got[0].score > got[1].score + 0.3
+
+
 def test_nothing_learned_and_empty_table(spark):
     _, got = check(spark, ["x"], ["y", None])
     empty = spark.createDataFrame([], "text string")
