@@ -5,33 +5,36 @@ Single words are counted exactly. Counts of word pairs are rounded down to power
 for one level after the other until the filter says no. Pairs are discounted, and what that
 frees is shared out by single-word probability, so a text's probability is smoothed.
 
-The filter and the commonest words have a fixed largest size and travel to every task. The
-counts of all other words stay distributed and are joined.
+The commonest words, and the filter with the commonest pairs of them, have a fixed largest
+size and travel to every task. All other words and pairs stay distributed and are joined, so
+the scores are the same wherever a count lies.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.texts import text_blocks
 from orderstar.llm.words import KeyPositions, mixed, sequence_hashes
+from orderstar.session import checkpoint_root
 
-COMMON_WORDS = 1 << 19  # at most so many words take part in pairs
-FILTER_ENTRIES = 12_000_000  # at most; rarer pairs than fit count as unseen
+COMMON_WORDS = 1 << 19  # at most so many words travel to every task
+FILTER_ENTRIES = 12_000_000  # at most; rarer pairs than fit are joined
 BITS_PER_ENTRY = 12
 PROBES = 5  # bits per entry that are set: 1 in 200 absent entries seems present
 SHARDS = 64  # parts of the filter that are built at once
 LEVEL = 1.5
 DISCOUNT = 0.75
 
-END = np.int64(1)  # stands for the end of a text, which is also what comes before its start
-_ID_BITS = 20  # of a common word in a pair
+_ID_BITS = 20  # of a common word's number; the hashes of words are larger
+END = np.int64(1 << _ID_BITS)  # the end of a text, which is also what comes before its start
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = mixed(np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32,
@@ -50,7 +53,7 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0) == -1) - starts
     hashes = sequence_hashes(_LOWER[data[inside]], np.cumsum(lengths) - lengths)
     ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]))
-    words = (hashes >> np.uint64(2)).astype(np.int64) + 2  # neither negative nor END
+    words = (hashes >> np.uint64(2)).astype(np.int64) + END + 1
     return np.insert(words, ends, END), ends + np.arange(1, len(texts) + 1)
 
 
@@ -59,7 +62,7 @@ class PairFilter:
     """The log-frequency Bloom filter; all bits of a pair lie in one shard."""
 
     bits: np.ndarray  # of bytes, one row per shard
-    least: int  # count of level 1
+    least: float  # count of level 1
 
     def _places(self, pairs: np.ndarray, level: int, probe: int) -> np.ndarray:
         salt = np.uint64(level * PROBES + probe)
@@ -94,9 +97,14 @@ class PairFilter:
 
 @dataclass
 class LanguageModel:
-    """``counts`` (``token``, ``count``) has all words; the arrays have the common ones."""
+    """The arrays have the common words, ``pairs`` their commonest pairs, ``others`` the rest.
 
-    counts: DataFrame
+    ``others`` has a row per ``key``, of a word or a pair. A word adds ``base``, the logarithm
+    of its count and one, to both scores of a text; a pair has 0. Either also adds ``more`` to
+    the smoothed score.
+    """
+
+    others: DataFrame
     tokens: int
     distinct: int
     common: KeyPositions
@@ -105,32 +113,42 @@ class LanguageModel:
     pairs: PairFilter
 
 
-def _levels(counts: np.ndarray, least: int) -> np.ndarray:
-    return 1 + np.floor(np.log(counts / least) / np.log(LEVEL) + 1e-9)
-
-
-def _least_count(counts: DataFrame, most: int, weight=lambda counts: 1) -> int:
-    """The smallest count such that the rows that reach it weigh ``most`` at most."""
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The smallest count that ``most`` rows at most reach."""
     # There are at most as many different counts as the square root of twice their sum.
     sizes = counts.groupBy("count").agg(F.count("*").alias("rows")).toPandas().sort_values(
         "count", ascending=False)
     if sizes.empty:
         return 1
-    fits = (sizes["rows"] * weight(sizes["count"])).cumsum() <= most
+    fits = sizes["rows"].cumsum() <= most
     return int(sizes["count"][fits].min()) if fits.any() else int(sizes["count"].max()) + 1
 
 
-def _with_word_before(known: KeyPositions, words: np.ndarray, ends: np.ndarray
-                      ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By token: its number among the common words, that of the token before it, and both
-    packed as a pair; -1 if either is not a common word."""
-    number = known.find(words).astype(np.int64)
-    start = known.find(np.array([END]))[0]
-    before = np.r_[start, number[:-1]]
-    before[ends[:-1]] = start
-    unknown = len(known.keys) - 1
-    pair = np.where((number == unknown) | (before == unknown), -1, before << _ID_BITS | number)
-    return number, before, pair
+def _lowest_level(pairs: DataFrame) -> int:
+    """The lowest level from which on the pairs fit the filter."""
+    sizes = {row.level: row["count"] for row in pairs.groupBy("level").count().collect()}
+    rows = np.array([sizes.get(level, 0) for level in range(max(sizes, default=0) + 2)])
+    entries = rows[::-1].cumsum().cumsum()[::-1]  # a pair has one for each level it reaches
+    return 1 + int(np.argmax(entries[1:] <= FILTER_ENTRIES))
+
+
+def _with_word_before(known: KeyPositions, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By token: the token before it, and itself; common words by number, others by hash."""
+    words = np.r_[END, words]  # every text but the first follows the END of another
+    number = known.find(words)
+    ids = np.where(number == len(known.keys) - 1, words, number)
+    return ids[:-1], ids[1:]
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A key of each pair; that of two common words is both numbers side by side."""
+    return before << _ID_BITS ^ before >> 64 - _ID_BITS ^ word
+
+
+def _pair_key() -> Column:
+    """``_pair_keys`` of the columns ``before`` and ``word``."""
+    return F.shiftleft("before", _ID_BITS).bitwiseXOR(
+        F.shiftright("before", 64 - _ID_BITS)).bitwiseXOR(F.col("word"))
 
 
 def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
@@ -155,15 +173,29 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text"), 8 << 20):
-                pair, count = np.unique(_with_word_before(shared.value, *tokens(block))[2],
-                                        return_counts=True)
-                yield pa.RecordBatch.from_pydict({"pair": pair[pair >= 0], "count": count[pair >= 0]})
-
-    pairs = (texts.mapInArrow(count_pairs, "pair long, count long").groupBy("pair")
-             .agg(F.sum("count").alias("count")).checkpoint())
-    least = _least_count(pairs, FILTER_ENTRIES, lambda counts: _levels(counts, 1))
-    level = (1 + F.floor(F.log(F.col("count") / least) / F.log(F.lit(LEVEL)) + 1e-9)).cast("int")
-    kept = pairs.where(F.col("count") >= least).withColumn("level", level)
+                before, word = _with_word_before(shared.value, tokens(block)[0])
+                _, first, count = np.unique(_pair_keys(before, word), return_index=True,
+                                            return_counts=True)
+                yield pa.RecordBatch.from_pydict(
+                    {"before": before[first], "word": word[first], "count": count})
+
+    level = (1 + F.floor(F.log("count") / F.log(F.lit(LEVEL)) + 1e-9)).cast("int")
+    held = F.pow(F.lit(LEVEL), F.col("level") - 1) - DISCOUNT
+    pairs = (texts.mapInArrow(count_pairs, "before long, word long, count long")
+             .groupBy("before", "word").agg(F.sum("count").alias("count")))
+    # There are nearly as many pairs as words of text; Parquet takes a third of a checkpoint.
+    stored = f"{checkpoint_root(spark)}/word-pairs-{uuid.uuid4().hex}"
+    pairs.write.parquet(stored)
+    pairs = spark.read.parquet(stored).withColumn("level", level)
+    # Every occurrence of a word comes before one other, so the pairs also have its count.
+    words = pairs.groupBy("before").agg(F.sum("count").alias("count"), F.sum(held).alias("mass")).select(
+        F.col("before").alias("id"), "count", (1 - F.col("mass") / F.col("count")).alias("left_over")
+    ).checkpoint()
+    both_common = F.greatest("before", "word") < int(END)
+    lowest = _lowest_level(pairs.where(both_common))
+    kept = pairs.where(both_common & (F.col("level") >= lowest)).select(
+        _pair_key().alias("pair"), (F.col("level") - (lowest - 1)).alias("level"))
+    least = LEVEL ** (lowest - 1)
     entries = kept.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
     shard_bytes = 1 << max(3, int(np.ceil(np.log2(max(1, entries) * BITS_PER_ENTRY / SHARDS / 8))))
 
@@ -182,13 +214,33 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
     for row in (kept.withColumn("shard", shard).repartition(SHARDS, "shard")
                 .mapInArrow(build, "shard long, bits binary").toLocalIterator()):
         bits[row.shard] = np.frombuffer(row.bits, np.uint8)
-    rounded = least * F.pow(F.lit(LEVEL), F.col("level") - 1) - DISCOUNT
-    seen = kept.groupBy(F.shiftright("pair", _ID_BITS).alias("word")).agg(
-        F.sum(rounded).alias("mass")).toArrow()  # a row per common word at most
+    numbered = words.where(F.col("id") < int(END)).toArrow()
     left_over = np.ones(len(common_counts))
-    word = seen["word"].to_numpy()
-    left_over[word] -= seen["mass"].to_numpy() / common_counts[word]
-    return LanguageModel(counts, total, distinct, common, common_counts, np.maximum(left_over, 1e-6),
+    left_over[numbered["id"].to_numpy()] = numbered["left_over"].to_numpy()
+
+    size = float(total + distinct + 1)
+    arrays = spark.sparkContext.broadcast((common_counts * left_over, size / (common_counts + 1)))
+
+    @F.arrow_udf("double")
+    def common_factor(before: pa.Array, word: pa.Array) -> pa.Array:
+        of_before, of_word = arrays.value
+        return pa.array(of_word[word.to_numpy()] / of_before[before.to_numpy()])
+
+    before = words.select(F.col("id").alias("before"),
+                          (F.col("count") * F.col("left_over")).alias("of_before"))
+    word = words.select(F.col("id").alias("word"), (size / (F.col("count") + 1)).alias("of_word"))
+    # A text's score has the share left over and the single word's probability for every pair.
+    # What a pair adds to their logarithms makes it the logarithm of the smoothed probability.
+    none = F.lit(0.0).alias("base")
+    others = (
+        words.where(F.col("id") >= int(END)).select(
+            F.bitwise_not("id").alias("key"), F.log10(F.col("count") + 1).alias("base"),
+            F.log10("left_over").alias("more"))
+        .union(pairs.where(both_common & (F.col("level") < lowest)).select(
+            _pair_key(), none, F.log10(1 + held * common_factor("before", "word"))))
+        .union(pairs.where(~both_common).join(before, "before").join(word, "word").select(
+            _pair_key(), none, F.log10(1 + held * F.col("of_word") / F.col("of_before")))))
+    return LanguageModel(others, total, distinct, common, common_counts, left_over,
                          PairFilter(bits, least))
 
 
@@ -204,41 +256,49 @@ def score_texts(texts: DataFrame, model: LanguageModel, text: str = "text") -> D
         (model.common, model.common_counts, model.left_over, model.pairs))
     size = float(model.tokens + model.distinct + 1)
 
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, rare array<long>")
+    @F.arrow_udf("n_tokens long, n_known long, base double, score double, others array<long>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         common, counts, left_over, pairs = shared.value
         for batch in batches:
-            results: list[list] = [[] for _ in range(5)]
+            results: list[list[np.ndarray]] = [[np.empty(0, kind)] for kind in (
+                np.int64, np.int64, np.float64, np.float64, np.int64, np.int64)]
             for block in text_blocks(batch):
                 words, ends = tokens(block)
                 starts = np.r_[0, ends[:-1]]
-                number, before, pair = _with_word_before(common, words, ends)
-                rare = number == len(counts) - 1  # single-word probabilities join later
-                single = np.where(rare, 1, (counts[number] + 1) / size)
+                before, word = _with_word_before(common, words)
+                rare = word >= END  # their counts join later
+                at, at_before = (np.minimum(ids, len(counts) - 1) for ids in (word, before))
+                single = (counts[at] + 1) / size
+                both_common = ~rare & (before < END)
+                pair = _pair_keys(before, word)
                 held = np.zeros(len(words))
-                asked = np.flatnonzero(pair >= 0)
-                held[asked] = pairs.counts(pair[asked])
-                together = np.where(held > 0, (held - DISCOUNT) / np.maximum(counts[before], 1), 0)
-                smoothed = np.minimum(together + left_over[before] * single, 1)
-                cuts = np.cumsum(rare)[ends - 1][:-1]
+                held[both_common] = pairs.counts(pair[both_common])
+                together = np.where(held > 0, (held - DISCOUNT) / np.maximum(counts[at_before], 1), 0)
+                smoothed = np.minimum(together + left_over[at_before] * single, 1)
+                # Pairs that are not in the filter can be among the others, unless it holds all.
+                asked = ~both_common | (held == 0) & (pairs.least > 1)
+                place = np.r_[np.flatnonzero(asked), np.flatnonzero(rare)]
+                order = np.argsort(place, kind="stable")
                 for result, values in zip(results, (
                         ends - starts, np.add.reduceat(~rare, starts, dtype=np.int64),
                         np.add.reduceat(np.log10(single), starts),
-                        np.add.reduceat(np.log10(smoothed), starts), np.split(words[rare], cuts))):
-                    result.extend(values)
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-            yield pa.StructArray.from_arrays([pa.array(r, k) for r, k in zip(results, kinds)],
-                                             ["n_tokens", "n_known", "base", "score", "rare"])
+                        np.add.reduceat(np.log10(smoothed), starts),
+                        np.add.reduceat(asked.astype(np.int64) + rare, starts),
+                        np.r_[pair[asked], ~word[rare]][order])):
+                    result.append(values)
+            *sums, sizes, keys = (np.concatenate(result) for result in results)
+            others = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), keys)
+            yield pa.StructArray.from_arrays([*map(pa.array, sums), others],
+                                             ["n_tokens", "n_known", "base", "score", "others"])
 
     kept = [c for c in texts.columns if c not in (text, "n_tokens", "n_known", "base_score", "score")]
     scored = texts.select(F.struct(*kept).alias("row"), score(F.col(text)).alias("s")).withColumn(
         "id", F.monotonically_increasing_id()).checkpoint()
-    rare = (scored.select("id", F.explode("s.rare").alias("token"))
-            .join(model.counts, "token", "left").groupBy("id")
-            .agg(F.sum(F.log10((F.coalesce("count", F.lit(0)) + 1) / size)).alias("rare_score"),
-                 F.count("count").alias("rare_known")))
+    others = (scored.select("id", F.explode("s.others").alias("key")).join(model.others, "key").groupBy("id")
+              .agg(F.sum("base").alias("base"), F.count_if(F.col("base") > 0).alias("known"),
+                   F.sum(F.col("base") + F.col("more")).alias("smoothed")))
     none = F.lit(0)
-    return scored.join(rare, "id", "left").select(
-        "row.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("rare_known", none)).alias("n_known"),
-        (F.col("s.base") + F.coalesce("rare_score", none)).alias("base_score"),
-        (F.col("s.score") + F.coalesce("rare_score", none)).alias("score"))
+    return scored.join(others, "id", "left").select(
+        "row.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("known", none)).alias("n_known"),
+        (F.col("s.base") + F.coalesce("base", none)).alias("base_score"),
+        (F.col("s.score") + F.coalesce("smoothed", none)).alias("score"))

@@ -66,6 +66,20 @@ def test_pairs_seen_once_count(spark):
     assert got[0].base_score == got[1].base_score and got[0].score > got[1].score + 0.3
 
 
+def test_scores_do_not_depend_on_what_fits_the_arrays(spark, monkeypatch):
+    draw = random.Random(5)
+    names = [f"w{n}" for n in range(60)]
+    training = [" ".join(draw.choices(names, range(1, 61), k=25)) for _ in range(60)]
+    texts = [*training[:20], "w1 w2 unseen w59 w59", ""]
+    monkeypatch.setattr(module, "PROBES", 20)  # hardly any pair seems present by chance
+    monkeypatch.setattr(module, "BITS_PER_ENTRY", 60)
+    _, whole = check(spark, training, texts)
+    for limit, value in (("FILTER_ENTRIES", 300), ("COMMON_WORDS", 8)):
+        monkeypatch.setattr(module, limit, value)
+        _, split = check(spark, training, texts)
+        assert all(isclose(split[n].score, whole[n].score, rel_tol=1e-9) for n in whole)
+
+
 def test_nothing_learned_and_empty_table(spark):
     _, got = check(spark, ["x"], ["y", None])
     empty = spark.createDataFrame([], "text string")
