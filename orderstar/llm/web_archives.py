@@ -7,36 +7,34 @@ its record id, and keep its address, date and digests.
 
 from __future__ import annotations
 
+import html
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER_END = "\r\n\r\n"
-# Named character references with a meaning in plain text; numbered ones go by rule.
-REFERENCES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
 BLOCKS = "p|div|br|h[1-6]|li|ul|ol|tr|table|title|article|section|nav|header|footer|blockquote|pre"
 
 
-def visible_text(html: Column) -> Column:
+def visible_text(page: Column) -> Column:
     """The text of a page without markup, scripts and styles; blocks begin a new line."""
     steps = [(r"(?is)<!--.*?-->|<(script|style|template)\b.*?</\1\s*>", " "), (r"\s+", " "),
              (rf"(?i)</?(?:{BLOCKS})\b[^>]*>", "\n"), (r"<[a-zA-Z/!?][^>]*>", "")]
-    text = reduce(lambda value, step: F.regexp_replace(value, *step), steps, html)
-    for name, character in REFERENCES.items():
-        text = F.replace(text, F.lit(name), F.lit(character))
-    # Between references by number every second part is a number.
-    parts = F.split(F.regexp_replace(text, r"&#(\d{1,6});", "\u0000#$1\u0000"), "\u0000")
-    numbered = F.array_join(F.transform(parts, lambda part: F.when(
-        part.rlike(r"^#\d{1,6}$"), _character(F.substring(part, 2, 6).cast("int"))).otherwise(part)), "")
-    text = F.when(text.contains("&#"), numbered).otherwise(text)
-    return F.trim(F.regexp_replace(F.replace(text, F.lit("&amp;"), F.lit("&")), r" *\n[ \n]*", "\n"),
-                  F.lit(" \n"))
+    text = _decoded(reduce(lambda value, step: F.regexp_replace(value, *step), steps, page))
+    return F.trim(F.regexp_replace(text, r" *\n[ \n]*", "\n"), F.lit(" \n"))
 
 
-def _character(point: Column) -> Column:
-    """The character of a code point below 2^16, by its UTF-16 bytes."""
-    return F.decode(F.unhex(F.lpad(F.hex(point % 65536), 4, "0")), "UTF-16BE")
+def _decoded(text: Column) -> Column:
+    """The text with its character references, named or by number, replaced as browsers do."""
+
+    @F.arrow_udf("string")
+    def decode(texts: pa.Array) -> pa.Array:
+        return pa.array([value and html.unescape(value.replace("&nbsp;", " "))
+                         for value in texts.to_pylist()], pa.string())
+
+    return decode(text)
 
 
 def _record_id(source: Column, kind: str) -> Column:
@@ -69,16 +67,18 @@ def derived_records(responses: DataFrame) -> DataFrame:
         F.when(split > 0, F.substring("content", F.lit(1), split - 1)).otherwise("").alias("http_header"),
         F.when(split > 0, F.substring("content", split + 4, F.length("content"))).otherwise("").alias("page"))
     digest = F.concat(F.lit("sha256:"), F.sha2("page", 256))
-    title = F.trim(F.regexp_replace(F.regexp_extract("page", r"(?is)<title[^>]*>(.*?)</title", 1), r"\s+", " "))
+    title = _decoded(F.regexp_extract("page", r"(?is)<title[^>]*>(.*?)</title", 1))
+    pages = pages.withColumns({"text": visible_text(F.col("page")),
+                               "title": F.trim(F.regexp_replace(title, r"\s+", " "))})
     fields = {
         "http-status": F.regexp_extract("http_header", r"^HTTP/\S+ +(\d+)", 1),
         "http-content-type": _header("Content-Type"), "http-server": _header("Server"),
-        "http-last-modified": _header("Last-Modified"), "title": title,
+        "http-last-modified": _header("Last-Modified"), "title": F.col("title"),
         "language": F.regexp_extract("page", r"(?i)<html[^>]*\slang=[\"']?([\w-]+)", 1),
         "outlinks": F.regexp_count("page", F.lit(r"(?i)<a\s[^>]*href=")).cast("string")}
     described = F.concat_ws("\r\n", *[
         F.when(value != "", F.concat(F.lit(f"{name}: "), value)) for name, value in fields.items()])
-    kinds = {"conversion": ("text/plain; charset=utf-8", visible_text(F.col("page"))),
+    kinds = {"conversion": ("text/plain; charset=utf-8", F.col("text")),
              "metadata": ("application/warc-fields", F.concat(described, F.lit("\r\n")))}
     ids = {kind: _record_id(F.col("record_id"), kind) for kind in kinds}
     records = [F.struct(

@@ -21,7 +21,7 @@ def test_records_refer_to_their_response(spark):
     text, about = got["<a>", "conversion"], got["<a>", "metadata"]
     assert text.content == "A & B\nHead\nOne bold word é€ 2 < 3 &lt;\nnext linelink".replace("linelink", "line link")
     assert about.content.split("\r\n") == [
-        "http-status: 404", "http-content-type: text/html", "http-server: s1", "title: A &amp; B",
+        "http-status: 404", "http-content-type: text/html", "http-server: s1", "title: A & B",
         "language: en", "outlinks: 1", ""]
     assert text.concurrent_to == about.record_id and about.concurrent_to == text.record_id
     assert text.payload_digest == "sha256:" + hashlib.sha256(PAGE.encode()).hexdigest()
@@ -35,6 +35,16 @@ def test_records_refer_to_their_response(spark):
     assert "WARC-Refers-To: <a>" in head
 
 
+def test_all_character_references_are_decoded(spark):
+    page = "<title>Caf&eacute;&#13;&#10;x: &#x2019;</title><p>&copy; 2 &middot; it&#x2019;s &#128512; &amp;copy;</p>"
+    rows = [("<a>", "http://x/", "d1", f"{HEADER}\r\n\r\n{page}")]
+    records = derived_records(spark.createDataFrame(
+        rows, "record_id string, target_uri string, date string, content string"))
+    got = {r.record_type: r.content for r in records.collect()}
+    assert got["conversion"].endswith("\n© 2 · it’s 😀 &copy;")
+    assert "title: Café x: ’\r\n" in got["metadata"]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "record_id string, target_uri string, date string, content string")
     assert derived_records(empty).count() == 0
