@@ -44,10 +44,14 @@ def _record_id(source: Column, kind: str) -> Column:
         F.lit(">"))
 
 
-def _header(name: str) -> Column:
-    """The value of an HTTP header in ``http_header``; null if it is missing."""
-    found = F.regexp_extract("http_header", rf"(?im)^{name}[ \t]*:[ \t]*([^\r\n]*)", 1)
-    return F.when(found != "", found)
+def _header_fields() -> Column:
+    """All fields of ``http_header`` in their order, a line each, as ``http-`` and their name."""
+    unfolded = F.regexp_replace("http_header", r"\r?\n[ \t]+", " ")
+    lines = F.filter(F.split(F.regexp_replace(unfolded, r"^HTTP/[^\r\n]*", ""), r"\r?\n"),
+                     lambda line: F.trim(line) != "")
+    return F.array_join(F.transform(lines, lambda line: F.concat(
+        F.lit("http-"), F.lower(F.trim(F.regexp_extract(line, "^[^:]*", 0))), F.lit(": "),
+        F.trim(F.regexp_extract(line, "^[^:]*:(.*)", 1), F.lit(" \t")))), "\r\n")
 
 
 def derived_records(responses: DataFrame) -> DataFrame:
@@ -71,13 +75,13 @@ def derived_records(responses: DataFrame) -> DataFrame:
     pages = pages.withColumns({"text": visible_text(F.col("page")),
                                "title": F.trim(F.regexp_replace(title, r"\s+", " "))})
     fields = {
+        "http-status-line": F.regexp_extract("http_header", r"^HTTP/[^\r\n]*", 0),
         "http-status": F.regexp_extract("http_header", r"^HTTP/\S+ +(\d+)", 1),
-        "http-content-type": _header("Content-Type"), "http-server": _header("Server"),
-        "http-last-modified": _header("Last-Modified"), "title": F.col("title"),
+        "": _header_fields(), "title": F.col("title"),
         "language": F.regexp_extract("page", r"(?i)<html[^>]*\slang=[\"']?([\w-]+)", 1),
         "outlinks": F.regexp_count("page", F.lit(r"(?i)<a\s[^>]*href=")).cast("string")}
     described = F.concat_ws("\r\n", *[
-        F.when(value != "", F.concat(F.lit(f"{name}: "), value)) for name, value in fields.items()])
+        F.when(value != "", F.concat(F.lit(name and f"{name}: "), value)) for name, value in fields.items()])
     kinds = {"conversion": ("text/plain; charset=utf-8", F.col("text")),
              "metadata": ("application/warc-fields", F.concat(described, F.lit("\r\n")))}
     ids = {kind: _record_id(F.col("record_id"), kind) for kind in kinds}
@@ -97,7 +101,8 @@ def serialized(records: DataFrame) -> DataFrame:
     """``record_id`` and ``record``: the records as they stand in a WARC/1.1 file."""
     headers = {"WARC-Type": "record_type", "WARC-Record-ID": "record_id", "WARC-Refers-To": "refers_to",
                "WARC-Concurrent-To": "concurrent_to", "WARC-Target-URI": "target_uri",
-               "WARC-Date": "date", "WARC-Block-Digest": "block_digest", "Content-Type": "content_type"}
+               "WARC-Date": "date", "WARC-Block-Digest": "block_digest",
+               "WARC-Payload-Digest": "payload_digest", "Content-Type": "content_type"}
     lines = [F.concat(F.lit(f"{name}: "), F.col(column)) for name, column in headers.items()]
     size = F.concat(F.lit("Content-Length: "), F.octet_length("content").cast("string"))
     return records.select("record_id", F.concat(

@@ -21,7 +21,7 @@ def test_records_refer_to_their_response(spark):
     text, about = got["<a>", "conversion"], got["<a>", "metadata"]
     assert text.content == "A & B\nHead\nOne bold word é€ 2 < 3 &lt;\nnext linelink".replace("linelink", "line link")
     assert about.content.split("\r\n") == [
-        "http-status: 404", "http-content-type: text/html", "http-server: s1", "title: A & B",
+        "http-status-line: HTTP/1.1 404 Not Found", "http-status: 404", "http-content-type: text/html", "http-server: s1", "title: A & B",
         "language: en", "outlinks: 1", ""]
     assert text.concurrent_to == about.record_id and about.concurrent_to == text.record_id
     assert text.payload_digest == "sha256:" + hashlib.sha256(PAGE.encode()).hexdigest()
@@ -32,7 +32,17 @@ def test_records_refer_to_their_response(spark):
     head, _, rest = written.partition("\r\n\r\n")
     size = int(head.split("Content-Length: ")[1])
     assert rest.encode()[:size].decode() == text.content and rest.encode()[size:] == b"\r\n\r\n"
-    assert "WARC-Refers-To: <a>" in head
+    assert "WARC-Refers-To: <a>" in head and f"WARC-Payload-Digest: {text.payload_digest}" in head
+
+
+def test_the_whole_source_header_is_kept(spark):
+    header = f"{HEADER}\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2;\r\n  Path=/\r\nETag:\"x:y\""
+    rows = [("<a>", "http://x/", "d1", f"{header}\r\n\r\n<p>x</p>")]
+    records = derived_records(spark.createDataFrame(
+        rows, "record_id string, target_uri string, date string, content string"))
+    about = records.where("record_type = 'metadata'").first().content.split("\r\n")
+    assert about[2:7] == ["http-content-type: text/html", "http-server: s1", "http-set-cookie: a=1",
+                          "http-set-cookie: b=2; Path=/", 'http-etag: "x:y"']
 
 
 def test_all_character_references_are_decoded(spark):
