@@ -25,6 +25,7 @@ from orderstar.llm.words import KeyPositions
 
 ORDER = 3  # longest context, in bytes
 LEARNED_CHARACTERS = 12_000_000  # of training text, shared equally by the languages
+PIECE_CHARACTERS = 1000  # of a text, drawn together
 UNDETERMINED = "und"
 START = b"\n" * ORDER  # stands before every text
 
@@ -111,25 +112,45 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 "language": [str(language)] * len(string), "string": string, "count": count})
 
 
+def _drawn_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of each text that ``drawn`` numbers, or the whole text where it is null."""
+    for batch in batches:
+        for language, text, drawn in zip(*(batch.column(n) for n in ("language", "text", "drawn"))):
+            value, numbers = text.as_py(), drawn.as_py()
+            pieces = [value] if numbers is None else [
+                value[n * PIECE_CHARACTERS:(n + 1) * PIECE_CHARACTERS] for n in numbers]
+            yield pa.RecordBatch.from_pydict({
+                "language": pa.array([language.as_py()] * len(pieces), pa.string()),
+                "text": pa.array(pieces, pa.string())})
+
+
 def learn_languages(texts: DataFrame, text: str = "text", language: str = "lang",
                     characters: int = LEARNED_CHARACTERS) -> LanguageModels:
     """Count the byte contexts of each language in labelled texts.
 
     Rows without a text or a language take no part. The languages share ``characters``
-    equally; of a language with more text, whole texts are drawn by their hash. So the
+    equally; of a language with more text, pieces of texts are drawn by a hash of text and
+    place, so that a few long texts give their share too. Copies of a text count once. So the
     counts, which the driver freezes, are bounded whatever the size of the table.
     """
     labelled = (texts.select(F.col(text).alias("text"), F.col(language).alias("language"))
-                .where((F.length("text") > 0) & F.col("language").isNotNull()))
-    sizes = {r.language: r.size for r in labelled.groupBy("language").agg(
-        F.sum(F.length("text")).alias("size")).collect()}
+                .where((F.length("text") > 0) & F.col("language").isNotNull())
+                .withColumn("twin", F.xxhash64("text")))
+    sizes = {r.language: r.size for r in labelled.groupBy("language", "twin").agg(
+        F.max(F.length("text")).alias("size")).groupBy("language").agg(
+        F.sum("size").alias("size")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModels([], [], [], [])
     share = F.create_map(*[F.lit(x) for name in languages for x in (
         name, min(1.0, characters / len(languages) / sizes[name]))])
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("language")]
-                           * float(1 << 30))
+    part = share[F.col("language")]
+    pieces = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / PIECE_CHARACTERS).cast("int"))
+    numbers = F.when(part < 1, F.filter(pieces, lambda number: F.pmod(
+        F.xxhash64("twin", number), F.lit(1 << 30)) < part * float(1 << 30)))
+    drawn = (labelled.select("language", "text", numbers.alias("drawn"))
+             .where(F.col("drawn").isNull() | (F.size("drawn") > 0))
+             .mapInArrow(_drawn_pieces, "language string, text string").distinct())
     counts = (drawn.mapInArrow(_count_strings, "language string, string long, count long")
               .groupBy("language", "string").agg(F.sum("count").alias("count")).toArrow())
     number = {name: n for n, name in enumerate(languages)}

@@ -1,6 +1,7 @@
 """Language identification: exact code lengths, held-out accuracy and odd texts."""
 
 import os
+import random
 from collections import Counter, defaultdict
 from math import log2
 
@@ -65,3 +66,17 @@ def test_held_out_accuracy(spark, data_dir):
     right = document_languages(spark, folder).where("held_out").join(known, "doc_id").agg(
         F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.98
+
+
+def test_long_texts_and_copies_give_their_share(spark):
+    draw = random.Random(4)
+
+    def text(letters, words):
+        return " ".join("".join(draw.choices(letters, k=5)) for _ in range(words))
+
+    rows = [(text("abcde", 60_000), "long"), *[(text("fghij", 900), "copied")] * 80,
+            *[(text("klmno", 200), "short") for _ in range(300)]]
+    models = learn_languages(spark.createDataFrame(rows, "text string, lang string"), characters=30_000)
+    bits = models.code_lengths([text(letters, 20).encode() for letters in ("fghij", "abcde", "klmno")])
+    assert [models.languages[n] for n in bits.argmin(axis=1)] == ["copied", "long", "short"]
+    assert bits.min(axis=1).max() < 120 * 4
