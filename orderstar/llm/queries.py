@@ -1,24 +1,32 @@
 """The training-data operators over whole tables: one ``fn(spark, folder)`` per query.
 
-``folder`` holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet.
+``folder`` holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet. The
+environment variable TOKENIZER_DIR names the folder of tokenizer files.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.llm.alignment import align_tokens, with_link_counts
 from orderstar.llm.byte_pairs import encode_and_decode
 from orderstar.llm.fingerprints import fingerprint, likeness, with_next_text
 from orderstar.llm.languages import identify_languages, learn_languages
 from orderstar.llm.language_model import learn_language_model, score_texts
+from orderstar.llm.mixing import mix_sources
 from orderstar.llm.near_copies import near_copies
 from orderstar.llm.packing import pack, token_count
 from orderstar.llm.passages import repeated_passages
 from orderstar.llm.quality import learn_quality, score_quality
-from orderstar.llm.texts import hash_remainder, read_table
+from orderstar.llm.texts import hash_remainder, read_table, stored
 from orderstar.llm.top_scores import top_scores
+from orderstar.llm.whitening import whiten
+from orderstar.operators.keys import global_positions
 
+MIX_WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in order of their names, over and over
 GOOD_QUALITY = 0.7  # lowest score of a document that is predicted good
 
 
@@ -110,3 +118,42 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix that is as large as all documents.
+
+    Sources in order of their names, null last, weigh as ``MIX_WEIGHTS`` says.
+    """
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    documents = read_table(spark, folder, "documents").select(
+        F.col("doc_id").alias("key"), "source", words.alias("words")).checkpoint()
+    names = global_positions(documents.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weights = names.select("source", F.get(F.array(*map(F.lit, MIX_WEIGHTS)), (
+        (F.col("position") - 1) % len(MIX_WEIGHTS)).cast("int")).alias("weight"))
+    return mix_sources(documents, weights).groupBy("row").agg(
+        F.first("key").alias("doc_id"), F.first("words").alias("size"),
+        F.first("source_words").alias("source_size"), F.first("target").alias("target"),
+        F.sum("taken").alias("taken"), F.first("source").alias("source")).drop("row")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding on a grid of 64 steps.
+
+    The mean is taken off, so it makes no difference where the grid begins.
+    """
+    vectors = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("key"), F.col("embedding").alias("vector"))
+    return whiten(vectors).withColumnsRenamed({"key": "vec_id", "rows": "n"})
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model overlap in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    documents = read_table(spark, folder, "documents").select(F.col("doc_id").alias("key"), "text")
+    aligned = align_tokens(documents, os.path.join(tokenizers, "byte_bpe_50k.json"),
+                           os.path.join(tokenizers, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(stored(aligned.withColumn("groups", digest), "aligned-tokens")).select(
+        F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))

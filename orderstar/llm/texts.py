@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderstar.session import checkpoint_root
+
 BLOCK_BYTES = 2 << 20  # of text that one numpy step handles at once
 
 BROADCAST_ROWS = 2_000_000  # of a few numbers each; larger tables are joined by a shuffle
@@ -47,3 +50,24 @@ def small_side(frame: DataFrame, size: Column | None = None) -> DataFrame:
     """
     rows = frame.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written below the checkpoint folder as Parquet and read again.
+
+    Like ``checkpoint``, but compressed, and a reader opens only the columns that it needs.
+    """
+    path = f"{checkpoint_root(frame.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def least_count(counts: DataFrame, most: int) -> int:
+    """The smallest ``count`` that ``most`` rows at most reach."""
+    # There are at most as many different counts as the square root of twice their sum.
+    sizes = counts.groupBy("count").agg(F.count("*").alias("rows")).toPandas().sort_values(
+        "count", ascending=False)
+    if sizes.empty:
+        return 1
+    fits = sizes["rows"].cumsum() <= most
+    return int(sizes["count"][fits].min()) if fits.any() else int(sizes["count"].max()) + 1
