@@ -6,8 +6,8 @@ start of a token is the last one that starts no later, which a merge by position
 texts of a batch at once. Two tokens overlap if one of them covers the start of the other.
 Where tokens of both sides end together, the text falls into groups.
 
-Neither tokenizer joins a space to what stands before it. So the text is cut before each run of
-spaces, and every different piece of a batch is encoded once.
+Neither tokenizer joins a space to what stands before it. So the texts are cut into words before
+each run of spaces, and every different word of a batch is encoded once.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
@@ -31,7 +32,8 @@ from orderstar.llm.byte_pairs import SPLIT_PATTERN, byte_characters
 from orderstar.llm.texts import least_count, text_blocks
 from orderstar.llm.words import KeyPositions
 
-LONG_WORD = 100_000  # characters; the faster encoder can't take much longer runs of spaces
+BLOCK_TEXT = 4 << 20  # characters of text that are aligned together
+LONG_WORD = 50_000  # characters; the faster encoder fails on far longer runs of white space
 HELD_PAIRS = 4_000_000  # of the most frequent token pairs travel to every task; others are joined
 
 ALIGNED = ("key long, n_a long, n_b long, n_groups long, groups string, "
@@ -51,11 +53,14 @@ class ByteLevel:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, number in ranks.items():
             self.bytes[number] = token
+        self.widths = np.array([*map(len, self.bytes)])
         self.fast = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [self.fast.encode_ordinary(word) if len(word) < LONG_WORD
-                else self.whole.encode(word, add_special_tokens=False).ids for word in words]
+    def encode(self, text: str) -> list[int]:
+        return self.fast.encode_ordinary(text)
+
+    def encode_word(self, word: str) -> list[int]:
+        return self.whole.encode(word, add_special_tokens=False).ids
 
 
 class PieceModel:
@@ -69,11 +74,13 @@ class PieceModel:
         self.space = self.model.piece_to_id("▁")
         self.bytes = [bytes.fromhex(piece[3:5]) if re.fullmatch("<0x[0-9A-F]{2}>", piece)
                       else piece.replace("▁", " ").encode() for piece in pieces]
+        self.widths = np.array([*map(len, self.bytes)])
+
+    def encode(self, text: str) -> list[int]:
+        """The pieces of a text that starts with a space."""
+        return self.model.encode(text[1:]) or [self.space]
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """The pieces of words that start with a space."""
-        found = self.model.encode([word[1:] for word in words], num_threads=1)
-        return [pieces or [self.space] for pieces in found]
+    encode_word = encode
 
 
 @lru_cache(maxsize=1)
@@ -81,6 +88,39 @@ def _models(byte_level: str, piece_model: str) -> tuple[ByteLevel, PieceModel]:
     return ByteLevel(byte_level), PieceModel(piece_model)
 
 
+@dataclass
+class Words:
+    """The different words of a batch as one side encodes them."""
+
+    ids: np.ndarray
+    start: np.ndarray  # of each word's tokens in ``ids``
+    size: np.ndarray
+    spelt: np.ndarray  # whether the tokens have the word's own bytes
+
+    @classmethod
+    def encode(cls, side: ByteLevel | PieceModel, words: pa.StringArray) -> Words:
+        lengths = pc.binary_length(words).to_numpy()
+        # Words that are not blank or very long are encoded as one text.
+        joined = ~(pc.utf8_is_space(words).to_numpy(zero_copy_only=False) | (lengths >= LONG_WORD))
+        text = "".join(words.filter(pa.array(joined)).to_pylist())
+        ids = np.array(side.encode(text) if text else [], np.int32)
+        if b"".join(map(side.bytes.__getitem__, ids.tolist())) != text.encode():
+            joined[:], ids = False, ids[:0]
+        size, spelt = np.zeros(len(words), np.int64), np.ones(len(words), bool)
+        ends = np.searchsorted(np.cumsum(side.widths[ids]), np.cumsum(lengths[joined])) + 1
+        size[joined] = np.diff(ends, prepend=0)
+        parts = [ids]
+        for at in np.flatnonzero(~joined).tolist():
+            word = words[at].as_py()
+            own = side.encode_word(word)
+            size[at], spelt[at] = len(own), b"".join(map(side.bytes.__getitem__, own)) == word.encode()
+            parts.append(np.array(own, np.int32))
+        order = np.r_[np.flatnonzero(joined), np.flatnonzero(~joined)]
+        start = np.zeros(len(words), np.int64)
+        start[order] = np.cumsum(size[order]) - size[order]
+        return cls(np.concatenate(parts), start, size, spelt)
+
+
 @dataclass
 class Tokens:
     """The tokens of one side, text by text; ``start`` is the byte of the batch they start at."""
@@ -90,14 +130,11 @@ class Tokens:
     start: np.ndarray
 
     @classmethod
-    def of_words(cls, encoded: list[list[int]], words: np.ndarray, text: np.ndarray,
-                 widths: np.ndarray) -> Tokens:
-        """``words`` numbers the encoded words in the order in which they stand in the texts."""
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32, sizes.sum())
-        counts = sizes[words]
-        shift = (np.cumsum(sizes) - sizes)[words] - (np.cumsum(counts) - counts)
-        ids = flat[np.arange(counts.sum()) + np.repeat(shift, counts)]
+    def of_texts(cls, encoded: Words, words: np.ndarray, text: np.ndarray, widths: np.ndarray) -> Tokens:
+        """``words`` has the number of each word in the order of the texts, ``text`` its text."""
+        counts = encoded.size[words]
+        shift = encoded.start[words] - (np.cumsum(counts) - counts)
+        ids = encoded.ids[np.arange(counts.sum()) + np.repeat(shift, counts)]
         return cls(ids, np.repeat(text, counts), np.cumsum(widths[ids]) - widths[ids])
 
 
@@ -134,24 +171,21 @@ def align_tokens(texts: DataFrame, byte_level: str, piece_model: str) -> DataFra
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side_a, side_b = _models(byte_level, piece_model)
-        widths_a, widths_b = (np.array([*map(len, side.bytes)]) for side in (side_a, side_b))
-        most = max(len(widths_a), len(widths_b))
+        most = max(len(side_a.bytes), len(side_b.bytes))
         numbers = np.array([[f"{n}{end}" for n in range(most)] for end in ",|;"], object)
         for batch in batches:
             done = 0
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), BLOCK_TEXT):
                 cut = [re.findall(" *[^ ]+| +$", f" {text}") if text else [] for text in block]
                 found = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
-                words, distinct = found.indices.to_numpy(), found.dictionary.to_pylist()
+                words, distinct = found.indices.to_numpy(), found.dictionary
                 text = np.repeat(np.arange(len(block)), [*map(len, cut)])
-                encoded = [side.encode(distinct) for side in (side_a, side_b)]
-                spelt = np.array([all(b"".join(map(side.bytes.__getitem__, ids)) == word.encode()
-                                      for side, ids in zip((side_a, side_b), both))
-                                  for word, *both in zip(distinct, *encoded)], bool)
+                in_a, in_b = Words.encode(side_a, distinct), Words.encode(side_b, distinct)
+                spelt = in_a.spelt & in_b.spelt
                 whole = np.bincount(text[~spelt[words]], minlength=len(block)) == 0
                 words, text = words[whole[text]], text[whole[text]]
-                a = Tokens.of_words(encoded[0], words, text, widths_a)
-                b = Tokens.of_words(encoded[1], words, text, widths_b)
+                a = Tokens.of_texts(in_a, words, text, side_a.widths)
+                b = Tokens.of_texts(in_b, words, text, side_b.widths)
                 of_a, start_of_a = _covering(a, b)
                 of_b, start_of_b = _covering(b, a)
                 # Tokens that start together overlap in both directions; they also begin a group.
