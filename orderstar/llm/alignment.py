@@ -32,7 +32,8 @@ from orderstar.llm.byte_pairs import SPLIT_PATTERN, byte_characters
 from orderstar.llm.texts import least_count, text_blocks
 from orderstar.llm.words import KeyPositions
 
-BLOCK_TEXT = 4 << 20  # characters of text that are aligned together
+BLOCK_TEXT = 1 << 20  # characters of text that are aligned together
+BLOCK_LINKS = 1 << 20  # that are looked up together
 LONG_WORD = 50_000  # characters; the faster encoder fails on far longer runs of white space
 HELD_PAIRS = 4_000_000  # of the most frequent token pairs travel to every task; others are joined
 
@@ -232,20 +233,26 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
         np.append(head["best"].to_numpy(), False)))
 
     @F.arrow_udf("n_best long, count_sum long, others array<long>")
-    def look_up(linked_a: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def look_up(linked: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known, count, best = held.value
-        for ids_a, ids_b in linked_a:
-            sizes = ids_a.value_lengths().to_numpy(zero_copy_only=False)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            pairs = (ids_a.flatten().to_numpy().astype(np.int64) << 32) + ids_b.flatten().to_numpy()
-            at = known.find(pairs)
-            other = at == len(count) - 1
-            others = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(
-                text[other], minlength=len(sizes)))], pa.int32()), pairs[other])
-            yield pa.StructArray.from_arrays([
-                pa.array(np.bincount(text[best[at]], minlength=len(sizes))),
-                pa.array(np.bincount(text, count[at], len(sizes)).astype(np.int64)), others],
-                ["n_best", "count_sum", "others"])
+        for ids_a, ids_b in linked:
+            links = ids_a.value_lengths().to_numpy(zero_copy_only=False)
+            # Rows that have about ``BLOCK_LINKS`` links together are looked up at once.
+            part = np.cumsum(links) // BLOCK_LINKS
+            found = [(np.empty(0, np.int64),) * 4]
+            for at in np.unique(part, return_index=True)[1].tolist():
+                rows = int((part == part[at]).sum())
+                text = np.repeat(np.arange(rows), links[at:at + rows])
+                pairs = (ids_a.slice(at, rows).flatten().to_numpy().astype(np.int64) << 32) + ids_b.slice(
+                    at, rows).flatten().to_numpy()
+                place = known.find(pairs)
+                other = place == len(count) - 1
+                found.append((np.bincount(text[best[place]], minlength=rows),
+                              np.bincount(text, count[place], rows).astype(np.int64),
+                              np.bincount(text[other], minlength=rows), pairs[other]))
+            n_best, total, sizes, pairs = map(np.concatenate, zip(*found))
+            yield pa.StructArray.from_arrays([pa.array(n_best), pa.array(total), pa.ListArray.from_arrays(
+                pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pairs)], ["n_best", "count_sum", "others"])
 
     kept = [c for c in aligned.columns if c not in ("linked_a", "linked_b")]
     found = aligned.select(F.struct(*kept, F.size("linked_a").cast("long").alias("n_links")).alias("row"),

@@ -5,14 +5,15 @@ Single words are counted exactly. Counts of word pairs are rounded down to power
 for one level after the other until the filter says no. Pairs are discounted, and what that
 frees is shared out by single-word probability, so a text's probability is smoothed.
 
-The commonest words, and the filter with the commonest pairs of them, have a fixed largest
-size and travel to every task. All other words and pairs stay distributed and are joined, so
-the scores are the same wherever a count lies.
+The commonest words, and a filter with their commonest pairs, have a fixed largest size and
+travel to every task. The other pairs of common words lie in as many further parts of the filter
+as they need; these stay where they are stored, and questions are sent to them. Rarer words, and
+the pairs that have one, are few of all words in a text; they are stored as rows and joined. A
+filter takes an absent pair for a present one in 1 of 200 cases, in every part alike.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.texts import text_blocks
+from orderstar.llm.texts import least_count, stored, text_blocks
 from orderstar.llm.words import KeyPositions, mixed, sequence_hashes
-from orderstar.session import checkpoint_root
 
 COMMON_WORDS = 1 << 19  # at most so many words travel to every task
-FILTER_ENTRIES = 12_000_000  # at most; rarer pairs than fit are joined
+FILTER_ENTRIES = 12_000_000  # of the filter that travels, at most
+PART_ENTRIES = 1_000_000  # of each part of the filter that stays where it is, about
+PART_QUESTIONS = 4_000_000  # that one task puts to a part, about
 BITS_PER_ENTRY = 12
 PROBES = 5  # bits per entry that are set: 1 in 200 absent entries seems present
-SHARDS = 64  # parts of the filter that are built at once
+SHARDS = 64  # parts of the filter that travels
 LEVEL = 1.5
 DISCOUNT = 0.75
 
@@ -57,9 +59,19 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, ends, END), ends + np.arange(1, len(texts) + 1)
 
 
+def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
+    """The number of the shard that has each pair of common words."""
+    return ((pairs >> _ID_BITS) + pairs) % shards
+
+
+def _shard_column(pair: Column, shards: int) -> Column:
+    """``_shard`` of a column."""
+    return (F.shiftright(pair, _ID_BITS) + pair) % shards
+
+
 @dataclass
 class PairFilter:
-    """The log-frequency Bloom filter; all bits of a pair lie in one shard."""
+    """The log-frequency Bloom filter, or a shard of it; all bits of a pair lie in one shard."""
 
     bits: np.ndarray  # of bytes, one row per shard
     least: float  # count of level 1
@@ -69,10 +81,6 @@ class PairFilter:
         return (mixed(pairs.astype(np.uint64) * np.uint64(1024) + salt)
                 & np.uint64(self.bits.shape[1] * 8 - 1)).astype(np.int64)
 
-    @staticmethod
-    def shard(pairs: np.ndarray) -> np.ndarray:
-        return ((pairs >> _ID_BITS) + pairs) % SHARDS
-
     def add(self, pairs: np.ndarray, levels: np.ndarray) -> None:
         """Enter pairs of the only shard that this part of the filter has."""
         for level in range(1, int(levels.max(initial=0)) + 1):
@@ -89,7 +97,8 @@ class PairFilter:
             level = int(levels[present[0]]) + 1
             for probe in range(PROBES):
                 place = self._places(pairs[present], level, probe)
-                held = self.bits[self.shard(pairs[present]), place >> 3] >> (place & 7).astype(np.uint8)
+                held = self.bits[_shard(pairs[present], len(self.bits)), place >> 3] >> (
+                    place & 7).astype(np.uint8)
                 present = present[held & 1 > 0]
             levels[present] = level
         return np.where(levels > 0, self.least * LEVEL ** (levels - 1), 0)
@@ -97,9 +106,10 @@ class PairFilter:
 
 @dataclass
 class LanguageModel:
-    """The arrays have the common words, ``pairs`` their commonest pairs, ``others`` the rest.
+    """The arrays have the common words, ``pairs`` their commonest pairs, ``parts`` their others.
 
-    ``others`` has a row per ``key``, of a word or a pair. A word adds ``base``, the logarithm
+    ``parts`` has ``shards`` rows at most, with the ``bits`` of each ``shard``. ``others`` has a row
+    per ``key``, of a rarer word or of a pair that has one. A word adds ``base``, the logarithm
     of its count and one, to both scores of a text; a pair has 0. Either also adds ``more`` to
     the smoothed score.
     """
@@ -111,17 +121,8 @@ class LanguageModel:
     common_counts: np.ndarray
     left_over: np.ndarray  # share of the probability after a word that single words get
     pairs: PairFilter
-
-
-def _least_count(counts: DataFrame, most: int) -> int:
-    """The smallest count that ``most`` rows at most reach."""
-    # There are at most as many different counts as the square root of twice their sum.
-    sizes = counts.groupBy("count").agg(F.count("*").alias("rows")).toPandas().sort_values(
-        "count", ascending=False)
-    if sizes.empty:
-        return 1
-    fits = sizes["rows"].cumsum() <= most
-    return int(sizes["count"][fits].min()) if fits.any() else int(sizes["count"].max()) + 1
+    parts: DataFrame
+    shards: int
 
 
 def _lowest_level(pairs: DataFrame) -> int:
@@ -132,6 +133,39 @@ def _lowest_level(pairs: DataFrame) -> int:
     return 1 + int(np.argmax(entries[1:] <= FILTER_ENTRIES))
 
 
+def _shard_bytes(entries: float) -> int:
+    return 1 << max(3, int(np.ceil(np.log2(max(1, entries) * BITS_PER_ENTRY / 8))))
+
+
+def _filter_shards(pairs: DataFrame, shards: int, entries: float) -> DataFrame:
+    """The ``bits`` of each ``shard`` with pairs in it, of the columns ``pair`` and ``level``.
+
+    A shard has the size for so many ``entries``.
+    """
+    size = _shard_bytes(entries)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, part = -1, PairFilter(np.zeros((1, size), np.uint8), 1.0)
+
+        def built() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"shard": [number], "bits": [part.bits.tobytes()]})
+
+        for batch in batches:
+            pair, level, shard = (batch.column(n).to_numpy() for n in ("pair", "level", "shard"))
+            for at in np.unique(shard).tolist():  # ascending, as the rows are
+                if at != number:
+                    if number >= 0:
+                        yield built()
+                    number, part.bits[:] = at, 0
+                part.add(pair[shard == at], level[shard == at])
+        if number >= 0:
+            yield built()
+
+    shard = _shard_column(F.col("pair"), shards)
+    return (pairs.withColumn("shard", shard).repartition(shards, "shard").sortWithinPartitions("shard")
+            .mapInArrow(build, "shard long, bits binary"))
+
+
 def _with_word_before(known: KeyPositions, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By token: the token before it, and itself; common words by number, others by hash."""
     words = np.r_[END, words]  # every text but the first follows the END of another
@@ -165,7 +199,7 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
     counts = (texts.mapInArrow(count_tokens, "token long, count long").groupBy("token")
               .agg(F.sum("count").alias("count")).checkpoint())
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    head = counts.where(F.col("count") >= _least_count(counts, COMMON_WORDS)).toArrow()
+    head = counts.where(F.col("count") >= least_count(counts, COMMON_WORDS)).toArrow()
     common = KeyPositions(head["token"].to_numpy())
     common_counts = np.append(head["count"].to_numpy(), 0)
     shared = spark.sparkContext.broadcast(common)
@@ -183,65 +217,71 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
     held = F.pow(F.lit(LEVEL), F.col("level") - 1) - DISCOUNT
     pairs = (texts.mapInArrow(count_pairs, "before long, word long, count long")
              .groupBy("before", "word").agg(F.sum("count").alias("count")))
-    # There are nearly as many pairs as words of text; Parquet takes a third of a checkpoint.
-    stored = f"{checkpoint_root(spark)}/word-pairs-{uuid.uuid4().hex}"
-    pairs.write.parquet(stored)
-    pairs = spark.read.parquet(stored).withColumn("level", level)
+    pairs = stored(pairs, "word-pairs").withColumn("level", level)
     # Every occurrence of a word comes before one other, so the pairs also have its count.
     words = pairs.groupBy("before").agg(F.sum("count").alias("count"), F.sum(held).alias("mass")).select(
         F.col("before").alias("id"), "count", (1 - F.col("mass") / F.col("count")).alias("left_over")
     ).checkpoint()
     both_common = F.greatest("before", "word") < int(END)
     lowest = _lowest_level(pairs.where(both_common))
-    kept = pairs.where(both_common & (F.col("level") >= lowest)).select(
-        _pair_key().alias("pair"), (F.col("level") - (lowest - 1)).alias("level"))
-    least = LEVEL ** (lowest - 1)
-    entries = kept.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    shard_bytes = 1 << max(3, int(np.ceil(np.log2(max(1, entries) * BITS_PER_ENTRY / SHARDS / 8))))
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, PairFilter] = {}
-        for batch in batches:
-            pair, level, shard = (batch.column(n).to_numpy() for n in ("pair", "level", "shard"))
-            for number in np.unique(shard).tolist():
-                part = parts.setdefault(number, PairFilter(np.zeros((1, shard_bytes), np.uint8), least))
-                part.add(pair[shard == number], level[shard == number])
-        yield pa.RecordBatch.from_pydict({"shard": pa.array(list(parts), pa.int64()), "bits": pa.array(
-            [part.bits.tobytes() for part in parts.values()], pa.binary())})
-
-    shard = (F.shiftright("pair", _ID_BITS) + F.col("pair")) % SHARDS
-    bits = np.zeros((SHARDS, shard_bytes), np.uint8)
-    for row in (kept.withColumn("shard", shard).repartition(SHARDS, "shard")
-                .mapInArrow(build, "shard long, bits binary").toLocalIterator()):
+    common_pairs = pairs.where(both_common).select(_pair_key().alias("pair"), "level")
+    in_parts = common_pairs.where(F.col("level") < lowest)
+    shards = 1 + int(in_parts.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]) // PART_ENTRIES
+    parts = stored(_filter_shards(in_parts, shards, PART_ENTRIES), "pair-filter")
+    frequent = common_pairs.where(F.col("level") >= lowest).withColumn("level", F.col("level") - (lowest - 1))
+    entries = frequent.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    bits = np.zeros((SHARDS, _shard_bytes(entries / SHARDS)), np.uint8)
+    for row in _filter_shards(frequent, SHARDS, entries / SHARDS).toLocalIterator():
         bits[row.shard] = np.frombuffer(row.bits, np.uint8)
     numbered = words.where(F.col("id") < int(END)).toArrow()
     left_over = np.ones(len(common_counts))
     left_over[numbered["id"].to_numpy()] = numbered["left_over"].to_numpy()
 
     size = float(total + distinct + 1)
-    arrays = spark.sparkContext.broadcast((common_counts * left_over, size / (common_counts + 1)))
-
-    @F.arrow_udf("double")
-    def common_factor(before: pa.Array, word: pa.Array) -> pa.Array:
-        of_before, of_word = arrays.value
-        return pa.array(of_word[word.to_numpy()] / of_before[before.to_numpy()])
-
     before = words.select(F.col("id").alias("before"),
                           (F.col("count") * F.col("left_over")).alias("of_before"))
     word = words.select(F.col("id").alias("word"), (size / (F.col("count") + 1)).alias("of_word"))
     # A text's score has the share left over and the single word's probability for every pair.
     # What a pair adds to their logarithms makes it the logarithm of the smoothed probability.
-    none = F.lit(0.0).alias("base")
-    others = (
-        words.where(F.col("id") >= int(END)).select(
-            F.bitwise_not("id").alias("key"), F.log10(F.col("count") + 1).alias("base"),
-            F.log10("left_over").alias("more"))
-        .union(pairs.where(both_common & (F.col("level") < lowest)).select(
-            _pair_key(), none, F.log10(1 + held * common_factor("before", "word"))))
-        .union(pairs.where(~both_common).join(before, "before").join(word, "word").select(
-            _pair_key(), none, F.log10(1 + held * F.col("of_word") / F.col("of_before")))))
-    return LanguageModel(others, total, distinct, common, common_counts, left_over,
-                         PairFilter(bits, least))
+    others = words.where(F.col("id") >= int(END)).select(
+        F.bitwise_not("id").alias("key"), F.log10(F.col("count") + 1).alias("base"),
+        F.log10("left_over").alias("more")
+    ).union(pairs.where(~both_common).join(before, "before").join(word, "word").select(
+        _pair_key(), F.lit(0.0), F.log10(1 + held * F.col("of_word") / F.col("of_before"))))
+    return LanguageModel(stored(others, "rare-words"), total, distinct, common, common_counts, left_over,
+                         PairFilter(bits, LEVEL ** (lowest - 1)), parts, shards)
+
+
+def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
+    """What the pairs asked for add to the smoothed score of text ``id``, one row for each task.
+
+    ``questions`` has an ``id`` and a ``pair`` of common words that isn't in the filter that travels.
+    """
+    spark = questions.sparkSession
+    copies = 1 + questions.count() // (PART_QUESTIONS * model.shards)
+    size = float(model.tokens + model.distinct + 1)
+    factors = spark.sparkContext.broadcast((
+        model.common_counts * model.left_over, size / (model.common_counts + 1)))
+
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        text, more = np.empty(0, np.int64), np.empty(0)
+        if asked.num_rows and part.num_rows:
+            pairs = asked["pair"].to_numpy()
+            bits = np.frombuffer(part["bits"][0].as_py(), np.uint8)[None]
+            held = PairFilter(bits, 1.0).counts(pairs)
+            of_before, of_word = factors.value
+            seen = held > 0
+            before, word = pairs[seen] >> _ID_BITS, pairs[seen] & ((1 << _ID_BITS) - 1)
+            added = np.log10(1 + (held[seen] - DISCOUNT) * of_word[word] / of_before[before])
+            text, place = np.unique(asked["id"].to_numpy()[seen], return_inverse=True)
+            more = np.bincount(place, added, len(text))
+        return pa.table({"id": text, "more": more})
+
+    asked = questions.withColumn("shard", _shard_column(F.col("pair"), model.shards)).withColumn(
+        "copy", F.pmod(F.col("id"), F.lit(copies)))
+    parts = model.parts.withColumn("copy", F.explode(F.expr(f"sequence(0L, {copies - 1}L)")))
+    return asked.groupBy("shard", "copy").cogroup(parts.groupBy("shard", "copy")).applyInArrow(
+        answer, "id long, more double")
 
 
 def score_texts(texts: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -256,12 +296,13 @@ def score_texts(texts: DataFrame, model: LanguageModel, text: str = "text") -> D
         (model.common, model.common_counts, model.left_over, model.pairs))
     size = float(model.tokens + model.distinct + 1)
 
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, others array<long>")
+    @F.arrow_udf("n_tokens long, n_known long, base double, score double, others array<long>, "
+                 "asked array<long>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         common, counts, left_over, pairs = shared.value
         for batch in batches:
             results: list[list[np.ndarray]] = [[np.empty(0, kind)] for kind in (
-                np.int64, np.int64, np.float64, np.float64, np.int64, np.int64)]
+                np.int64, np.int64, np.float64, np.float64, np.int64, np.int64, np.int64, np.int64)]
             for block in text_blocks(batch):
                 words, ends = tokens(block)
                 starts = np.r_[0, ends[:-1]]
@@ -275,30 +316,37 @@ def score_texts(texts: DataFrame, model: LanguageModel, text: str = "text") -> D
                 held[both_common] = pairs.counts(pair[both_common])
                 together = np.where(held > 0, (held - DISCOUNT) / np.maximum(counts[at_before], 1), 0)
                 smoothed = np.minimum(together + left_over[at_before] * single, 1)
-                # Pairs that are not in the filter can be among the others, unless it holds all.
-                asked = ~both_common | (held == 0) & (pairs.least > 1)
-                place = np.r_[np.flatnonzero(asked), np.flatnonzero(rare)]
+                joined = ~both_common
+                # Pairs that are not in this filter can be in its parts elsewhere.
+                asked = both_common & (held == 0) & (pairs.least > 1)
+                place = np.r_[np.flatnonzero(joined), np.flatnonzero(rare)]
                 order = np.argsort(place, kind="stable")
                 for result, values in zip(results, (
                         ends - starts, np.add.reduceat(~rare, starts, dtype=np.int64),
                         np.add.reduceat(np.log10(single), starts),
                         np.add.reduceat(np.log10(smoothed), starts),
-                        np.add.reduceat(asked.astype(np.int64) + rare, starts),
-                        np.r_[pair[asked], ~word[rare]][order])):
+                        np.add.reduceat(joined.astype(np.int64) + rare, starts),
+                        np.r_[pair[joined], ~word[rare]][order],
+                        np.add.reduceat(asked.astype(np.int64), starts), pair[asked])):
                     result.append(values)
-            *sums, sizes, keys = (np.concatenate(result) for result in results)
-            others = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), keys)
-            yield pa.StructArray.from_arrays([*map(pa.array, sums), others],
-                                             ["n_tokens", "n_known", "base", "score", "others"])
+            *sums, joined_sizes, joined_keys, asked_sizes, asked_pairs = map(np.concatenate, results)
+            lists = [pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), keys)
+                     for sizes, keys in ((joined_sizes, joined_keys), (asked_sizes, asked_pairs))]
+            yield pa.StructArray.from_arrays([*map(pa.array, sums), *lists],
+                                             ["n_tokens", "n_known", "base", "score", "others", "asked"])
 
     kept = [c for c in texts.columns if c not in (text, "n_tokens", "n_known", "base_score", "score")]
-    scored = texts.select(F.struct(*kept).alias("row"), score(F.col(text)).alias("s")).withColumn(
-        "id", F.monotonically_increasing_id()).checkpoint()
-    others = (scored.select("id", F.explode("s.others").alias("key")).join(model.others, "key").groupBy("id")
-              .agg(F.sum("base").alias("base"), F.count_if(F.col("base") > 0).alias("known"),
-                   F.sum(F.col("base") + F.col("more")).alias("smoothed")))
+    row = [F.struct(*kept).alias("row")] if kept else []  # Parquet has no empty structs
+    scored = stored(texts.select(*row, score(F.col(text)).alias("s")).withColumn(
+        "id", F.monotonically_increasing_id()), "scored-texts")
     none = F.lit(0)
+    rarer = scored.select("id", F.explode("s.others").alias("key")).join(model.others, "key").select(
+        "id", "base", F.col("base") + F.col("more"))
+    asked = _answers(scored.select("id", F.explode("s.asked").alias("pair")), model)
+    others = rarer.union(asked.select("id", F.lit(0.0), "more")).toDF("id", "base", "smoothed").groupBy("id").agg(
+        F.sum("base").alias("base"), F.count_if(F.col("base") > 0).alias("known"),
+        F.sum("smoothed").alias("smoothed"))
     return scored.join(others, "id", "left").select(
-        "row.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("known", none)).alias("n_known"),
+        *(["row.*"] if kept else []), "s.n_tokens", (F.col("s.n_known") + F.coalesce("known", none)).alias("n_known"),
         (F.col("s.base") + F.coalesce("base", none)).alias("base_score"),
         (F.col("s.score") + F.coalesce("smoothed", none)).alias("score"))

@@ -55,11 +55,17 @@ def small_side(frame: DataFrame, size: Column | None = None) -> DataFrame:
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """The frame written below the checkpoint folder as Parquet and read again.
 
-    Like ``checkpoint``, but compressed, and a reader opens only the columns that it needs.
+    Like ``checkpoint``, but compressed, and a reader opens only the columns that it needs. The
+    shuffle files behind it are freed at once, so it should be the frame's only use.
     """
-    path = f"{checkpoint_root(frame.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    spark, free_shuffles = frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}", spark.conf.get(free_shuffles, "false")
+    spark.conf.set(free_shuffles, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(free_shuffles, before)
+    return spark.read.parquet(path)
 
 
 def least_count(counts: DataFrame, most: int) -> int:

@@ -74,6 +74,8 @@ def test_scores_do_not_depend_on_what_fits_the_arrays(spark, monkeypatch):
     monkeypatch.setattr(module, "PROBES", 20)  # hardly any pair seems present by chance
     monkeypatch.setattr(module, "BITS_PER_ENTRY", 60)
     _, whole = check(spark, training, texts)
+    monkeypatch.setattr(module, "PART_ENTRIES", 100)
+    monkeypatch.setattr(module, "PART_QUESTIONS", 20)
     for limit, value in (("FILTER_ENTRIES", 300), ("COMMON_WORDS", 8)):
         monkeypatch.setattr(module, limit, value)
         _, split = check(spark, training, texts)
