@@ -37,42 +37,40 @@ def fact_measures(lines: DataFrame) -> list:
     ]
 
 
-def resolve_fact(lines: DataFrame, dims: dict[str, DataFrame], managers: DataFrame) -> DataFrame:
-    """Swap natural values for surrogate keys; unmatched lines drop out of the inner joins.
+def resolve_lines(lines: DataFrame, dims: dict[str, DataFrame], managers: DataFrame) -> DataFrame:
+    """Staged lines as warehouse rows: ``fact`` with surrogate keys and ``star`` spelled out.
 
+    One join with each dimension serves both. Lines without a match drop out of the inner joins.
     ``dims`` maps dimension table names to stored dimension DataFrames.
     """
-    cust = dims["dim_customers"].select(F.col("customer_key").alias("_customer_key"),
-                                        F.col("customer_id").alias("_cust_nat"))
-    prod = dims["dim_product"].select("product_key", F.col("product_name").alias("_pname"))
-    geo = dims["dim_geography"].select("geography_id", *[F.col(c).alias(f"_g_{c}")
-                                                         for c in PLACE_COLUMNS])
-    seg = dims["dim_segment"].select("segment_id", F.col("segment_name").alias("_seg"))
-    pri = dims["dim_orderpriority"].select("orderpriority_id",
-                                           F.col("order_priority").alias("_pri"))
-    shp = dims["dim_shipmode"].select("shipmode_id", F.col("ship_mode").alias("_shp"))
-    mgr = (region_manager_names(managers)
-           .join(dims["dim_manager"], "manager_name")
-           .select("_mgr_region", "manager_id"))
+    def renamed(table: str) -> DataFrame:
+        return dims[table].select(*[F.col(c).alias(f"_{c}") for c in dims[table].columns])
 
     x = lines
-    x = x.join(cust, x["customer_id"] == cust["_cust_nat"])
-    x = x.join(prod, x["product_name"] == prod["_pname"])
-    x = x.join(geo, [x[c] == geo[f"_g_{c}"] for c in PLACE_COLUMNS])
-    x = x.join(seg, x["segment_name"] == seg["_seg"])
-    x = x.join(pri, x["order_priority"] == pri["_pri"])
-    x = x.join(shp, x["ship_mode"] == shp["_shp"])
+    for table, columns in (("dim_customers", ["customer_id"]), ("dim_product", ["product_name"]),
+                           ("dim_geography", PLACE_COLUMNS), ("dim_segment", ["segment_name"]),
+                           ("dim_orderpriority", ["order_priority"]), ("dim_shipmode", ["ship_mode"])):
+        x = x.join(renamed(table), [F.col(c) == F.col(f"_{c}") for c in columns])
+    mgr = region_manager_names(managers).join(dims["dim_manager"], "manager_name")
     x = x.join(mgr, x["region"] == mgr["_mgr_region"])
-    return x.select(
-        F.col("row_id").cast("long"),
-        F.col("_customer_key").alias("customer_id"),
-        F.col("product_key").alias("product_id"),
-        "geography_id",
-        date_key("order_date").alias("order_date_id"),
-        date_key("ship_date").alias("ship_date_id"),
-        "segment_id", "orderpriority_id", "manager_id", "shipmode_id",
-        *fact_measures(x),
-    )
+    measures = fact_measures(x)
+    dates = {"order_date_id": date_key("order_date"), "ship_date_id": date_key("ship_date")}
+    fact = F.struct(
+        F.col("row_id").cast("long").alias("row_id"), F.col("_customer_key").alias("customer_id"),
+        F.col("_product_key").alias("product_id"), F.col("_geography_id").alias("geography_id"),
+        *[key.alias(name) for name, key in dates.items()], F.col("_segment_id").alias("segment_id"),
+        F.col("_orderpriority_id").alias("orderpriority_id"), "manager_id",
+        F.col("_shipmode_id").alias("shipmode_id"), *measures)
+    from_dimension = {"customer_name", "product_category", "product_sub_category", "product_container",
+                      "product_base_margin"}
+    x = x.select(fact.alias("fact"), F.struct("customer_id", "product_name", "segment_name", "order_priority",
+                                              "ship_mode", "manager_name", *PLACE_COLUMNS, *[
+        F.col(f"_{c}").alias(c) for c in sorted(from_dimension)]).alias("named"))
+    x = x.select("fact", "named", "fact.order_date_id", "fact.ship_date_id")
+    named = set(x.schema["named"].dataType.fieldNames())
+    return x.select("fact", F.struct(*[
+        F.col(f"named.{c}").alias(c) if c in named else _CALENDAR[c]().alias(c) if c in _CALENDAR
+        else F.col(f"fact.{c}").alias(c) for c in STAR_COLUMNS]).alias("star"))
 
 
 def date_from_key(col: str):

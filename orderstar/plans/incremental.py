@@ -31,8 +31,7 @@ from orderstar.functions.dates import ISO_DATE
 from orderstar.operators import cleaning as C
 from orderstar.operators import constraints as K
 from orderstar.operators import dimensions as Dm
-from orderstar.operators.star import resolve_fact
-from orderstar.plans.initial_load import append_star_wide, insert_dimensions, read_dimensions
+from orderstar.plans.initial_load import append_lines, insert_dimensions, read_dimensions
 from orderstar.sources.warehouse import Warehouse
 
 
@@ -82,12 +81,7 @@ def clean_files(lines: DataFrame, returns: DataFrame, work: Warehouse | None = N
 
 def decide_outcomes(wh: Warehouse, staged: DataFrame, managers: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``reason`` to staged lines, judged against the stored warehouse."""
-    fact_ids = wh.read("fact_orders").select("row_id")
-    # the fact is streamed and the batch's ids are the small side of the semi join
-    loaded = (fact_ids.join(staged.select("row_id").where(F.col("row_id").isNotNull()),
-                            "row_id", "left_semi")
-              .select(F.col("row_id").alias("_loaded_id")).distinct()
-              .withColumn("_loaded", F.lit(True)))
+    loaded = wh.loaded_ids(staged).select(F.col("row_id").alias("_loaded_id"), F.lit(True).alias("_loaded"))
     x = staged.join(loaded, staged["row_id"] == loaded["_loaded_id"], "left").drop("_loaded_id")
     x, unknown = K.unknown_value_rules(x, read_dimensions(wh))
     x = K.with_violations(x, managers, extra_rules=unknown)
@@ -183,10 +177,7 @@ def load_files(spark: SparkSession, wh: Warehouse, names: list[str], lines: Data
     def append_fact():
         # A first try decided "insert" against the fact as stored, so none of these
         # row ids can be there yet; only a resumed try must look the keys up again.
-        dims = read_dimensions(wh)
-        rows = resolve_fact(to_insert, dims, managers)
-        wh.insert_if_absent("fact_orders", rows, ["row_id"], count=False, check=resumed)
-        append_star_wide(wh, rows, dims, check=resumed)
+        append_lines(wh, to_insert, managers, check=resumed)
 
     def append_rejects():
         wh.insert_if_absent("increment_rejects", rejects, ["file_name", "row_id"], count=False)

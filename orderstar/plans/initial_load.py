@@ -18,10 +18,10 @@ from orderstar import schemas
 from orderstar.operators import constraints as K
 from orderstar.operators import dimensions as Dm
 from orderstar.operators.keys import assign_surrogate_keys
-from orderstar.operators.star import resolve_fact, star_view
+from orderstar.operators.star import resolve_lines
 from orderstar.plans.cleaning_job import CleanResult, clean_regional
 from orderstar.sources import csv_files, tables
-from orderstar.sources.warehouse import Warehouse
+from orderstar.sources.warehouse import Warehouse, id_folder
 
 DONE_MARKER = "_initial_load_done"
 
@@ -91,18 +91,19 @@ def read_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read(t) for t in schemas.DIMENSION_TABLES}
 
 
-def append_star_wide(wh: Warehouse, fact_rows: DataFrame, dims: dict[str, DataFrame],
-                     check: bool = True) -> None:
-    """Spell fact rows out with their dimension values into the ``star_wide`` table.
+def append_lines(wh: Warehouse, lines: DataFrame, managers: DataFrame, check: bool = True) -> None:
+    """Add staged lines to the fact, to the wide table ``star_wide`` and to the loaded ids.
 
-    Reports read this table instead of joining the fact to the dimensions each
-    time: it is partitioned by order year and sorted by region inside each file,
-    so a report scans only the columns, years and row groups it needs.
+    Reports read the wide table instead of joining the fact to the dimensions each time. The
+    lines are joined to the dimensions once, for both. Lines already stored are left out, unless
+    ``check`` is false because the caller knows that there are none. The ids come last, so a
+    failure before them leaves the whole step to be repeated.
     """
-    # no shuffle by year (one task per year would not scale): each task writes its own
-    # rows, sorted so the files of a year are ordered by region
-    wide = star_view(fact_rows, dims).sortWithinPartitions("year", "region")
-    wh.insert_if_absent("star_wide", wide, ["row_id"], count=False, check=check)
+    rows = wh.materialize("resolved_lines", resolve_lines(lines, read_dimensions(wh), managers))
+    wh.insert_if_absent("fact_orders", rows.select("fact.*"), ["row_id"], count=False, check=check)
+    wh.insert_if_absent("star_wide", rows.select("star.*"), ["row_id"], count=False, check=check)
+    ids = rows.select("fact.row_id").withColumn("id_folder", id_folder())
+    wh.insert_if_absent("loaded_ids", ids, ["row_id"], count=False, check=check)
 
 
 def run_initial_load(spark: SparkSession, source_dir: str, root: str,
@@ -134,11 +135,9 @@ def run_initial_load(spark: SparkSession, source_dir: str, root: str,
     well_formed = staged.where(F.col("reason").isNull() | (F.col("reason") == K.MANAGER_RULE))
     result.inserted.update(insert_dimensions(wh, dimension_rows(well_formed, managers)))
 
-    dims = read_dimensions(wh)
-    good = staged.where("outcome = 'insert'")
-    result.inserted["fact_orders"] = wh.insert_if_absent(
-        "fact_orders", resolve_fact(good, dims, managers), ["row_id"])
-    append_star_wide(wh, wh.read("fact_orders"), dims)
+    before = wh.count("fact_orders")
+    append_lines(wh, staged.where("outcome = 'insert'"), managers)
+    result.inserted["fact_orders"] = wh.count("fact_orders") - before
     rejects = staged.where("outcome = 'reject'").select("row_id", "reason")
     result.inserted["load_rejects"] = wh.insert_if_absent("load_rejects", rejects, ["row_id"])
     if exported is not None:

@@ -97,6 +97,7 @@ WAREHOUSE_TABLES = list(WAREHOUSE_FIELDS)
 DIMENSION_TABLES = [t for t in WAREHOUSE_TABLES if t.startswith("dim_")]
 
 # Side tables the loads keep next to the warehouse.
+LOADED_IDS = _struct([("row_id", L), ("id_folder", L)])
 REJECTS = _struct([("row_id", L), ("reason", S)])
 INCREMENT_REJECTS = _struct([("file_name", S), ("row_id", L), ("reason", S)])
 LOAD_AUDIT = _struct([("file_name", S), ("lines", L), ("repeats_removed", L),

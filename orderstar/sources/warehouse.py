@@ -6,21 +6,42 @@ an append, so replaying a load adds nothing. Writes go through Spark's commit
 protocol, so a failed task or job leaves no partial table files behind.
 Optionally the tables are registered as external tables of a Spark database,
 so they can be queried with SQL.
+
+A table that is replaced as a whole gets a new folder below ``_versions``, which counts once its
+write is complete. Readers take the newest one, and a result that still reads an earlier version
+stays valid. Old versions can be deleted by hand when no job reads them any more.
+
+The fact and the wide table are stored by order year. Spark cuts what a load adds into files of
+similar size, whatever the number of tasks: small years get one file, large ones several.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar import schemas
 
-# Tables stored partitioned, and their partition columns.
-PARTITIONS = {"star_wide": ["year"]}
+# Row ids that share a folder of the table of loaded ids.
+IDS_PER_FOLDER = 100_000_000
+
+
+def id_folder(row_id: str = "row_id") -> Column:
+    """The folder of the table of loaded ids that a row id belongs to."""
+    return F.floor(F.col(row_id) / IDS_PER_FOLDER).cast("long")
+
+
+# Tables stored partitioned: the partition column, its value, and the order inside a file.
+PARTITIONS = {
+    "star_wide": ("year", lambda: F.col("year"), ["region"]),
+    "fact_orders": ("order_year", lambda: F.floor(F.col("order_date_id") / 10000).cast("int"), ["row_id"]),
+    "loaded_ids": ("id_folder", id_folder, ["row_id"]),
+}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -44,28 +65,42 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def location(self, name: str) -> str:
+        """Where the table's rows are: its newest complete version, if it was ever replaced."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_versions/{name}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [f.getPath().getParent().toString() for f in fs.globStatus(
+            jvm.org.apache.hadoop.fs.Path(folder, "*/_SUCCESS")) or []]
+        return max(found, default=self.path(name))
+
     def exists(self, name: str) -> bool:
         """Whether a write of the table was ever completed; a failed first write doesn't count."""
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return path_exists(self.spark, f"{self.location(name)}/_SUCCESS")
 
     def schema_of(self, name: str):
         known = {**schemas.WAREHOUSE, "staging": schemas.STAGED_BATCH,
                  "load_rejects": schemas.REJECTS, "increment_rejects": schemas.INCREMENT_REJECTS,
-                 "load_audit": schemas.LOAD_AUDIT}
+                 "load_audit": schemas.LOAD_AUDIT, "loaded_ids": schemas.LOADED_IDS}
         return known.get(name)
 
     def read(self, name: str) -> DataFrame:
-        if name not in self.extends:
+        if name not in self.extends or self.location(name) != self.path(name):
             return self.added(name)
         return self.extends[name].read(name).unionByName(self.added(name))
 
     def added(self, name: str) -> DataFrame:
-        """The rows stored here, without those of a warehouse that this one extends."""
+        """The rows stored here, without those of a warehouse that this one extends.
+
+        Once such a table is replaced here, all of its rows are stored here.
+        """
         schema = self.schema_of(name)
         if schema is None and name in self.extends:
             schema = self.extends[name].read(name).schema
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        if schema is None:
+            return self.spark.read.parquet(self.location(name))
+        # Partition columns that the schema doesn't declare only arrange the files.
+        return self.spark.read.schema(schema).parquet(self.location(name)).select(schema.fieldNames())
 
     def read_or_empty(self, name: str, schema=None) -> DataFrame:
         if self.exists(name):
@@ -111,26 +146,40 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         for name in tables or schemas.WAREHOUSE_TABLES:
             if self.exists(name):
+                columns = [f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}"
+                           for f in schemas.WAREHOUSE[name].fields]
+                by = PARTITIONS[name][0] if name in PARTITIONS else None
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS `{self.database}`.`{name}` "
-                    f"USING parquet LOCATION '{self.path(name)}'")
+                    f"({', '.join(columns + [f'`{by}` int'] * bool(by))}) USING parquet "
+                    + f"PARTITIONED BY (`{by}`) " * bool(by) + f"LOCATION '{self.location(name)}'")
+                if by:
+                    self.spark.sql(f"MSCK REPAIR TABLE `{self.database}`.`{name}`")
 
     # -- writes -----------------------------------------------------------------------
-    def append(self, name: str, df: DataFrame, mode: str = "append") -> None:
-        schema = self.schema_of(name)
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = df.write.mode(mode)
-        if name in PARTITIONS:
-            writer = writer.partitionBy(*PARTITIONS[name])
-        writer.parquet(self.path(name))
+    def append(self, name: str, df: DataFrame) -> None:
+        self._write(name, df, self.location(name))
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a side table that the library owns (staging, per-run reports)."""
+    def _write(self, name: str, df: DataFrame, path: str) -> None:
         schema = self.schema_of(name)
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        df.write.mode("overwrite").parquet(self.path(name))
+        if name not in PARTITIONS:
+            df.write.mode("append").parquet(path)
+            return
+        column, value, order = PARTITIONS[name]
+        (df.withColumn(column, value()).hint("rebalance", column).sortWithinPartitions(column, *order)
+         .write.mode("append").partitionBy(column).parquet(path))
+
+    def replace(self, name: str, df: DataFrame) -> str:
+        """Store ``df`` as all of the table's rows, in a new version; returns its folder.
+
+        ``df`` may read the table itself. Until the write is complete, the old rows are the table's.
+        """
+        last = self.location(name).removeprefix(self.path(name)).rsplit("/", 1)[-1][:8]
+        path = f"{self.root}/_versions/{name}/{int(last or 0) + 1:08d}-{uuid.uuid4().hex}"
+        self._write(name, df, path)
+        return path
 
     def truncate(self, name: str) -> None:
         """Empty a table and keep its schema."""
@@ -161,18 +210,28 @@ class Warehouse:
     def extended_at(self, root: str, tables=None, parallel: int = 8) -> "Warehouse":
         """A warehouse that starts with this one's tables and stores below ``root`` only what
         is added to them. This one must not change afterwards."""
-        names = [n for n in (tables or (schemas.WAREHOUSE_TABLES + ["load_rejects", "star_wide"]))
+        names = [n for n in (tables or (schemas.WAREHOUSE_TABLES + ["load_rejects", "star_wide", "loaded_ids"]))
                  if self.exists(n)]
         other = Warehouse(self.spark, root, self.database, {n: self for n in names})
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             list(pool.map(lambda n: other.exists(n) or other.append(n, self.read(n).limit(0)), names))
         return other
 
+    def loaded_ids(self, ids: DataFrame) -> DataFrame:
+        """The distinct ``row_id`` of ``ids`` that the fact has; only their folders are opened."""
+        ids = ids.select("row_id").where(F.col("row_id").isNotNull()).distinct()
+        if not self.exists("loaded_ids"):
+            return ids.join(self.read("fact_orders"), "row_id", "left_semi")
+        # A row for each folder of ids: few, however many ids there are.
+        folders = [row[0] for row in ids.select(id_folder()).distinct().collect()]
+        return self.read("loaded_ids").where(F.col("id_folder").isin(folders)).select("row_id").join(
+            ids, "row_id", "left_semi")
+
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
         """Write a working result below ``_work`` and read it back, cutting its lineage.
 
         Parquet keeps it columnar, so later passes read only the columns they use.
         """
-        path = f"{self.root}/_work/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/_work/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
