@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderstar import schemas
 from orderstar.operators import cleaning as C
@@ -161,9 +160,11 @@ def initial_load(spark, source_dir):
 
 def bucketed_fact(spark, source_dir, n_buckets: int = 64):
     """The fact stored in buckets by row id, so a check of row ids opens only their buckets."""
-    path = work_folder(spark, source_dir, f"fact_in_{n_buckets}_buckets")
-    table = f"fact_by_row_id_{path.split('/')[-2]}_{n_buckets}"
-    return buckets.store_in_buckets(initial_load(spark, source_dir), table, path, "row_id", n_buckets)
+    folder = work_folder(spark, source_dir, f"fact_in_{n_buckets}_buckets")
+    table = f"fact_by_row_id_{folder.split('/')[-2]}_{n_buckets}"
+    # a folder for each run: rows of an earlier run stay readable
+    return buckets.store_in_buckets(initial_load(spark, source_dir), table,
+                                    f"{folder}/{uuid.uuid4().hex}", "row_id", n_buckets)
 
 
 def load_rejects(spark, source_dir):
@@ -204,24 +205,14 @@ def high_water_marks(spark, source_dir):
     return R.high_water_marks(initial_warehouse(spark, source_dir).read("fact_orders"))
 
 
-def _type_label(dt: T.DataType) -> str:
-    names = {T.LongType: "long", T.IntegerType: "int", T.StringType: "string",
-             T.DateType: "date", T.TimestampType: "timestamp", T.BooleanType: "boolean",
-             T.DoubleType: "double"}
-    for cls, name in names.items():
-        if isinstance(dt, cls):
-            return name
-    return dt.simpleString()
-
-
 def create_warehouse(spark, source_dir, database: str = DATABASE):
     """Create absent tables (and the database) and list every declared column."""
-    wh = initial_warehouse(spark, source_dir)
-    Warehouse(spark, wh.root, database).create()
+    Warehouse(spark, initial_warehouse(spark, source_dir).root, database).create()
     rows = []
     for table in schemas.WAREHOUSE_TABLES:
-        for pos, f in enumerate(schemas.WAREHOUSE[table].fields, start=1):
-            rows.append((table, pos, f.name, _type_label(f.dataType), f.nullable))
+        stored = [c for c in spark.catalog.listColumns(f"{database}.{table}") if not c.isPartition]
+        rows += [(table, n, c.name, c.dataType.replace("bigint", "long"), c.nullable)
+                 for n, c in enumerate(stored, start=1)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, "
               "nullable boolean")
@@ -580,4 +571,4 @@ def derive_order_batches(spark, source_dir, output_dir: str | None = None):
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "logging", "DataFrame", "SparkSession", "F", "T"}]
+    "annotations", "logging", "DataFrame", "SparkSession", "F"}]

@@ -8,6 +8,7 @@ from orderstar import schemas
 from orderstar.operators.corrections import ignored_corrections
 from orderstar.operators.key_audit import PRIMARY_KEYS, audit_keys
 from orderstar.plans.report_tables import one_row_per_number
+from orderstar.sources import warehouse
 from orderstar.sources.buckets import open_buckets, rows_of_keys, store_in_buckets
 
 
@@ -71,3 +72,43 @@ def test_key_lookups_read_only_their_buckets(spark, tmp_path):
     spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     spark.sql("DROP TABLE lines_in_buckets")
     spark.sql("DROP TABLE lines_opened_again")
+
+
+def test_earlier_results_survive_a_replace(spark, tmp_path):
+    wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
+    assert not wh.exists("report")
+    wh.replace("report", spark.range(3))
+    first = wh.read("report")
+    wh.replace("report", wh.read("report").where("id > 0"))
+    wh.append("report", spark.range(9, 10))
+    assert sorted(r.id for r in first.collect()) == [0, 1, 2]
+    assert sorted(r.id for r in wh.read("report").collect()) == [1, 2, 9]
+
+
+def fact_rows(spark, rows):
+    """Fact rows with a row id and an order date; everything else is the same."""
+    columns = [F.lit(1).cast(f.dataType).alias(f.name) for f in schemas.WAREHOUSE["fact_orders"].fields
+               if f.name not in ("row_id", "order_date_id", "is_returned")]
+    return spark.createDataFrame(rows, "row_id long, order_date_id int").select(
+        "*", *columns, F.lit(False).alias("is_returned"))
+
+
+def test_files_of_a_year_follow_its_size(spark, tmp_path, monkeypatch):
+    wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
+    rows = [(n, 20130000 + n % 4 * 10000 + 101) for n in range(400)]
+    wh.append("fact_orders", fact_rows(spark, rows).repartition(40))
+    files = wh.read("fact_orders").inputFiles()
+    assert len(files) == 4 and len({f.split("order_year=")[1][:4] for f in files}) == 4
+    assert wh.read("fact_orders").columns == schemas.WAREHOUSE["fact_orders"].fieldNames()
+
+
+def test_only_folders_with_the_asked_ids_are_opened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "IDS_PER_FOLDER", 100)
+    wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
+    wh.append("loaded_ids", spark.range(1000).select(
+        F.col("id").alias("row_id"), warehouse.id_folder("id").alias("id_folder")))
+    asked = spark.createDataFrame([(5,), (5,), (777,), (None,), (5000,)], "row_id long")
+    found = wh.loaded_ids(asked)
+    assert sorted(r.row_id for r in found.collect()) == [5, 777]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*id_folder#\d+L? IN \((0|7|50),(0|7|50),(0|7|50)\)", plan), plan
