@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderstar.llm.byte_pairs import SPLIT_PATTERN, byte_characters
-from orderstar.llm.texts import least_count, text_blocks
+from orderstar.llm.texts import least_count, stored, text_blocks
 from orderstar.llm.words import KeyPositions
 
-BLOCK_TEXT = 1 << 20  # characters of text that are aligned together
-BLOCK_LINKS = 1 << 20  # that are looked up together
+BLOCK_TEXT = 1 << 19  # characters of text that are aligned together
+BLOCK_LINKS = 1 << 19  # that are looked up together
 LONG_WORD = 50_000  # characters; the faster encoder fails on far longer runs of white space
 HELD_PAIRS = 4_000_000  # of the most frequent token pairs travel to every task; others are joined
 
@@ -255,9 +255,10 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
                 pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pairs)], ["n_best", "count_sum", "others"])
 
     kept = [c for c in aligned.columns if c not in ("linked_a", "linked_b")]
-    found = aligned.select(F.struct(*kept, F.size("linked_a").cast("long").alias("n_links")).alias("row"),
-                           look_up("linked_a", "linked_b").alias("held")).withColumn(
-        "id", F.monotonically_increasing_id()).checkpoint()
+    found = stored(aligned.select(
+        F.struct(*kept, F.size("linked_a").cast("long").alias("n_links")).alias("row"),
+        look_up("linked_a", "linked_b").alias("held")).withColumn(
+        "id", F.monotonically_increasing_id()), "counted-links")
     others = (found.select("id", F.explode("held.others").alias("pair")).join(
         counts.where(F.col("count") < least), "pair").groupBy("id").agg(
         F.count_if("best").alias("best"), F.sum("count").alias("count")))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.texts import least_count, stored, text_blocks
+from orderstar.llm.texts import least_count, stored, stored_for_now, text_blocks
 from orderstar.llm.words import KeyPositions, mixed, sequence_hashes
 
 COMMON_WORDS = 1 << 19  # at most so many words travel to every task
@@ -76,31 +76,35 @@ class PairFilter:
     bits: np.ndarray  # of bytes, one row per shard
     least: float  # count of level 1
 
-    def _places(self, pairs: np.ndarray, level: int, probe: int) -> np.ndarray:
-        salt = np.uint64(level * PROBES + probe)
-        return (mixed(pairs.astype(np.uint64) * np.uint64(1024) + salt)
-                & np.uint64(self.bits.shape[1] * 8 - 1)).astype(np.int64)
+    def _hashes(self, pairs: np.ndarray, level: int) -> np.ndarray:
+        return mixed(pairs.astype(np.uint64) * np.uint64(1024) + np.uint64(level))
+
+    def _places(self, hashes: np.ndarray, probe: int) -> np.ndarray:
+        """The bit that each hash sets for a probe: both its halves choose it."""
+        step = hashes >> np.uint64(32) | np.uint64(1)
+        return ((hashes + np.uint64(probe) * step) & np.uint64(self.bits.shape[1] * 8 - 1)).astype(np.int64)
 
     def add(self, pairs: np.ndarray, levels: np.ndarray) -> None:
         """Enter pairs of the only shard that this part of the filter has."""
         for level in range(1, int(levels.max(initial=0)) + 1):
             pairs, levels = pairs[levels >= level], levels[levels >= level]
+            hashes = self._hashes(pairs, level)
             for probe in range(PROBES):
-                place = self._places(pairs, level, probe)
+                place = self._places(hashes, probe)
                 np.bitwise_or.at(self.bits[0], place >> 3, (1 << (place & 7)).astype(np.uint8))
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """The least count of each pair's level; 0 for a pair that is not in the filter."""
         levels = np.zeros(len(pairs), np.int64)
-        present = np.arange(len(pairs))
+        present, shard, level = np.arange(len(pairs)), _shard(pairs, len(self.bits)), 1
         while len(present):
-            level = int(levels[present[0]]) + 1
+            hashes = self._hashes(pairs[present], level)
             for probe in range(PROBES):
-                place = self._places(pairs[present], level, probe)
-                held = self.bits[_shard(pairs[present], len(self.bits)), place >> 3] >> (
-                    place & 7).astype(np.uint8)
-                present = present[held & 1 > 0]
+                place = self._places(hashes, probe)
+                held = self.bits[shard[present], place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+                present, hashes = present[held], hashes[held]
             levels[present] = level
+            level += 1
         return np.where(levels > 0, self.least * LEVEL ** (levels - 1), 0)
 
 
@@ -196,8 +200,8 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
                 token, count = np.unique(tokens(block)[0], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"token": token, "count": count})
 
-    counts = (texts.mapInArrow(count_tokens, "token long, count long").groupBy("token")
-              .agg(F.sum("count").alias("count")).checkpoint())
+    counts = stored(texts.mapInArrow(count_tokens, "token long, count long").groupBy("token").agg(
+        F.sum("count").alias("count")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     head = counts.where(F.col("count") >= least_count(counts, COMMON_WORDS)).toArrow()
     common = KeyPositions(head["token"].to_numpy())
@@ -213,15 +217,23 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
                 yield pa.RecordBatch.from_pydict(
                     {"before": before[first], "word": word[first], "count": count})
 
-    level = (1 + F.floor(F.log("count") / F.log(F.lit(LEVEL)) + 1e-9)).cast("int")
-    held = F.pow(F.lit(LEVEL), F.col("level") - 1) - DISCOUNT
     pairs = (texts.mapInArrow(count_pairs, "before long, word long, count long")
              .groupBy("before", "word").agg(F.sum("count").alias("count")))
-    pairs = stored(pairs, "word-pairs").withColumn("level", level)
+    # There are nearly as many pairs as words of text, so they are deleted once they are filed.
+    with stored_for_now(pairs, "word-pairs") as pairs:
+        return _filed(pairs, total, distinct, common, common_counts)
+
+
+def _filed(pairs: DataFrame, total: int, distinct: int, common: KeyPositions,
+           common_counts: np.ndarray) -> LanguageModel:
+    """The model of all counted pairs: ``before``, ``word`` and ``count``."""
+    level = (1 + F.floor(F.log("count") / F.log(F.lit(LEVEL)) + 1e-9)).cast("int")
+    held = F.pow(F.lit(LEVEL), F.col("level") - 1) - DISCOUNT
+    pairs = pairs.withColumn("level", level)
     # Every occurrence of a word comes before one other, so the pairs also have its count.
-    words = pairs.groupBy("before").agg(F.sum("count").alias("count"), F.sum(held).alias("mass")).select(
-        F.col("before").alias("id"), "count", (1 - F.col("mass") / F.col("count")).alias("left_over")
-    ).checkpoint()
+    words = stored(pairs.groupBy("before").agg(F.sum("count").alias("count"), F.sum(held).alias("mass")).select(
+        F.col("before").alias("id"), "count", (1 - F.col("mass") / F.col("count")).alias("left_over")),
+        "words-before")
     both_common = F.greatest("before", "word") < int(END)
     lowest = _lowest_level(pairs.where(both_common))
     common_pairs = pairs.where(both_common).select(_pair_key().alias("pair"), "level")
@@ -231,7 +243,7 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
     frequent = common_pairs.where(F.col("level") >= lowest).withColumn("level", F.col("level") - (lowest - 1))
     entries = frequent.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
     bits = np.zeros((SHARDS, _shard_bytes(entries / SHARDS)), np.uint8)
-    for row in _filter_shards(frequent, SHARDS, entries / SHARDS).toLocalIterator():
+    for row in stored(_filter_shards(frequent, SHARDS, entries / SHARDS), "frequent-pairs").toLocalIterator():
         bits[row.shard] = np.frombuffer(row.bits, np.uint8)
     numbered = words.where(F.col("id") < int(END)).toArrow()
     left_over = np.ones(len(common_counts))

@@ -47,6 +47,7 @@ class LanguageModels:
     strings: list[KeyPositions]  # context and next byte
     costs: list[np.ndarray]
     escapes: list[np.ndarray]  # by context length - 1: leaving the string when it is a context
+    typical: np.ndarray | None = None  # bits that a byte of each language's own texts costs
 
     @classmethod
     def from_counts(cls, languages: list[str], language: np.ndarray, string: np.ndarray,
@@ -77,7 +78,8 @@ class LanguageModels:
             last = escapes_0 if not order else np.zeros((1, len(languages)))
             strings.append(KeyPositions(keys))
             costs.append(np.vstack([cost, last]).astype(np.float32))
-        return cls(languages, strings, costs, escapes)
+        typical = (counts * cost).sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
+        return cls(languages, strings, costs, escapes, typical)
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each text takes in each language."""
@@ -160,36 +162,45 @@ def learn_languages(texts: DataFrame, text: str = "text", language: str = "lang"
 
 
 def identify_languages(texts: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, replacing columns of those names.
+    """Add ``lang_pred``, ``score`` and ``excess``, replacing columns of those names.
 
     ``score`` is the probability of the language given the whole text, all languages being
     equally likely beforehand; equal code lengths go to the first name. A text that is null
     or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+
+    ``score`` compares the learned languages alone. ``excess`` tells whether the text is in one of
+    them at all: how many times as many bits its bytes cost as those that the language was learned
+    from. It is null where the language is ``und``.
     """
     shared = texts.sparkSession.sparkContext.broadcast(models)
     has_letter = regex.compile(r"\p{L}").search
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, excess double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         for batch in batches:
-            names, scores = [], []
+            names, scores, excess = [], [], []
             for block in text_blocks(batch, 1 << 20):
                 if not known.languages:
                     names += [UNDETERMINED] * len(block)
                     scores += [0.0] * len(block)
+                    excess += [None] * len(block)
                     continue
-                bits = known.code_lengths([value.encode() for value in block])
+                encoded = [value.encode() for value in block]
+                bits = known.code_lengths(encoded)
                 best = bits.argmin(axis=1)
                 odds = np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-                for value, winner, total in zip(block, best.tolist(), odds.tolist()):
+                usual = known.typical[best] * [len(value) or 1 for value in encoded]
+                ratio = bits.min(axis=1) / np.maximum(usual, 1e-9)
+                for value, winner, total, times in zip(block, best.tolist(), odds.tolist(), ratio.tolist()):
                     found = has_letter(value)
                     names.append(known.languages[winner] if found else UNDETERMINED)
                     scores.append(1 / total if found else 0.0)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()),
-                                              pa.array(scores, pa.float64())],
-                                             ["lang_pred", "score"])
+                    excess.append(times if found else None)
+            yield pa.StructArray.from_arrays([
+                pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(excess, pa.float64())],
+                ["lang_pred", "score", "excess"])
 
     return (texts.withColumn("lang_pred", identify(F.col(text)))
-            .withColumns({"score": F.col("lang_pred.score"),
+            .withColumns({"score": F.col("lang_pred.score"), "excess": F.col("lang_pred.excess"),
                           "lang_pred": F.col("lang_pred.lang_pred")}))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.llm.components import connected_components
-from orderstar.llm.texts import small_side, text_blocks
+from orderstar.llm.texts import small_side, stored, text_blocks
 from orderstar.llm.words import hashed_words, mixed, sequence_hashes
 
 SHINGLE_WORDS = 5
@@ -291,7 +291,9 @@ def near_copies(texts: DataFrame, key: str = "doc_id", text: str = "text",
     sets = (texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
             .where("key is not null").mapInArrow(_sets, "key long, words binary, shingles binary")
             .checkpoint())
-    classes = sets.where("length(words) > 0").groupBy("words").agg(F.min("key").alias("class_id"))
+    # Stored, so that Spark can split the rows of a text with very many copies in the join.
+    classes = stored(sets.where("length(words) > 0").groupBy("words").agg(F.min("key").alias("class_id")),
+                     "classes-of-copies")
     members = sets.select("key", "words").join(classes, "words", "left").select(
         "key", F.coalesce("class_id", "key").alias("class_id")).checkpoint()
     speakers = members.where("key = class_id").select("key").distinct().checkpoint()

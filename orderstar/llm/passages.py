@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderstar.llm.texts import small_side, text_blocks
+from orderstar.llm.texts import small_side, stored, text_blocks
 from orderstar.llm.words import hashed_words, mixed, sequence_hashes
 
 PASSAGE_WORDS = 20  # fewest words of repeated lines in a row that are removed
@@ -86,10 +86,11 @@ def repeated_passages(texts: DataFrame, key: str = "doc_id", text: str = "text",
                           F.col(text).alias("text")).where("key is not null and text is not null")
              .mapInArrow(_lines, "key long, twin long, number int, start int, end int, words int, "
                                  "digest long, inner boolean"))
-    # Partial aggregation leaves one row per task of even the commonest line.
-    first = (lines.groupBy("digest").agg(F.min("key").alias("first_key"), F.max("key").alias("last"),
+    # Partial aggregation leaves one row per task of even the commonest line. The result is stored,
+    # because Spark can split the commonest line's rows in the join only if no side is aggregated there.
+    first = stored(lines.groupBy("digest").agg(F.min("key").alias("first_key"), F.max("key").alias("last"),
                                          F.max("inner").alias("twice"))
-             .where("first_key < last or twice").select("digest", "first_key"))
+             .where("first_key < last or twice").select("digest", "first_key"), "repeated-lines")
     repeated = lines.join(first, "digest").where("inner or key > first_key").dropDuplicates(
         ["key", "twin", "number"])
     in_text = Window.partitionBy("key", "twin").orderBy("number")
@@ -108,16 +109,18 @@ def without_passages(texts: DataFrame, passages: DataFrame, key: str = "doc_id",
 
     Every row of ``texts`` stays, even when nothing of its text is left.
     """
-    cuts = passages.groupBy(F.col(key).alias("_key"), F.col("twin").alias("_twin")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts")).checkpoint()
+    cuts = passages.groupBy(F.col(key).alias("key"), "twin").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts")).checkpoint()
     # Between two cuts, from the end of one to the start of the next, the text is kept.
     whole = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))
-    rest = F.struct(F.length(text).alias("start"), F.length(text).alias("end"))
-    bounds = F.arrays_zip(F.concat(F.array(whole), "_cuts").alias("a"),
-                          F.concat("_cuts", F.array(rest)).alias("b"))
+    rest = F.struct(F.length("text").alias("start"), F.length("text").alias("end"))
+    bounds = F.arrays_zip(F.concat(F.array(whole), "cuts").alias("a"), F.concat("cuts", F.array(rest)).alias("b"))
     kept = F.transform(bounds, lambda x: F.substring(
-        F.col(text), x["a"]["end"] + 1, x["b"]["start"] - x["a"]["end"]))
-    joined = texts.join(small_side(cuts, F.size("_cuts")), (F.col(key) == F.col("_key"))
-                        & (F.xxhash64(text) == F.col("_twin")), "left")
-    return joined.withColumn(text, F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(
-        F.array_join(kept, ""))).select(*texts.columns)
+        F.col("text"), x["a"]["end"] + 1, x["b"]["start"] - x["a"]["end"]))
+    # The other columns travel in a struct, so that no name of theirs clashes.
+    rows = texts.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(key).alias("key"),
+                        F.xxhash64(text).alias("twin"))
+    joined = rows.join(small_side(cuts, F.size("cuts")), ["key", "twin"], "left")
+    cut = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+    return joined.select(*[cut.alias(c) if c == text else F.col("row").getField(c).alias(c)
+                           for c in texts.columns])

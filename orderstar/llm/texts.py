@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,20 +53,43 @@ def small_side(frame: DataFrame, size: Column | None = None) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
+# Free the shuffle files behind a table once it is written, and hand rows to Python in small batches.
+_FRUGAL = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+           "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+
+
+def _write_frugally(frame: DataFrame, path: str) -> DataFrame:
+    spark = frame.sparkSession
+    before = {key: spark.conf.get(key, None) for key in _FRUGAL}
+    for key, value in _FRUGAL.items():
+        spark.conf.set(key, value)
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    return spark.read.parquet(path)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """The frame written below the checkpoint folder as Parquet and read again.
 
     Like ``checkpoint``, but compressed, and a reader opens only the columns that it needs. The
-    shuffle files behind it are freed at once, so it should be the frame's only use.
+    shuffle files behind it are freed at once, so this should be the frame's only use.
     """
-    spark, free_shuffles = frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    path, before = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}", spark.conf.get(free_shuffles, "false")
-    spark.conf.set(free_shuffles, "true")
+    return _write_frugally(frame, f"{checkpoint_root(frame.sparkSession)}/{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def stored_for_now(frame: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stored``, but the files are deleted on leaving the ``with`` block."""
+    spark = frame.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
     try:
-        frame.write.option("compression", "zstd").parquet(path)
+        yield _write_frugally(frame, path)
     finally:
-        spark.conf.set(free_shuffles, before)
-    return spark.read.parquet(path)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def least_count(counts: DataFrame, most: int) -> int:

@@ -36,3 +36,29 @@ def test_run_takes_odd_rows(spark, tmp_path):
     labels = spark.createDataFrame([(3, 1), (2, 0)], "doc_id long, quality int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] in ([3], [])
+
+
+def test_each_text_of_a_shared_id_is_judged_on_its_own(spark):
+    first, second = "one two three four five six seven " * 3, "a quite different text that stands alone here"
+    rows = [(1, first, 1), (2, first, 2), (2, second, 3), (2, second, 3), (None, second + " too", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, second + " too"), (1, first), (2, second)]
+    assert kept[0].asDict().keys() == {"doc_id", "text", "key"}
+
+
+def test_texts_in_a_language_without_labels_go(spark):
+    english = "All human beings are born free and equal in dignity and rights. "
+    spanish = "Todos los seres humanos nacen libres e iguales en dignidad y derechos. "
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. "
+    rows = [(1, english, "en"), (2, spanish, "es"), (3, finnish, None), (4, "born free and equal", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2, 4]
+
+
+def test_stages_take_empty_tables(spark, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, none, str(tmp_path)).count() == 0, name

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from orderstar.llm.passages import repeated_passages, without_passages
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "s", "l", "")]
@@ -56,3 +58,23 @@ def test_odd_rows(spark, prose):
     assert [size < 40 for key, size in left if key == 4] == [True, True]
     assert repeated_passages(frame.limit(0)).count() == 0
     assert without_passages(frame.limit(0), found).count() == 0
+
+
+def test_rows_of_the_commonest_line_can_be_split(spark):
+    """The join that finds repeats splits the rows of one line once they are many."""
+    line = "the same eight words stand in every text "
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(
+        F.lit(line), F.lit("\n"), F.col("id").cast("string"), F.lit("\n"), F.lit(line * 8)).alias("text"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = repeated_passages(docs.repartition(16))
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
