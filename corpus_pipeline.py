@@ -4,6 +4,10 @@
 the stage before it kept and ``folder`` holds the other tables, such as the quality labels.
 ``run`` writes every stage's result as Parquet and reads it again for the next one, so a
 lost executor never costs more than a stage.
+
+Every stage takes an empty table and gives an empty one. Null, empty and wordless texts leave at
+the first stage. Where rows share a doc_id, each different text is judged on its own, and rows that
+repeat doc_id and text leave one. Columns of ``docs`` beyond those of the documents stay as they are.
 """
 
 from __future__ import annotations
@@ -23,13 +27,15 @@ from orderstar.llm.texts import read_table, small_side
 from orderstar.session import checkpoint_root
 
 SURE_OF_LANGUAGE = 0.5  # lowest probability of the language found
+MOST_EXCESS = 2.5  # a text that costs so many times the language's usual bits is in another one
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those whose language stays in doubt."""
+    """Drop documents without a letter, in no labelled language, or in doubt between two."""
     found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), learn_languages(docs))
     return found.where((F.col("lang_pred") != UNDETERMINED)
-                       & (F.col("score") >= SURE_OF_LANGUAGE)).select("doc.*")
+                       & (F.col("score") >= SURE_OF_LANGUAGE)
+                       & (F.col("excess") <= MOST_EXCESS)).select("doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +47,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies."""
-    others = near_copies(docs).where("doc_id <> group_id").select("doc_id").checkpoint()
-    return docs.join(small_side(others), "doc_id", "left_anti").select(*docs.columns)
+    row, twin = F.struct("*").alias("doc"), F.xxhash64("text").alias("twin")
+    # Ids that stand in several rows: their smallest text hash keeps the id as its key, and the
+    # other texts get keys of their own, behind all ids.
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(F.xxhash64("text")).alias("own")
+                                        ).where("rows > 1").drop("rows").checkpoint()
+    marked = docs.select("doc_id", "text", row, twin).join(small_side(shared), "doc_id", "left")
+    other = F.xxhash64("doc_id", "twin").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = marked.withColumn("key", F.when(F.col("own") != F.col("twin"), other).otherwise(F.col("doc_id")))
+    once = keyed.where("own is null").unionByName(keyed.where("own is not null").dropDuplicates(["key"]))
+    removed = near_copies(once.select("key", "text"), "key").where("key <> group_id").select("key").checkpoint()
+    return once.join(small_side(removed), "key", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
