@@ -196,7 +196,7 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column("text"), 8 << 20):
+            for block in text_blocks(batch.column("text"), 3 << 20):
                 token, count = np.unique(tokens(block)[0], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"token": token, "count": count})
 
@@ -210,7 +210,7 @@ def learn_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column("text"), 8 << 20):
+            for block in text_blocks(batch.column("text"), 3 << 20):
                 before, word = _with_word_before(shared.value, tokens(block)[0])
                 _, first, count = np.unique(_pair_keys(before, word), return_index=True,
                                             return_counts=True)
