@@ -161,13 +161,14 @@ def _value_buckets(values: DataFrame, value: str, buckets: int) -> DataFrame:
         arr, F.lit(0), lambda acc, b: acc + F.when(F.col(value) > b, 1).otherwise(0)))
 
 
-def kruskal_wallis(df: DataFrame, group: str, value: str, buckets: int = 64) -> DataFrame:
+def kruskal_wallis(df: DataFrame, group: str, value: str, buckets: int | None = None) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H over all rows, with df and chi-square p-value."""
     data = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull())
     # one row per (value, group): the counts every later step reads, kept in memory
     counts = data.groupBy("v", "g").agg(F.count(F.lit(1)).alias("c")).persist()
     tie_counts = counts.groupBy("v").agg(F.sum("c").alias("t")).persist()
+    buckets = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ties = _value_buckets(tie_counts, "v", buckets)
     totals = ties.groupBy("_bucket").agg(F.sum("t").alias("_bt"))
     offsets = totals.select("_bucket", F.coalesce(F.sum("_bt").over(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderstar import schemas
 from orderstar.operators import cleaning as C
 from orderstar.operators import constraints as K
+from orderstar.operators import customers as CU
 from orderstar.operators import ml as M
 from orderstar.operators import reports as R
 from orderstar.operators import stats as S
@@ -27,7 +28,7 @@ from orderstar.operators.corrections import ignored_corrections as differing_lin
 from orderstar.operators.key_audit import PRIMARY_KEYS, audit_keys
 from orderstar.operators.star import STAR_COLUMNS
 from orderstar.plans import incremental as INC
-from orderstar.plans import report_tables
+from orderstar.plans import fact_upkeep, report_tables
 from orderstar.plans.cleaning_job import clean_regional, rows_before_fill
 from orderstar.plans.initial_load import DONE_MARKER, run_initial_load
 from orderstar.plans.spelling import load_keyed_file
@@ -50,10 +51,11 @@ def initial_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return wh
 
 
-def scenario_warehouse(spark: SparkSession, source_dir: str, name: str, prepare) -> Warehouse:
-    """An extension of the initial warehouse on which ``prepare(wh)`` has run once."""
+def scenario_warehouse(spark: SparkSession, source_dir: str, name: str, prepare,
+                       base: Warehouse | None = None) -> Warehouse:
+    """An extension of ``base``, or of the initial warehouse, on which ``prepare(wh)`` has run once."""
     root = work_folder(spark, source_dir, f"scenario_{name}")
-    wh = initial_warehouse(spark, source_dir).extended_at(root)
+    wh = (base or initial_warehouse(spark, source_dir)).extended_at(root)
     if not wh.exists("_scenario_done"):
         prepare(wh)
         wh.replace("_scenario_done", spark.createDataFrame([(1,)], "done int"))
@@ -543,6 +545,34 @@ def ignored_corrections(spark, source_dir):
                            incremental_catchup(spark, source_dir))
 
 
+def compact_fact(spark, source_dir, file_size: str = fact_upkeep.FILE_SIZE):
+    """The fact after the catch-up, rewritten by order year: lines, sales and files of each year."""
+    wh = scenario_warehouse(spark, source_dir, "compacted", lambda wh: None, _caught_up(spark, source_dir))
+    return fact_upkeep.compact_fact(wh, file_size)
+
+
+def apply_corrections(spark, source_dir):
+    """All fact rows after later versions of their lines have replaced the amounts."""
+    caught_up = _caught_up(spark, source_dir)
+
+    def correct(wh):
+        fact_upkeep.apply_corrections(wh, fact_upkeep.last_corrections(
+            tables.union_regions(spark, source_dir), tables.read_increments(spark, source_dir),
+            initial_load(spark, source_dir), wh.read("fact_orders"), caught_up.read_or_empty("increment_rejects")))
+
+    wh = scenario_warehouse(spark, source_dir, "corrected", correct, caught_up)
+    return wh.read("fact_orders").select("row_id", *fact_upkeep.CORRECTED)
+
+
+def customer_retention(spark, source_dir):
+    """Returning customers by month of their first order, over all loaded lines."""
+    return CU.customer_retention(_caught_up(spark, source_dir).read("star_wide"))
+
+
+def products_bought_together(spark, source_dir):
+    return CU.products_bought_together(star(spark, source_dir, ["order_id", "product_name"]))
+
+
 def refresh_reports(spark, source_dir):
     """The standing sales reports, stored anew over all lines that the catch-up has loaded."""
     return report_tables.refresh_reports(_caught_up(spark, source_dir))
