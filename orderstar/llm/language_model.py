@@ -289,10 +289,11 @@ def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
             more = np.bincount(place, added, len(text))
         return pa.table({"id": text, "more": more})
 
-    asked = questions.withColumn("shard", _shard_column(F.col("pair"), model.shards)).withColumn(
-        "copy", F.pmod(F.col("id"), F.lit(copies)))
-    parts = model.parts.withColumn("copy", F.explode(F.expr(f"sequence(0L, {copies - 1}L)")))
-    return asked.groupBy("shard", "copy").cogroup(parts.groupBy("shard", "copy")).applyInArrow(
+    asked = questions.withColumn(
+        "part", _shard_column(F.col("pair"), model.shards) * copies + F.pmod(F.col("id"), F.lit(copies)))
+    parts = model.parts.select("bits", F.explode(F.sequence(
+        F.col("shard") * copies, F.col("shard") * copies + copies - 1)).alias("part"))
+    return asked.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(
         answer, "id long, more double")
 
 
