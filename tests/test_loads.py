@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from orderstar import schemas
 from orderstar.operators import dimensions as Dm
 from orderstar.operators.constraints import reason_counts
-from orderstar.operators.star import star_view
+from orderstar.operators.star import resolve_lines, star_view
 from orderstar.plans import incremental as INC
 from orderstar.plans.initial_load import read_dimensions, run_initial_load
 from orderstar.sources import tables
+from orderstar.sources.csv_files import write_csv
 from orderstar.sources.warehouse import Warehouse
 
 
@@ -160,3 +161,25 @@ def test_views_answer_sql(spark, loaded, small_dir):
     assert spark.sql("SELECT count(*) FROM connect_all_regions").first()[0] == wh.count("staging")
     top = spark.sql("SELECT total_sales FROM view_customer_summary LIMIT 2").collect()
     assert top[0].total_sales >= top[1].total_sales
+
+
+def test_rows_move_with_keys_in_place_of_texts(spark, loaded, small_dir):
+    wh = loaded.warehouse
+    dims = {t: F.broadcast(d) if t != "dim_customers" else d for t, d in read_dimensions(wh).items()}
+    lines = wh.read("staging").where("outcome = 'insert'")
+    rows = resolve_lines(lines, dims, tables.read_managers(spark, small_dir))
+    texts = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+    assert rows.columns == [*wh.read("fact_orders").columns, "dim_customers"] and not texts
+    # spelled out from those rows, the wide table is the one that the stored fact gives
+    star = star_view(rows, dims)
+    assert "Exchange hashpartitioning(_f_product" not in star._jdf.queryExecution().toString()
+    assert star.exceptAll(star_view(wh.read("fact_orders"), read_dimensions(wh))).count() == 0
+    assert star.count() == wh.count("star_wide")
+
+
+def test_exported_lines_are_compressed_and_whole(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 'a "b", c'), (2, None)], "row_id long, product_name string")
+    write_csv(lines, str(tmp_path / "lines"), compression="gzip")
+    assert list((tmp_path / "lines").glob("*.csv.gz")) and not list((tmp_path / "lines").glob("*.csv"))
+    back = spark.read.csv(str(tmp_path / "lines"), header=True, escape='"', schema=lines.schema)
+    assert back.exceptAll(lines).count() == 0 and back.count() == 2
