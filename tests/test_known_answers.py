@@ -130,3 +130,7 @@ def test_regression_metrics(spark):
     got = M.regression_metrics(rows).first()
     assert (got.mae, got.rmse, got.r2) == pytest.approx((4 / 3, math.sqrt(10 / 3), 1 - 10 / 8))
     assert M.regression_metrics(rows.where("profit = 1")).first().r2 is None
+
+
+def test_forest_keeps_its_trees_out_of_the_training_tasks(spark):
+    assert M.forest().getCacheNodeIds()
