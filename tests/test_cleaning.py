@@ -23,6 +23,25 @@ def test_dedup_keeps_first_by_file_rank_then_line(spark):
     assert got == {7: "east", 8: "east-first", None: "west-null"}
 
 
+def test_only_rows_of_repeated_keys_are_moved_to_drop_repeats(spark, monkeypatch):
+    df = spark.createDataFrame(
+        [(4, 1, 7, "central"), (1, 9, 7, "east"), (2, 1, 9, "alone"), (3, 1, None, "south-null"),
+         (2, 4, None, "west-null")], "file_rank int, line_number long, row_id long, tag string")
+    moved = []
+    whole = C.dedup_keep_first
+
+    def watched(rows, *args):
+        moved.append(sorted(r.tag for r in rows.collect()))
+        return whole(rows, *args)
+
+    monkeypatch.setattr(C, "dedup_keep_first", watched)
+    expected = {7: "east", 9: "alone", None: "west-null"}
+    assert {r.row_id: r.tag for r in C.drop_repeats(df).collect()} == expected
+    monkeypatch.setattr(C, "REPEATED_BITS", 1)
+    assert {r.row_id: r.tag for r in C.drop_repeats(df).collect()} == expected
+    assert [len(tags) for tags in moved] == [4, 5]
+
+
 def test_flag_returned_ignores_repeats_and_null_ids(spark):
     lines = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, None)], "row_id long, order_id long")
     returns = spark.createDataFrame([(10, "Returned"), (10, "Returned")], "order_id long, status string")
