@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderstar import schemas
 from orderstar.operators.derive import derive_orders
-from orderstar.sources import tables
+from orderstar.sources import tables, warehouse
 from orderstar.sources.warehouse import Warehouse
 
 
@@ -30,6 +32,14 @@ def test_an_unfinished_first_write_is_no_table(spark, tmp_path):
     assert not wh.exists("notes")
 
 
+def test_many_tasks_can_share_a_file_of_arranged_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROW_GROUP_BYTES", 64 * 1024)
+    rows = spark.range(100_000).withColumn("order_date_id", F.lit(20130101))
+    stored = Warehouse(spark, str(tmp_path)).materialize("lines", rows, like="fact_orders")
+    [file] = tmp_path.glob("_work/*/*/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1 and stored.count() == 100_000
+
+
 def test_an_extension_stores_only_what_is_added(spark, tmp_path):
     base = Warehouse(spark, str(tmp_path / "a"))
     base.append("notes", spark.range(2))
