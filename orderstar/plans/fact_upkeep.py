@@ -53,9 +53,13 @@ def last_corrections(regional: DataFrame, increments: DataFrame, first_loaded: D
 
     lines = placed(C.rename_regional(regional), F.col("file_rank"), F.lit("")).unionByName(
         placed(increments, F.lit(9), F.col("file_name")))
-    early = first_loaded.select("row_id", F.lit(True).alias("early"))
+    # A line can only be corrected by another with its row id: few lines have one.
+    repeated = C.repeated_hashes(lines, ["row_id"])
+    lines, first_loaded, loaded = [C.split_by_hashes(rows, ["row_id"], repeated)[0] for rows in (
+        lines, first_loaded.select("row_id"), loaded.select("row_id"))]
+    early = first_loaded.withColumn("early", F.lit(True))
     refused = rejected.select("row_id", F.col("file_name").alias("_file"), F.lit(True).alias("refused"))
-    lines = lines.join(loaded.select("row_id"), "row_id", "left_semi").join(early, "row_id", "left")
+    lines = lines.join(loaded, "row_id", "left_semi").join(early, "row_id", "left")
     lines = lines.join(refused, (lines["row_id"] == refused["row_id"]) & (
         F.col("place.file") == F.col("_file")), "left").drop(refused["row_id"]).checkpoint()
     same = ["order_id", "customer_id", "product_name"]
@@ -72,10 +76,14 @@ def last_corrections(regional: DataFrame, increments: DataFrame, first_loaded: D
 def apply_corrections(wh: Warehouse, corrections: DataFrame) -> None:
     """Replace the amounts of the fact, and of the wide table, by those of ``corrections``.
 
-    A null amount leaves the stored one. Rows without a correction stay as they are.
+    A null amount leaves the stored one. Rows without a correction stay as they are, and in place:
+    they are written again without a shuffle.
     """
     new = corrections.select("row_id", *[F.col(c).alias(f"new_{c}") for c in CORRECTED]).checkpoint()
+    hashes = new.select(F.xxhash64("row_id").alias("_hash"))
     for table in ("fact_orders", "star_wide"):
         rows = wh.read(table)
-        wh.replace(table, rows.join(new, "row_id", "left").select(*[
-            F.coalesce(f"new_{c}", c).alias(c) if c in CORRECTED else F.col(c) for c in rows.columns]))
+        corrected, others = C.split_by_hashes(rows, ["row_id"], hashes)
+        wh.replace(table, others.unionByName(corrected.join(new, "row_id", "left").select(*[
+            F.coalesce(f"new_{c}", c).alias(c) if c in CORRECTED else F.col(c) for c in rows.columns])),
+            arranged=True)

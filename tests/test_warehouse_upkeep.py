@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from orderstar import schemas
 from orderstar.operators.corrections import ignored_corrections
 from orderstar.operators.key_audit import PRIMARY_KEYS, audit_keys
+from orderstar.plans import fact_upkeep
 from orderstar.plans.report_tables import one_row_per_number
+from orderstar.session import setting
 from orderstar.sources import warehouse
 from orderstar.sources.buckets import open_buckets, rows_of_keys, store_in_buckets
 
@@ -112,3 +114,26 @@ def test_only_folders_with_the_asked_ids_are_opened(spark, tmp_path, monkeypatch
     assert sorted(r.row_id for r in found.collect()) == [5, 777]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*id_folder#\d+L? IN \((0|7|50),(0|7|50),(0|7|50)\)", plan), plan
+
+
+def test_rows_without_a_correction_do_not_move(spark, tmp_path, monkeypatch):
+    wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
+    rows = fact_rows(spark, [(n, 20130101 + n % 2 * 10000) for n in range(50)])
+    wh.append("fact_orders", rows)
+    wh.append("star_wide", rows.withColumns({"year": F.lit(2013), "region": F.lit("East")}))
+    new = spark.createDataFrame([(7, 9, None), (99, 9, 9)], "row_id long, sales int, profit int").withColumns(
+        {c: F.lit(None).cast("int") for c in fact_upkeep.CORRECTED[2:]})
+    plans, replace = [], wh.replace
+
+    def noted(name, df, **how):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace(name, df, **how)
+    monkeypatch.setattr(wh, "replace", noted)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        fact_upkeep.apply_corrections(wh, new)
+    for table in ("fact_orders", "star_wide"):
+        got = {r.row_id: (int(r.sales), int(r.profit)) for r in wh.read(table).collect()}
+        assert got == {n: (9 if n == 7 else 1, 1) for n in range(50)}, table
+    for plan in plans:
+        uncorrected = re.split(r"\n   \+- ", plan[max(0, plan.find("Union")):])[0]
+        assert "hashpartitioning(row_id" not in uncorrected, plan
