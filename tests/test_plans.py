@@ -66,3 +66,18 @@ def test_dedup_cuts_repeats_before_the_shuffle(spark, small_dir):
 def test_region_sample_keeps_at_most_n_per_task_before_the_shuffle(spark, small_dir):
     # four regions: without the partial limit each region's lines would meet in one task
     assert limited_before_shuffle(physical_plan(Q.sample_per_region(spark, small_dir)), 500)
+
+
+def test_lines_find_their_manager_without_moving(spark):
+    from orderstar import schemas
+    from orderstar.operators.star import resolve_lines
+    from orderstar.session import setting
+
+    def table(schema):
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+
+    dims = {name: table(schemas.WAREHOUSE[name]) for name in schemas.DIMENSION_TABLES}
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # no estimate is small enough
+        plan = physical_plan(resolve_lines(table(schemas.STAGED_BATCH), dims, table(schemas.MANAGERS)))
+    by_region = [line for line in plan.splitlines() if "Join [region#" in line]
+    assert len(by_region) == 1 and "BroadcastHashJoin" in by_region[0]
